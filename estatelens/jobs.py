@@ -12,9 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators import filters, profiling, reports
+from estatelens.functions import cleaning
+from estatelens.operators import approx, features, filters, models, profiling, quality, reports, scoring, versions
+from estatelens.plans import profile as profile_plan
+from estatelens.plans import reports as report_plan
+from estatelens.plans import sources as sources_plan
+from estatelens.plans import training
+from estatelens.schema import (
+    CATEGORICAL_FEATURES,
+    FEED_HEADER_MAP,
+    LISTING_COLUMNS,
+    MODEL_ORDER,
+    NUMERICAL_FEATURES,
+    RAW_HEADER_MAP,
+)
+from estatelens.sources import listings as listing_sources
+from estatelens.sources import models as model_io
 from estatelens.sources.listings import clean_listings, load_raw_listings
-from estatelens.sources.tables import read_source_table
+from estatelens.sources.tables import read_source_table, read_table, write_table
+from estatelens.workspace import job_dir, path_exists
 
 
 def raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,8 +39,13 @@ def raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean listings (typed, one row per raw row)."""
-    return clean_listings(raw_listings(spark, tables_dir))
+    """The clean listings table (typed, one row per raw row).
+
+    Raw text is parsed once per session and source folder into a typed
+    Parquet table; every report, profile and model job then reads that
+    table, with its filters and columns pushed into the scan.
+    """
+    return read_table(spark, ingest_clean_table(spark, tables_dir, replace=False), "clean listings table")
 
 
 def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,3 +128,427 @@ def outlier_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seeded_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = modelling(spark, tables_dir).select("listing_id", "area_sqft", "price")
     return profiling.seeded_sample(m, size=5000, seed=42).withColumn("log_price", F.log1p("price"))
+
+
+# -- cleaning and projections ---------------------------------------------------
+
+def _delivered_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """raw_listings exactly as delivered (text untouched)."""
+    return read_source_table(spark, tables_dir, "raw_listings")
+
+
+def standardize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_sources.standardize_columns(_delivered_raw(spark, tables_dir), RAW_HEADER_MAP, ("listing_id",))
+
+
+def _cleaned_column(spark: SparkSession, tables_dir: str, raw_col: str, raw_name: str, out: str, fn) -> DataFrame:
+    raw = _delivered_raw(spark, tables_dir)
+    return raw.select("listing_id", F.col(raw_col).alias(raw_name), fn(F.col(raw_col)).alias(out))
+
+
+def clean_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cleaned_column(spark, tables_dir, "price", "price_raw", "price", cleaning.clean_price)
+
+
+def clean_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cleaned_column(spark, tables_dir, "size_sqft", "area_raw", "area_sqft", cleaning.clean_area)
+
+
+def clean_bedrooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cleaned_column(spark, tables_dir, "bedroom", "bedroom_raw", "bedrooms", cleaning.clean_bedrooms)
+
+
+def clean_bathrooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cleaned_column(spark, tables_dir, "bathroom", "bathroom_raw", "bathrooms", cleaning.clean_bathrooms)
+
+
+def valid_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return valid(spark, tables_dir).select(LISTING_COLUMNS)
+
+
+def for_sale_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filters.for_sale_listings(clean(spark, tables_dir)).select(LISTING_COLUMNS)
+
+
+def modelling_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling(spark, tables_dir)
+
+
+def quarantine_bad_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the quarantine table and the clean table; return the quarantined rows."""
+    out = job_dir(spark, tables_dir, "quarantine")
+    raw = _delivered_raw(spark, tables_dir)
+    write_table(quality.quarantine_bad_listings(raw), f"{out}/quarantined_listings")
+    ingest_clean_table(spark, tables_dir)
+    return read_table(spark, f"{out}/quarantined_listings")
+
+
+def duplicate_delivery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_delivery_check(_delivered_raw(spark, tables_dir))
+
+
+# -- features ------------------------------------------------------------------------
+
+def log_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.with_log_price(modelling(spark, tables_dir)).select("listing_id", "price", "log_price")
+
+
+def price_per_sqft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.with_price_per_sqft(modelling(spark, tables_dir)).select(
+        "listing_id", "price", "area_sqft", "price_per_sqft")
+
+
+def percentile_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.percentile_trim(modelling(spark, tables_dir))
+
+
+def bedroom_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.with_bedroom_bucket(percentile_trim(spark, tables_dir)).select(
+        "listing_id", "bedrooms", "bedroom_bucket")
+
+
+def luxury_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.with_luxury_flag(percentile_trim(spark, tables_dir)).select(
+        "listing_id", "price_per_sqft", "luxury_threshold", "is_luxury")
+
+
+def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.prepare_model_rows(clean(spark, tables_dir)).rows
+
+
+def complete_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model_rows(spark, tables_dir).select(features.COMPLETE_COLUMNS)
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model_rows(spark, tables_dir).select("listing_id", "is_test")
+
+
+def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored model-ready table of this session, built on first use."""
+    out = job_dir(spark, tables_dir, "training")
+    if not path_exists(spark, f"{out}/training_table/_SUCCESS"):
+        training.build_training_table(spark, clean(spark, tables_dir), out)
+    return training.read_training_rows(spark, f"{out}/training_table")
+
+
+def _fitted_preprocessing(spark: SparkSession, tables_dir: str):
+    rows = training_rows(spark, tables_dir)
+    model = features.preprocessing_pipeline().fit(rows.filter(~F.col("is_test")))
+    return rows, model, features.feature_layout(model)
+
+
+def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows, model, _ = _fitted_preprocessing(spark, tables_dir)
+    return model.transform(rows).select(
+        "listing_id", "is_test", "area_sqft_z", "bedrooms_z", "bathrooms_z", "is_luxury_z")
+
+
+def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows, model, layout = _fitted_preprocessing(spark, tables_dir)
+    return features.category_slots(model.transform(rows), layout, ["listing_id", "is_test"])
+
+
+def feature_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = job_dir(spark, tables_dir, "training")
+    rows = training_rows(spark, tables_dir)
+    names = read_table(spark, f"{out}/feature_names").orderBy("position").agg(
+        F.collect_list("feature").alias("feature_names"))
+    return rows.select("listing_id", "is_test", "size", "indices", "values").crossJoin(F.broadcast(names))
+
+
+def training_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training_rows(spark, tables_dir).select("listing_id", "is_test", "log_price", "size", "indices", "values")
+
+
+def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column counts at each preparation stage, counted in one pass."""
+    return profile_plan.table_profile(spark, _delivered_raw(spark, tables_dir), clean(spark, tables_dir))
+
+
+# -- models ----------------------------------------------------------------------------
+
+def _sides(spark: SparkSession, tables_dir: str):
+    return training.split_sides(training_rows(spark, tables_dir))
+
+
+def ridge_model(spark: SparkSession, tables_dir: str):
+    """The saved ridge model of this session (fitted on the training rows on first use)."""
+    path = job_dir(spark, tables_dir, "ridge", "model")
+    model = model_io.load_model(spark, path)
+    if model is None:
+        train, _ = _sides(spark, tables_dir)
+        model = training.fit_ridge(train)
+        model_io.save_model(model, path)
+        model = model_io.load_model(spark, path)
+    return model
+
+
+def ridge_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ridge coefficients; the split used for fitting is written beside the model."""
+    out = job_dir(spark, tables_dir, "ridge")
+    model = ridge_model(spark, tables_dir)
+    write_table(training_rows(spark, tables_dir).select("listing_id", "is_test"), f"{out}/split")
+    return spark.createDataFrame(models.ridge_terms(model), "position INT, term STRING, coefficient DOUBLE")
+
+
+def _test_predictions(spark: SparkSession, tables_dir: str, regressor) -> DataFrame:
+    train, test = _sides(spark, tables_dir)
+    model = models.model_pipeline(regressor).fit(train)
+    return model.transform(test).select("listing_id", "log_price", F.col("prediction").alias("predicted_log_price"))
+
+
+def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _test_predictions(spark, tables_dir, models.random_forest())
+
+
+def gradient_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _test_predictions(spark, tables_dir, models.gradient_boosting())
+
+
+def cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-fold log RMSE of the ridge model, preprocessing refitted in each fold."""
+    train, _ = _sides(spark, tables_dir)
+    pipe = models.model_pipeline(models.default_regressor("Ridge Regression"))
+    scores = models.cv_fold_metrics(pipe, train, features.N_FOLDS)
+    counts = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(counts.values())
+    rows = [("Ridge Regression", k, total - counts.get(k, 0), counts.get(k, 0), s) for k, s in enumerate(scores)]
+    return spark.createDataFrame(rows, "model_name STRING, fold INT, n_fit BIGINT, n_held_out BIGINT, rmse_log DOUBLE")
+
+
+def holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, test = _sides(spark, tables_dir)
+    metrics = models.holdout_metrics(ridge_model(spark, tables_dir).transform(test))
+    return metrics.select(F.lit("Ridge Regression").alias("model_name"), "n_test", "rmse_aed", "mae_aed", "r2_log")
+
+
+def _comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = job_dir(spark, tables_dir, "comparison")
+    if not path_exists(spark, f"{out}/model_comparison/_SUCCESS"):
+        train, test = _sides(spark, tables_dir)
+        results = [models.evaluate_model(n, models.default_regressor(n), train, test, features.N_FOLDS)
+                   for n in MODEL_ORDER]
+        write_table(models.comparison_frame(spark, results), f"{out}/model_comparison")
+    return read_table(spark, f"{out}/model_comparison")
+
+
+def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    order = F.array_position(F.array(*[F.lit(m) for m in MODEL_ORDER]), F.col("model_name"))
+    return _comparison(spark, tables_dir).orderBy(order)
+
+
+def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.best_model(_comparison(spark, tables_dir))
+
+
+def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune the comparison's winner over its whole grid by 5-fold CV log MSE; refit on all training rows."""
+    winner = models.best_model(_comparison(spark, tables_dir)).first()["model_name"]
+    train, test = _sides(spark, tables_dir)
+    result = models.grid_search(winner, train, features.N_FOLDS)
+    metrics = models.holdout_metrics(result.model.transform(test)).first()
+    return spark.createDataFrame(
+        [(winner, models.format_params(result.best_params), result.best_cv_rmse, metrics["rmse_aed"],
+          metrics["mae_aed"], metrics["r2_log"], len(result.cv_mse))],
+        "model_name STRING, best_params STRING, cv_rmse_log DOUBLE, test_rmse_aed DOUBLE, test_mae_aed DOUBLE, "
+        "test_r2 DOUBLE, grid_points INT")
+
+
+def _ridge_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, test = _sides(spark, tables_dir)
+    return ridge_model(spark, tables_dir).transform(test)
+
+
+def residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.residuals(_ridge_test_predictions(spark, tables_dir))
+
+
+def residual_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.histogram(residuals(spark, tables_dir), "residual_aed")
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    train, _ = _sides(spark, tables_dir)
+    model = models.model_pipeline(models.random_forest()).fit(train)
+    return spark.createDataFrame(models.feature_importance(model), "rank INT, feature STRING, importance DOUBLE")
+
+
+def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of the fitted ridge unit before saving and after reloading it."""
+    train, test = _sides(spark, tables_dir)
+    model = training.fit_ridge(train)
+    path = job_dir(spark, tables_dir, "roundtrip", "model")
+    model_io.save_model(model, path)
+    reloaded = model_io.load_model(spark, path)
+    before = model.transform(test).select(*test.columns, F.col("prediction").alias("predicted_before"))
+    after = reloaded.transform(before)
+    return after.select("listing_id", "predicted_before", F.col("prediction").alias("predicted_after"))
+
+
+def model_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the ridge model's metadata next to it and read it back."""
+    path = job_dir(spark, tables_dir, "ridge", "model")
+    ridge_model(spark, tables_dir)
+    m = holdout_metrics(spark, tables_dir).first()
+    meta = model_io.metadata_frame(spark, "Ridge Regression", models.format_params({"model__alpha": 1.0}),
+                                   m["r2_log"], m["rmse_aed"], m["mae_aed"], NUMERICAL_FEATURES, CATEGORICAL_FEATURES)
+    model_io.write_metadata(meta, path)
+    return model_io.read_metadata(spark, path)
+
+
+def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = job_dir(spark, tables_dir, "train_price_model")
+    run = training.train_price_model(spark, training_rows(spark, tables_dir), out)
+    return model_io.read_metadata(spark, run.model_path)
+
+
+def leak_free_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training without the luxury flag, with trim bounds fitted on training rows, winner by CV error."""
+    out = job_dir(spark, tables_dir, "leak_free")
+    if not path_exists(spark, f"{out}/training_table/_SUCCESS"):
+        training.build_training_table(spark, clean(spark, tables_dir), out, leak_free=True)
+    rows = training.read_training_rows(spark, f"{out}/training_table").drop("is_luxury")
+    run = training.train_price_model(spark, rows, out, select_by_cv=True)
+    return model_io.read_metadata(spark, run.model_path)
+
+
+# -- scoring ---------------------------------------------------------------------------
+
+def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_source_table(spark, tables_dir, "price_requests")
+
+
+def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.request_features(_requests(spark, tables_dir))
+
+
+def predict_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = ridge_model(spark, tables_dir)
+    return scoring.predict_price(request_features(spark, tables_dir), model).select(
+        "request_id", "predicted_log_price", "predicted_price_aed")
+
+
+def _registry_row(spark: SparkSession, tables_dir: str, model_id: int | None = None):
+    return scoring.pick_registry_row(read_source_table(spark, tables_dir, "model_registry"), model_id)
+
+
+def price_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reg = _registry_row(spark, tables_dir)
+    scored = scoring.with_price_band(predict_price(spark, tables_dir), reg["model_id"], reg["test_mae_aed"])
+    return scored.select("request_id", "model_id", "predicted_price_aed", "mae_aed", "low_aed", "high_aed")
+
+
+def implied_price_per_sqft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = ridge_model(spark, tables_dir)
+    scored = scoring.predict_price(request_features(spark, tables_dir), model)
+    return scoring.with_implied_price_per_sqft(scored).select(
+        "request_id", "area_sqft", "predicted_price_aed", "implied_price_per_sqft")
+
+
+def batch_price_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every request with the saved model and write the scored table."""
+    out = job_dir(spark, tables_dir, "batch_scoring")
+    model = model_io.load_model(spark, job_dir(spark, tables_dir, "ridge", "model")) or ridge_model(spark, tables_dir)
+    reg = _registry_row(spark, tables_dir)
+    scored = scoring.with_implied_price_per_sqft(
+        scoring.with_price_band(scoring.predict_price(request_features(spark, tables_dir), model),
+                                reg["model_id"], reg["test_mae_aed"]),
+        name="price_per_sqft")
+    cols = ["request_id", "bedroom_bucket", "is_luxury", "in_range", "predicted_price_aed", "mae_aed",
+            "low_aed", "high_aed", "price_per_sqft", "model_id"]
+    write_table(scored.select(cols), f"{out}/scored_requests")
+    return read_table(spark, f"{out}/scored_requests")
+
+
+# -- listing versions and sources --------------------------------------------------------
+
+def _clean_with_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean_listings(raw_listings(spark, tables_dir), passthrough=("listing_id", "scraped_at", "ingested_at"))
+
+
+def merge_listing_versions(spark: SparkSession, tables_dir: str, days_per_batch: int = 30) -> DataFrame:
+    """Upsert the listings, batch by batch of ingest days in time order, into the current table."""
+    store = versions.ListingVersionStore(spark, job_dir(spark, tables_dir, "listing_versions"))
+    cleaned = _clean_with_arrival(spark, tables_dir)
+    for key, start, end in versions.ingest_day_batches(cleaned, days_per_batch):
+        day = F.to_date("ingested_at")
+        store.upsert(cleaned.filter((day >= F.lit(start)) & (day <= F.lit(end))), key)
+    return store.current()
+
+
+def score_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price every current listing with the saved model beside its asking price."""
+    out = job_dir(spark, tables_dir, "valued_listings")
+    current = merge_listing_versions(spark, tables_dir)
+    model = ridge_model(spark, tables_dir)
+    feats = scoring.request_features(current.drop("is_luxury"), key="listing_id", keep=("purpose", "price"))
+    scored = scoring.predict_price(feats, model).withColumn(
+        "gap_aed", F.col("price") - F.col("predicted_price_aed"))
+    write_table(scored.select("listing_id", "purpose", "price", "bedroom_bucket", "predicted_price_aed", "gap_aed"),
+                f"{out}/valued_listings")
+    return read_table(spark, f"{out}/valued_listings")
+
+
+def ingest_feed_with_header_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = read_source_table(spark, tables_dir, "feed_listings")
+    return listing_sources.feed_listings_clean(feed, FEED_HEADER_MAP)
+
+
+def combine_listing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both listing sources in one clean table, written once and returned."""
+    out = job_dir(spark, tables_dir, "combined")
+    combined = sources_plan.combine_sources(clean(spark, tables_dir), ingest_feed_with_header_map(spark, tables_dir))
+    write_table(combined, f"{out}/all_listings")
+    return read_table(spark, f"{out}/all_listings")
+
+
+# -- approximate statistics -----------------------------------------------------------------
+
+def approx_unique_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_unique_locations(valid(spark, tables_dir))
+
+
+def approx_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_locations(valid(spark, tables_dir), top_n=15)
+
+
+def approx_price_per_sqft_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_price_per_sqft_bounds(modelling(spark, tables_dir))
+
+
+def approx_luxury_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_luxury_threshold(spark, percentile_trim(spark, tables_dir))
+
+
+# -- entry points ----------------------------------------------------------------------------
+
+def ingest_clean_table(spark: SparkSession, tables_dir: str, replace: bool = True) -> str:
+    """Clean raw_listings into this session's clean listings table; returns its path.
+
+    With ``replace`` the table is rebuilt from the delivered rows even if
+    it exists.
+    """
+    path = job_dir(spark, tables_dir, "clean_listings")
+    if replace or not path_exists(spark, f"{path}/_SUCCESS"):
+        write_table(clean_listings(raw_listings(spark, tables_dir)), path)
+    return path
+
+
+def market_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = ingest_clean_table(spark, tables_dir)
+    return report_plan.refresh_market_reports(spark, table, job_dir(spark, tables_dir, "reports"))
+
+
+def eda_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = ingest_clean_table(spark, tables_dir)
+    return profile_plan.eda_profile_report(spark, _delivered_raw(spark, tables_dir), table,
+                                           job_dir(spark, tables_dir, "profile"))
+
+
+def adhoc_sql(spark: SparkSession, tables_dir: str,
+              statement: str = "SELECT property_type, count(*) AS listings, round(avg(price), 0) AS avg_price_aed "
+                               "FROM properties WHERE price > 0 GROUP BY property_type "
+                               "ORDER BY listings DESC, property_type") -> DataFrame:
+    table = ingest_clean_table(spark, tables_dir)
+    return report_plan.run_sql(spark, table, statement)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,16 @@ def exact_quantiles(df: DataFrame, value: Column | str, qs: list[float]) -> tupl
     """
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(v.cast("double").alias("v")).filter(F.col("v").isNotNull())
+    # The column is read several times; keep the one value column rather
+    # than re-reading and re-parsing the source. Lost blocks are recomputed.
+    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _exact_quantiles(vals, qs)
+    finally:
+        vals.unpersist()
 
+
+def _exact_quantiles(vals: DataFrame, qs: list[float]) -> tuple[int, list[float | None]]:
     margin = 4.0 / SKETCH_ACCURACY
     bracket_qs: list[float] = []
     for q in qs:

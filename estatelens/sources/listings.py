@@ -16,7 +16,7 @@ from estatelens.functions.cleaning import (
     null_if_missing,
 )
 from estatelens.schema import CLEAN_TYPES, RAW_HEADER_MAP, STANDARD_COLUMNS
-from estatelens.sources.tables import require_path, write_table
+from estatelens.sources.tables import require_path, spread_small_input, write_table
 
 
 def read_listing_csv(
@@ -130,7 +130,7 @@ def clean_listings(
 def load_raw_listings(spark: SparkSession, path: str) -> DataFrame:
     """Read raw listing snapshots stored as Parquet, with missing tokens as NULL."""
     require_path(spark, path, "raw listings")
-    return null_missing_text(spark.read.parquet(path))
+    return null_missing_text(spread_small_input(spark.read.parquet(path)))
 
 
 @dataclass(frozen=True)

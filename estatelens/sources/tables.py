@@ -29,4 +29,18 @@ def read_table(spark: SparkSession, path: str, what: str = "table") -> DataFrame
 
 def read_source_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the delivered tables, ``<tables_dir>/<name>.parquet``."""
-    return read_table(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", name)
+    return spread_small_input(read_table(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", name))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A file written as a single row group is read by one task, which leaves
+    the rest of the cluster idle while text is parsed. Such inputs are
+    small by construction, so a round-robin shuffle of them is cheap; large
+    inputs already arrive in many splits and are left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
