@@ -85,7 +85,8 @@ def clean_bathrooms(raw: Column) -> Column:
 _TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 
 
-def _tok_sql(c: str) -> str:
+def missing_sql(c: str) -> str:
+    """DuckDB: NULL for a missing-value token."""
     return f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END"
 
 
@@ -105,21 +106,21 @@ def _digits_sql(text: str) -> str:
 
 
 def price_sql(c: str) -> str:
-    return _number_sql(_strip_sql(f"replace({_tok_sql(c)}, ',', '')"))
+    return _number_sql(_strip_sql(f"replace({missing_sql(c)}, ',', '')"))
 
 
 def area_sql(c: str) -> str:
-    return _number_sql(_strip_sql(f"replace(replace({_tok_sql(c)}, ',', ''), 'sqft', '')"))
+    return _number_sql(_strip_sql(f"replace(replace({missing_sql(c)}, ',', ''), 'sqft', '')"))
 
 
 def bedrooms_sql(c: str) -> str:
-    t = _tok_sql(c)
+    t = missing_sql(c)
     return (f"CASE WHEN {t} IS NULL THEN NULL WHEN contains(lower({t}), 'studio') THEN CAST(0 AS BIGINT) "
             f"ELSE {_digits_sql(t)} END")
 
 
 def bathrooms_sql(c: str) -> str:
-    return _digits_sql(_tok_sql(c))
+    return _digits_sql(missing_sql(c))
 
 
 CLEAN_LISTINGS_SQL = f"""
@@ -129,9 +130,22 @@ SELECT listing_id,
        {area_sql('size_sqft')} AS area_sqft,
        {bedrooms_sql('bedroom')} AS bedrooms,
        {bathrooms_sql('bathroom')} AS bathrooms,
-       {_tok_sql('address')} AS location,
-       {_tok_sql('propert_type')} AS property_type,
-       {_tok_sql('furnishing')} AS furnished,
-       {_tok_sql('purpose')} AS purpose
+       {missing_sql('address')} AS location,
+       {missing_sql('propert_type')} AS property_type,
+       {missing_sql('furnishing')} AS furnished,
+       {missing_sql('purpose')} AS purpose
 FROM raw_listings
 """
+
+STANDARDIZE_COLUMNS_SQL = """
+SELECT listing_id, price, size_sqft AS area_sqft, bedroom AS bedrooms, bathroom AS bathrooms,
+       address AS location, propert_type AS property_type, furnishing AS furnished, purpose
+FROM raw_listings
+"""
+
+CLEAN_PRICE_SQL = f"SELECT listing_id, price AS price_raw, {price_sql('price')} AS price FROM raw_listings"
+CLEAN_AREA_SQL = f"SELECT listing_id, size_sqft AS area_raw, {area_sql('size_sqft')} AS area_sqft FROM raw_listings"
+CLEAN_BEDROOMS_SQL = (f"SELECT listing_id, bedroom AS bedroom_raw, {bedrooms_sql('bedroom')} AS bedrooms "
+                      f"FROM raw_listings")
+CLEAN_BATHROOMS_SQL = (f"SELECT listing_id, bathroom AS bathroom_raw, {bathrooms_sql('bathroom')} AS bathrooms "
+                       f"FROM raw_listings")

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions.numeric import bedroom_bucket as bucket_expr
-from estatelens.functions.numeric import hash_fraction, safe_ratio
+from estatelens.functions.numeric import hash_fraction, hash_fraction_sql, safe_ratio
+from estatelens.operators.filters import MODELLING_SQL
 from estatelens.operators.quantiles import exact_quantiles
 from estatelens.schema import CATEGORICAL_FEATURES, LABEL, NUMERICAL_FEATURES
 
@@ -266,3 +267,67 @@ def category_slots(encoded: DataFrame, layout: FeatureLayout, keep: list[str]) -
             F.lit(len(cats)).cast("int").alias("n_categories"),
         ))
     return encoded.select(*keep, F.inline(F.array(*entries)))
+
+
+# DuckDB statements of the feature steps, over the delivered raw_listings.
+LOG_PRICE_SQL = f"{MODELLING_SQL}\nSELECT listing_id, price, ln(1 + price) AS log_price FROM modelling"
+
+PRICE_PER_SQFT_SQL = f"{MODELLING_SQL}\nSELECT listing_id, price, area_sqft, price / area_sqft AS price_per_sqft FROM modelling"
+
+_TRIMMED_SQL = f"""{MODELLING_SQL},
+bounds AS (SELECT quantile_cont(price / area_sqft, 0.01) AS lo, quantile_cont(price / area_sqft, 0.99) AS hi
+           FROM modelling),
+trimmed AS (
+  SELECT m.*, ln(1 + price) AS log_price, price / area_sqft AS price_per_sqft
+  FROM modelling m, bounds WHERE price / area_sqft BETWEEN lo AND hi
+),
+featured AS (
+  SELECT *, CASE WHEN bedrooms IS NULL OR bedrooms <= -1 OR bedrooms > 100 THEN NULL
+                 WHEN bedrooms <= 0 THEN 'Studio' WHEN bedrooms <= 1 THEN '1BR' WHEN bedrooms <= 2 THEN '2BR'
+                 WHEN bedrooms <= 3 THEN '3BR' WHEN bedrooms <= 4 THEN '4BR' ELSE '5BR+' END AS bedroom_bucket,
+         (SELECT quantile_cont(price_per_sqft, 0.8) FROM trimmed) AS luxury_threshold
+  FROM trimmed
+),
+flagged AS (SELECT *, CAST(price_per_sqft >= luxury_threshold AS INTEGER) AS is_luxury FROM featured),
+complete AS (
+  SELECT listing_id, area_sqft, bedrooms, bathrooms, is_luxury, location, property_type, furnished,
+         bedroom_bucket, log_price
+  FROM flagged
+  WHERE area_sqft IS NOT NULL AND bedrooms IS NOT NULL AND bathrooms IS NOT NULL AND is_luxury IS NOT NULL
+    AND location IS NOT NULL AND property_type IS NOT NULL AND furnished IS NOT NULL
+    AND bedroom_bucket IS NOT NULL AND log_price IS NOT NULL
+),
+split AS (SELECT *, {hash_fraction_sql(SPLIT_SEED, 'listing_id')} < {TEST_SHARE} AS is_test FROM complete)"""
+
+PERCENTILE_TRIM_SQL = f"{_TRIMMED_SQL}\nSELECT * FROM trimmed"
+BEDROOM_BUCKET_SQL = f"{_TRIMMED_SQL}\nSELECT listing_id, bedrooms, bedroom_bucket FROM featured"
+LUXURY_FLAG_SQL = f"{_TRIMMED_SQL}\nSELECT listing_id, price_per_sqft, luxury_threshold, is_luxury FROM flagged"
+COMPLETE_CASES_SQL = f"{_TRIMMED_SQL}\nSELECT * FROM complete"
+TRAIN_TEST_SPLIT_SQL = f"{_TRIMMED_SQL}\nSELECT listing_id, is_test FROM split"
+
+STANDARD_SCALE_SQL = f"""{_TRIMMED_SQL},
+stats AS (
+  SELECT avg(area_sqft) AS ma, coalesce(nullif(stddev_pop(area_sqft), 0), 1) AS sa,
+         avg(bedrooms) AS mb, coalesce(nullif(stddev_pop(bedrooms), 0), 1) AS sb,
+         avg(bathrooms) AS mh, coalesce(nullif(stddev_pop(bathrooms), 0), 1) AS sh,
+         avg(is_luxury) AS ml, coalesce(nullif(stddev_pop(is_luxury), 0), 1) AS sl
+  FROM split WHERE NOT is_test
+)
+SELECT listing_id, is_test, (area_sqft - ma) / sa AS area_sqft_z, (bedrooms - mb) / sb AS bedrooms_z,
+       (bathrooms - mh) / sh AS bathrooms_z, (is_luxury - ml) / sl AS is_luxury_z
+FROM split, stats
+"""
+
+
+def _slots_sql(feature: str) -> str:
+    return f"""
+  SELECT s.listing_id, s.is_test, '{feature}' AS feature, s.{feature} AS category,
+         CAST(c.slot AS INTEGER) AS slot, CAST((SELECT count(*) FROM cats_{feature}) AS INTEGER) AS n_categories
+  FROM split s LEFT JOIN cats_{feature} c ON s.{feature} = c.value"""
+
+
+ONE_HOT_ENCODE_SQL = f"""{_TRIMMED_SQL},
+{", ".join(f"cats_{f} AS (SELECT value, row_number() OVER (ORDER BY value) - 1 AS slot FROM "
+           f"(SELECT DISTINCT {f} AS value FROM split WHERE NOT is_test))" for f in CATEGORICAL_FEATURES)}
+{" UNION ALL ".join(_slots_sql(f) for f in CATEGORICAL_FEATURES)}
+"""

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.functions.cleaning import clean_area, clean_bedrooms, clean_price, null_if_missing
+from estatelens.functions.cleaning import (
+    area_sql,
+    bedrooms_sql,
+    clean_area,
+    clean_bedrooms,
+    clean_price,
+    missing_sql,
+    null_if_missing,
+    price_sql,
+)
 from estatelens.schema import RAW_COLUMNS
 
 
@@ -66,3 +75,16 @@ SELECT source_file, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_ro
        CAST(sum(copies) - count(*) AS BIGINT) AS repeated_rows, count(DISTINCT listing_id) AS listings
 FROM d GROUP BY source_file ORDER BY repeated_rows DESC, source_file
 """
+
+QUARANTINE_BAD_LISTINGS_SQL = f"""
+WITH c AS (
+  SELECT listing_id, source_file, price AS price_raw, size_sqft AS area_raw, bedroom AS bedroom_raw,
+         list_filter([
+           CASE WHEN {missing_sql('size_sqft')} IS NOT NULL AND {area_sql('size_sqft')} IS NULL THEN 'area' END,
+           CASE WHEN {missing_sql('bedroom')} IS NOT NULL AND {bedrooms_sql('bedroom')} IS NULL THEN 'bedrooms' END,
+           CASE WHEN {missing_sql('price')} IS NOT NULL AND {price_sql('price')} IS NULL THEN 'price' END
+         ], lambda x: x IS NOT NULL) AS reasons
+  FROM raw_listings
+)
+SELECT * FROM c WHERE len(reasons) > 0
+"""

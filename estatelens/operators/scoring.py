@@ -88,3 +88,14 @@ def with_price_band(scored: DataFrame, model_id: int | None, mae: float | None)
 def with_implied_price_per_sqft(scored: DataFrame, name: str = "implied_price_per_sqft") -> DataFrame:
     """Predicted price per requested square foot; NULL for a zero or missing area."""
     return scored.withColumn(name, safe_ratio(F.col("predicted_price_aed"), F.col("area_sqft")))
+
+
+REQUEST_FEATURES_SQL = """
+SELECT request_id, area_sqft, bedrooms, bathrooms, CAST(coalesce(is_luxury, 0) AS INTEGER) AS is_luxury,
+       location, property_type, furnished,
+       CASE WHEN bedrooms >= 0 THEN ['Studio', '1BR', '2BR', '3BR', '4BR', '5BR+'][least(bedrooms, 5) + 1] END
+         AS bedroom_bucket,
+       coalesce(bedrooms BETWEEN 0 AND 7 AND bathrooms BETWEEN 1 AND 8 AND area_sqft BETWEEN 200 AND 30000, false)
+         AS in_range
+FROM price_requests
+"""

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelens.functions.cleaning import CLEAN_LISTINGS_SQL
 from estatelens.workspace import path_exists
 
 VALUE_COLUMNS = ["price", "area_sqft", "bedrooms", "bathrooms", "location", "property_type", "furnished", "purpose"]
@@ -142,3 +143,21 @@ def latest_versions(clean: DataFrame) -> DataFrame:
         "listing_id", F.col("latest.scraped_at").alias("scraped_at"), "first_scraped_at", "version_count",
         *[F.col(f"latest.{c}").alias(c) for c in VALUE_COLUMNS],
     )
+
+
+MERGE_LISTING_VERSIONS_SQL = f"""
+WITH clean AS ({CLEAN_LISTINGS_SQL}),
+v AS (
+  SELECT listing_id, max(scraped_at) AS scraped_at, min(scraped_at) AS first_scraped_at,
+         count(DISTINCT scraped_at) AS version_count,
+         max_by({{'price': price, 'area_sqft': area_sqft, 'bedrooms': bedrooms, 'bathrooms': bathrooms,
+                 'location': location, 'property_type': property_type, 'furnished': furnished,
+                 'purpose': purpose}}, scraped_at) AS latest
+  FROM clean GROUP BY listing_id
+)
+SELECT listing_id, scraped_at, first_scraped_at, version_count, latest.price AS price,
+       latest.area_sqft AS area_sqft, latest.bedrooms AS bedrooms, latest.bathrooms AS bathrooms,
+       latest.location AS location, latest.property_type AS property_type, latest.furnished AS furnished,
+       latest.purpose AS purpose
+FROM v
+"""

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens.functions.cleaning import (
+    area_sql,
+    bedrooms_sql,
     clean_area,
     clean_bathrooms,
     clean_bedrooms,
     clean_price,
+    missing_sql,
     null_if_missing,
+    price_sql,
 )
 from estatelens.schema import CLEAN_TYPES, RAW_HEADER_MAP, STANDARD_COLUMNS
 from estatelens.sources.tables import require_path, spread_small_input, write_table
@@ -177,3 +181,11 @@ def feed_listings_clean(feed: DataFrame, header_map: dict[str, str], id_column:
     """
     renamed = feed.withColumnRenamed(id_column, "listing_id") if id_column != "listing_id" else feed
     return clean_standardized(standardize_columns(null_missing_text(renamed), header_map, ("listing_id",)))
+
+
+INGEST_FEED_SQL = f"""
+SELECT feed_id AS listing_id, {price_sql('sale_price')} AS price, {area_sql('area_in_sqft')} AS area_sqft,
+       {bedrooms_sql('beds')} AS bedrooms, {missing_sql('neighborhood')} AS location,
+       {missing_sql('type')} AS property_type, {missing_sql('rent_or_buy')} AS purpose
+FROM feed_listings
+"""

@@ -25,11 +25,15 @@ from estatelens.sources.listings import clean_listings
 
 
 def read_listing_drops(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream of raw listing rows from CSV drop files, oldest files first, all text."""
+    """Stream of raw listing rows from CSV drop files, oldest files first, all text.
+
+    Files may sit in sub-folders (for example one per delivery day).
+    """
     reader = (
         spark.readStream.schema(RAW_TEXT_SCHEMA)
         .option("header", True).option("escape", '"').option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("recursiveFileLookup", True)
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

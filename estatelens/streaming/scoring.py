@@ -39,7 +39,7 @@ def streaming_price_scoring(spark: SparkSession, source_dir: str, model: Pipelin
     any other; the Parquet sink's commit log and the checkpointed source
     offsets make a restart neither drop nor repeat a request.
     """
-    reader = spark.readStream.schema(REQUEST_SCHEMA)
+    reader = spark.readStream.schema(REQUEST_SCHEMA).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     requests = reader.parquet(source_dir)

@@ -24,6 +24,8 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
+        return v.tz_convert("UTC").tz_localize(None)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "tolist"):

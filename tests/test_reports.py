@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from estatelens import jobs
-from estatelens.operators import filters, profiling, reports
+from estatelens.functions import cleaning
+from estatelens.operators import features, filters, profiling, quality, reports, scoring, versions
+from estatelens.sources import listings
 from tests.oracle import assert_same
 
 REPORTS = [
@@ -17,7 +19,27 @@ REPORTS = [
     (jobs.price_outliers, reports.PRICE_OUTLIERS_SQL, True),
     (jobs.top_locations_by_price, reports.TOP_LOCATIONS_BY_PRICE_SQL, True),
     (jobs.category_domains, reports.CATEGORY_DOMAINS_SQL, True),
-    (jobs.valid, filters.VALID_LISTINGS_SQL, False),
+    (jobs.valid_listings, filters.VALID_LISTINGS_SQL, False),
+    (jobs.for_sale_listings, filters.FOR_SALE_LISTINGS_SQL, False),
+    (jobs.standardize_columns, cleaning.STANDARDIZE_COLUMNS_SQL, False),
+    (jobs.clean_price, cleaning.CLEAN_PRICE_SQL, False),
+    (jobs.clean_area, cleaning.CLEAN_AREA_SQL, False),
+    (jobs.clean_bedrooms, cleaning.CLEAN_BEDROOMS_SQL, False),
+    (jobs.clean_bathrooms, cleaning.CLEAN_BATHROOMS_SQL, False),
+    (jobs.quarantine_bad_listings, quality.QUARANTINE_BAD_LISTINGS_SQL, False),
+    (jobs.duplicate_delivery_check, quality.DUPLICATE_DELIVERY_CHECK_SQL, True),
+    (jobs.log_price, features.LOG_PRICE_SQL, False),
+    (jobs.price_per_sqft, features.PRICE_PER_SQFT_SQL, False),
+    (jobs.percentile_trim, features.PERCENTILE_TRIM_SQL, False),
+    (jobs.bedroom_bucket, features.BEDROOM_BUCKET_SQL, False),
+    (jobs.luxury_flag, features.LUXURY_FLAG_SQL, False),
+    (jobs.complete_cases, features.COMPLETE_CASES_SQL, False),
+    (jobs.train_test_split, features.TRAIN_TEST_SPLIT_SQL, False),
+    (jobs.standard_scale, features.STANDARD_SCALE_SQL, False),
+    (jobs.one_hot_encode, features.ONE_HOT_ENCODE_SQL, False),
+    (jobs.merge_listing_versions, versions.MERGE_LISTING_VERSIONS_SQL, False),
+    (jobs.ingest_feed_with_header_map, listings.INGEST_FEED_SQL, False),
+    (jobs.request_features, scoring.REQUEST_FEATURES_SQL, False),
     (jobs.modelling, filters.MODELLING_DATASET_SQL, False),
     (jobs.missing_values, profiling.MISSING_VALUES_SQL, True),
     (jobs.price_histogram, profiling.PRICE_HISTOGRAM_SQL, True),
@@ -33,6 +55,4 @@ REPORTS = [
 @pytest.mark.parametrize("job,sql,ordered", REPORTS, ids=[j.__name__ for j, _, _ in REPORTS])
 def test_matches_sql(spark, sf01, job, sql, ordered):
     df = job(spark, sf01)
-    if job is jobs.valid:
-        df = df.drop("scraped_at")
     assert_same(df, sf01, sql, ordered=ordered, rel=1e-9)
