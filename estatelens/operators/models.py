@@ -9,6 +9,7 @@ that fold's training rows only, and the fitted unit saves and loads as one
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 from pyspark import keyword_only
@@ -81,7 +82,7 @@ def random_forest(num_trees: int = 100, max_depth: int = MAX_TREE_DEPTH, min_lea
         featuresCol="features", labelCol=LABEL, numTrees=num_trees, maxDepth=max_depth,
         minInstancesPerNode=min_leaf, featureSubsetStrategy="all", bootstrap=True,
         subsamplingRate=1.0, maxBins=MAX_BINS, seed=seed, impurity="variance",
-        maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
+        maxMemoryInMB=512, cacheNodeIds=True, checkpointInterval=10,
     )
 
 
@@ -153,16 +154,21 @@ def cross_validate(pipeline: Pipeline, train: DataFrame, folds: int = 5, metric:
     return cv.fit(train)
 
 
-def cv_fold_metrics(pipeline: Pipeline, train: DataFrame, folds: int = 5, metric: str = "rmse") -> list[float]:
-    """Per-fold metric of one pipeline, each fold fitted on the other folds."""
+def cv_fold_metrics(pipeline: Pipeline, train: DataFrame, folds: int = 5, metric: str = "rmse",
+                    parallelism: int = 2) -> list[float]:
+    """Per-fold metric of one pipeline, each fold fitted on the other folds.
+
+    Folds are fitted from a small thread pool, so the scheduler can overlap
+    one fold's driver-side work with another's tasks.
+    """
     evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName=metric)
-    out = []
-    for k in range(folds):
-        fit_rows = train.filter(F.col("fold") != k)
-        held = train.filter(F.col("fold") == k)
-        model = pipeline.fit(fit_rows)
-        out.append(float(evaluator.evaluate(model.transform(held))))
-    return out
+
+    def score(k: int) -> float:
+        model = pipeline.copy().fit(train.filter(F.col("fold") != k))
+        return float(evaluator.evaluate(model.transform(train.filter(F.col("fold") == k))))
+
+    with ThreadPool(max(1, min(parallelism, folds))) as pool:
+        return pool.map(score, range(folds))
 
 
 @dataclass
