@@ -252,8 +252,11 @@ def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, tables_dir, "training")
     rows = training_rows(spark, tables_dir)
-    names = read_table(spark, f"{out}/feature_names").orderBy("position").agg(
-        F.collect_list("feature").alias("feature_names"))
+    # The name list has one entry per encoded feature of the fitted model, a
+    # size fixed by the training categories, so it is broadcast as one row.
+    names = read_table(spark, f"{out}/feature_names").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("position", "feature"))), lambda x: x["feature"])
+        .alias("feature_names"))
     return rows.select("listing_id", "is_test", "size", "indices", "values").crossJoin(F.broadcast(names))
 
 
@@ -552,3 +555,13 @@ def adhoc_sql(spark: SparkSession, tables_dir: str,
                                "ORDER BY listings DESC, property_type") -> DataFrame:
     table = ingest_clean_table(spark, tables_dir)
     return report_plan.run_sql(spark, table, statement)
+
+
+# -- listing history ----------------------------------------------------------------------
+
+def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.listing_price_changes(clean(spark, tables_dir))
+
+
+def location_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.location_price_trend(valid(spark, tables_dir))

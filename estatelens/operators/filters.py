@@ -16,8 +16,12 @@ MAX_AREA = 50_000.0
 
 
 def is_valid(price: str = "price", area: str = "area_sqft") -> Column:
-    """Positive price and positive area; NULL in either is not valid."""
-    return F.coalesce((F.col(price) > 0) & (F.col(area) > 0), F.lit(False))
+    """Positive price and positive area; NULL in either is not valid.
+
+    Left unwrapped (NULL rather than false for missing values) so that
+    Parquet scans receive it as pushed filters.
+    """
+    return (F.col(price) > 0) & (F.col(area) > 0)
 
 
 def valid_listings(clean: DataFrame) -> DataFrame:
@@ -31,7 +35,7 @@ def valid_listings(clean: DataFrame) -> DataFrame:
 def is_for_sale(purpose: str = "purpose") -> Column:
     """Purpose mentions 'sale' or 'buy' in any ASCII letter case; NULL is not for sale."""
     text = F.lower(F.col(purpose))
-    return F.coalesce(text.contains("sale") | text.contains("buy"), F.lit(False))
+    return text.contains("sale") | text.contains("buy")
 
 
 def for_sale_listings(clean: DataFrame) -> DataFrame:
@@ -48,11 +52,10 @@ def in_modelling_range(
     max_area: float = MAX_AREA,
 ) -> Column:
     """Strict price and area bounds and a known bedroom count."""
-    return F.coalesce(
+    return (
         (F.col("price") > min_price) & (F.col("price") < max_price)
         & (F.col("area_sqft") > min_area) & (F.col("area_sqft") < max_area)
-        & F.col("bedrooms").isNotNull(),
-        F.lit(False),
+        & F.col("bedrooms").isNotNull()
     )
 
 

@@ -201,3 +201,28 @@ SELECT * FROM (
   SELECT DISTINCT 'property_type' AS dimension, property_type AS value FROM valid WHERE property_type IS NOT NULL
 ) ORDER BY dimension, value
 """
+
+
+def location_price_trend(valid: DataFrame) -> DataFrame:
+    """Per location and scrape month: listings and mean asking price (valid listings).
+
+    One aggregation on (location, month) with a map-side partial step;
+    ordered by location (NULL first) and month.
+    """
+    month = F.trunc(F.to_date("scraped_at"), "month").alias("month")
+    return (
+        valid.groupBy("location", month)
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            round_half_up(F.avg("price")).alias("avg_price_aed"),
+            round_half_up(F.avg(_ratio())).alias("avg_price_per_sqft"),
+        )
+        .orderBy(F.asc_nulls_first("location"), "month")
+    )
+
+
+LOCATION_PRICE_TREND_SQL = f"""{_VALID_SQL}
+SELECT location, CAST(date_trunc('month', CAST(scraped_at AS DATE)) AS DATE) AS month, count(*) AS listings,
+       round(avg(price), 0) AS avg_price_aed, round(avg(price / area_sqft), 0) AS avg_price_per_sqft
+FROM valid GROUP BY ALL ORDER BY location ASC NULLS FIRST, month
+"""

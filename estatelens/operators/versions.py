@@ -161,3 +161,46 @@ SELECT listing_id, scraped_at, first_scraped_at, version_count, latest.price AS
        latest.purpose AS purpose
 FROM v
 """
+
+
+def listing_price_changes(clean: DataFrame) -> DataFrame:
+    """Listings scraped more than once: first and latest asking price and the change.
+
+    Exact copies collapse on (listing_id, scraped_at) before the
+    per-listing aggregation, and both aggregations combine map-side, so a
+    listing re-scraped very often does not gather in one task.
+    """
+    versions = clean.groupBy("listing_id", "scraped_at").agg(F.first("price").alias("price"))
+    per = versions.groupBy("listing_id").agg(
+        F.min(F.struct("scraped_at", "price")).alias("first"),
+        F.max(F.struct("scraped_at", "price")).alias("latest"),
+        F.count(F.lit(1)).alias("version_count"),
+    )
+    return (
+        per.filter(F.col("version_count") > 1)
+        .select(
+            "listing_id", "version_count",
+            F.col("first.scraped_at").alias("first_scraped_at"),
+            F.col("latest.scraped_at").alias("latest_scraped_at"),
+            F.col("first.price").alias("first_price"),
+            F.col("latest.price").alias("latest_price"),
+            (F.col("latest.price") - F.col("first.price")).alias("price_change"),
+            F.try_divide(F.col("latest.price") - F.col("first.price"), F.col("first.price")).alias("change_share"),
+        )
+        .orderBy("listing_id")
+    )
+
+
+LISTING_PRICE_CHANGES_SQL = f"""
+WITH clean AS ({CLEAN_LISTINGS_SQL}),
+v AS (SELECT listing_id, scraped_at, any_value(price) AS price FROM clean GROUP BY listing_id, scraped_at),
+per AS (
+  SELECT listing_id, count(*) AS version_count,
+         min_by({{'t': scraped_at, 'p': price}}, scraped_at) AS f, max_by({{'t': scraped_at, 'p': price}}, scraped_at) AS l
+  FROM v GROUP BY listing_id
+)
+SELECT listing_id, version_count, f.t AS first_scraped_at, l.t AS latest_scraped_at, f.p AS first_price,
+       l.p AS latest_price, l.p - f.p AS price_change,
+       CASE WHEN f.p <> 0 THEN (l.p - f.p) / f.p END AS change_share
+FROM per WHERE version_count > 1 ORDER BY listing_id
+"""

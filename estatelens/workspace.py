@@ -28,9 +28,14 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, source: str, *parts: str) -> str:
-    """A folder for one job's outputs over one source folder."""
+    """A folder for one job's outputs over one source folder.
+
+    It sits in a folder of this application run, so jobs only ever replace
+    files that the same run wrote.
+    """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return "/".join([shared_root(spark), "estatelens", tag, *parts])
+    run = spark.sparkContext.applicationId
+    return "/".join([shared_root(spark), "estatelens", run, tag, *parts])
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

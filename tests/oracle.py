@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from pathlib import Path
 
@@ -26,6 +27,8 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
         return v.tz_convert("UTC").tz_localize(None)
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "tolist"):

@@ -40,6 +40,8 @@ REPORTS = [
     (jobs.merge_listing_versions, versions.MERGE_LISTING_VERSIONS_SQL, False),
     (jobs.ingest_feed_with_header_map, listings.INGEST_FEED_SQL, False),
     (jobs.request_features, scoring.REQUEST_FEATURES_SQL, False),
+    (jobs.listing_price_changes, versions.LISTING_PRICE_CHANGES_SQL, True),
+    (jobs.location_price_trend, reports.LOCATION_PRICE_TREND_SQL, True),
     (jobs.modelling, filters.MODELLING_DATASET_SQL, False),
     (jobs.missing_values, profiling.MISSING_VALUES_SQL, True),
     (jobs.price_histogram, profiling.PRICE_HISTOGRAM_SQL, True),
