@@ -16,8 +16,14 @@ from estatelens.schema import MISSING_TOKENS
 # plain number: currency words, trailing letters, nan, inf, inner spaces.
 PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# White space of any kind (Unicode aware) at either end of a value.
-EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form
+# feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad to hair space (U+2000-U+200A), line separator, paragraph
+# separator, narrow no-break space, medium mathematical space, ideographic
+# space. Stripped from both ends of numeric text.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 # Arabic-Indic digits zero to nine and their ASCII equivalents.
 ARABIC_INDIC_DIGITS = "٠١٢٣٤٥٦٧٨٩"
@@ -31,7 +37,12 @@ def null_if_missing(c: Column) -> Column:
 
 def strip_edges(c: Column) -> Column:
     """Remove white space of any kind at both ends."""
-    return F.regexp_replace(c, EDGE_SPACE_PATTERN, "")
+    return F.trim(c, F.lit(WHITE_SPACE))
+
+
+def remove_text(c: Column, text: str) -> Column:
+    """Remove every occurrence of a literal text (no pattern matching)."""
+    return F.replace(c, F.lit(text), F.lit(""))
 
 
 def plain_number(text: Column) -> Column:
@@ -55,13 +66,12 @@ def first_digit_run(text: Column) -> Column:
 
 def clean_price(raw: Column) -> Column:
     """Price text such as '1,800,000' to DOUBLE; commas removed, edges stripped."""
-    text = strip_edges(F.regexp_replace(null_if_missing(raw), ",", ""))
-    return plain_number(text)
+    return plain_number(strip_edges(remove_text(null_if_missing(raw), ",")))
 
 
 def clean_area(raw: Column) -> Column:
     """Area text such as '1,208 sqft' to square feet; only lower-case 'sqft' is removed."""
-    text = F.regexp_replace(F.regexp_replace(null_if_missing(raw), ",", ""), "sqft", "")
+    text = remove_text(remove_text(null_if_missing(raw), ","), "sqft")
     return plain_number(strip_edges(text))
 
 

@@ -9,6 +9,7 @@ folder (see :mod:`estatelens.workspace`).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,7 +180,7 @@ def quarantine_bad_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, tables_dir, "quarantine")
     raw = _delivered_raw(spark, tables_dir)
     write_table(quality.quarantine_bad_listings(raw), f"{out}/quarantined_listings")
-    ingest_clean_table(spark, tables_dir)
+    ingest_clean_table(spark, tables_dir, replace=False)
     return read_table(spark, f"{out}/quarantined_listings")
 
 
@@ -473,10 +474,14 @@ def _clean_with_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_listing_versions(spark: SparkSession, tables_dir: str, days_per_batch: int = 30) -> DataFrame:
     """Upsert the listings, batch by batch of ingest days in time order, into the current table."""
     store = versions.ListingVersionStore(spark, job_dir(spark, tables_dir, "listing_versions"))
-    cleaned = _clean_with_arrival(spark, tables_dir)
-    for key, start, end in versions.ingest_day_batches(cleaned, days_per_batch):
-        day = F.to_date("ingested_at")
-        store.upsert(cleaned.filter((day >= F.lit(start)) & (day <= F.lit(end))), key)
+    # Every batch is a slice of the same cleaned rows: parse the text once.
+    cleaned = _clean_with_arrival(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for key, start, end in versions.ingest_day_batches(cleaned, days_per_batch):
+            day = F.to_date("ingested_at")
+            store.upsert(cleaned.filter((day >= F.lit(start)) & (day <= F.lit(end))), key)
+    finally:
+        cleaned.unpersist()
     return store.current()
 
 

@@ -155,7 +155,7 @@ def cross_validate(pipeline: Pipeline, train: DataFrame, folds: int = 5, metric:
 
 
 def cv_fold_metrics(pipeline: Pipeline, train: DataFrame, folds: int = 5, metric: str = "rmse",
-                    parallelism: int = 2) -> list[float]:
+                    parallelism: int = 3) -> list[float]:
     """Per-fold metric of one pipeline, each fold fitted on the other folds.
 
     Folds are fitted from a small thread pool, so the scheduler can overlap

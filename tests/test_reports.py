@@ -54,7 +54,9 @@ REPORTS = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", REPORTS, ids=[j.__name__ for j, _, _ in REPORTS])
-def test_matches_sql(spark, sf01, job, sql, ordered):
-    df = job(spark, sf01)
-    assert_same(df, sf01, sql, ordered=ordered, rel=1e-9)
+def test_matches_sql(spark, data_root, folder, job, sql, ordered):
+    """Same rows as the SQL statement, on regular tables and on tables with nulls and repeats."""
+    tables = str(data_root / folder)
+    assert_same(job(spark, tables), tables, sql, ordered=ordered, rel=1e-9)
