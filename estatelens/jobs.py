@@ -403,7 +403,8 @@ def model_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, tables_dir, "train_price_model")
-    run = training.train_price_model(spark, training_rows(spark, tables_dir), out)
+    run = training.train_price_model(spark, training_rows(spark, tables_dir), out,
+                                     comparison=_comparison(spark, tables_dir))
     return model_io.read_metadata(spark, run.model_path)
 
 
@@ -413,7 +414,7 @@ def leak_free_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not path_exists(spark, f"{out}/training_table/_SUCCESS"):
         training.build_training_table(spark, clean(spark, tables_dir), out, leak_free=True)
     rows = training.read_training_rows(spark, f"{out}/training_table").drop("is_luxury")
-    run = training.train_price_model(spark, rows, out, select_by_cv=True)
+    run = training.train_price_model(spark, rows, out, select_by_cv=True, numeric=NUMERICAL_FEATURES[:3])
     return model_io.read_metadata(spark, run.model_path)
 
 

@@ -27,7 +27,7 @@ from estatelens.functions.numeric import bedroom_bucket as bucket_expr
 from estatelens.functions.numeric import hash_fraction, hash_fraction_sql, safe_ratio
 from estatelens.operators.filters import MODELLING_SQL
 from estatelens.operators.quantiles import exact_quantiles
-from estatelens.schema import CATEGORICAL_FEATURES, LABEL, NUMERICAL_FEATURES
+from estatelens.schema import CATEGORICAL_FEATURES, NUMERICAL_FEATURES
 
 TEST_SHARE = 0.2
 SPLIT_SEED = 42

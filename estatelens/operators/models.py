@@ -18,7 +18,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,9 +102,13 @@ def gradient_boosting(n_stages: int = 200, learning_rate: float = 0.1, max_depth
     )
 
 
-def model_pipeline(regressor) -> Pipeline:
-    """Preprocessing stages followed by the regressor, fitted as one unit."""
-    return Pipeline(stages=[*preprocessing_stages(), regressor])
+def model_pipeline(regressor, numeric: list[str] | None = None) -> Pipeline:
+    """Preprocessing stages followed by the regressor, fitted as one unit.
+
+    ``numeric`` overrides the scaled numeric features (for example without
+    the luxury flag).
+    """
+    return Pipeline(stages=[*preprocessing_stages(numeric), regressor])
 
 
 def default_regressor(name: str):
@@ -189,9 +193,10 @@ class ModelResult:
         return float(np.std(self.cv_rmse_log))
 
 
-def evaluate_model(name: str, regressor, train: DataFrame, test: DataFrame, folds: int = 5) -> ModelResult:
+def evaluate_model(name: str, regressor, train: DataFrame, test: DataFrame, folds: int = 5,
+                   numeric: list[str] | None = None) -> ModelResult:
     """Cross-validate on training rows, fit on all of them, score the test rows."""
-    pipe = model_pipeline(regressor)
+    pipe = model_pipeline(regressor, numeric)
     cv = cv_fold_metrics(pipe, train, folds) if folds > 1 else []
     model = pipe.fit(train)
     metrics = holdout_metrics(model.transform(test)).first().asDict()
@@ -274,7 +279,7 @@ class GridResult:
 
 
 def grid_search(name: str, train: DataFrame, folds: int = 5, grid_points: list[int] | None = None,
-                parallelism: int = 2) -> GridResult:
+                parallelism: int = 2, numeric: list[str] | None = None) -> GridResult:
     """Five-fold search of a model's grid by lowest mean log MSE, refit on all training rows.
 
     ``grid_points`` selects a subset of the grid by index (all by default).
@@ -284,7 +289,7 @@ def grid_search(name: str, train: DataFrame, folds: int = 5, grid_points: list[i
     if grid_points is not None:
         maps = [maps[i] for i in grid_points]
         names = [names[i] for i in grid_points]
-    pipe = model_pipeline(regressor)
+    pipe = model_pipeline(regressor, numeric)
     cv_model = cross_validate(pipe, train, folds, metric="mse", grid=maps, parallelism=parallelism)
     metrics = list(cv_model.avgMetrics)
     best = int(np.argmin(metrics))

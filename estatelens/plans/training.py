@@ -134,28 +134,34 @@ class TrainingRun:
 
 def train_price_model(spark: SparkSession, rows: DataFrame, out_dir: str, folds: int = 5,
                       tune_grid_points: list[int] | None = None, models: list[str] | None = None,
-                      select_by_cv: bool = False) -> TrainingRun:
+                      select_by_cv: bool = False, numeric: list[str] | None = None,
+                      comparison: DataFrame | None = None) -> TrainingRun:
     """Compare the three regressors, tune the winner, refit, evaluate and save.
 
     Writes the comparison table, the fitted model (overwriting), its
     metadata file and, for tree models, the feature importances. The winner
     is the model with the greatest test R2, as in the modelling method;
-    ``select_by_cv`` picks by the lowest CV error instead.
+    ``select_by_cv`` picks by the lowest CV error instead. A comparison
+    already computed for the same rows can be passed in to skip that step.
     """
+    numeric = numeric if numeric is not None else NUMERICAL_FEATURES
     train, test = split_sides(rows)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        results: list[ModelResult] = [
-            evaluate_model(name, default_regressor(name), train, test, folds) for name in (models or MODEL_ORDER)
-        ]
-        comparison = comparison_frame(spark, results)
+        if comparison is None:
+            results: list[ModelResult] = [
+                evaluate_model(name, default_regressor(name), train, test, folds, numeric)
+                for name in (models or MODEL_ORDER)
+            ]
+            comparison = comparison_frame(spark, results)
         write_table(comparison, f"{out_dir}/model_comparison")
+        comparison = read_table(spark, f"{out_dir}/model_comparison")
         if select_by_cv:
-            winner = min(results, key=lambda r: r.cv_mean).name
+            winner = comparison.orderBy("cv_rmse_log_mean").first()["model_name"]
         else:
             winner = best_model(comparison).first()["model_name"]
-        tuned = grid_search(winner, train, folds, grid_points=tune_grid_points)
+        tuned = grid_search(winner, train, folds, grid_points=tune_grid_points, numeric=numeric)
         model = tuned.model
         metrics = holdout_metrics(model.transform(test)).first()
     finally:
@@ -163,7 +169,6 @@ def train_price_model(spark: SparkSession, rows: DataFrame, out_dir: str, folds:
         test.unpersist()
     model_path = f"{out_dir}/model"
     save_model(model, model_path)
-    numeric = [c for c in NUMERICAL_FEATURES if c in rows.columns and (c != "is_luxury" or not select_by_cv)]
     meta = metadata_frame(spark, winner, format_params(tuned.best_params), metrics["r2_log"], metrics["rmse_aed"],
                           metrics["mae_aed"], numeric, CATEGORICAL_FEATURES)
     write_metadata(meta, model_path)

@@ -153,3 +153,18 @@ def test_scoring_band_and_nulls(spark, rows):
     band2 = scoring.with_price_band(spark.createDataFrame([(200_000.0,)], "predicted_price_aed double"), 1, None)
     b2 = band2.first()
     assert abs(b2.low_aed - 180_000.0) < 1e-6 and abs(b2.high_aed - 220_000.0) < 1e-6
+
+
+def test_training_run_saves_model_and_metadata(spark, rows, tmp_path):
+    out = str(tmp_path / "run")
+    run = training.train_price_model(spark, rows, out, models=["Ridge Regression"])
+    meta = run.metadata.first()
+    assert meta.model_name == "Ridge Regression" and meta.best_params.startswith("{'model__alpha': ")
+    assert meta.test_rmse_aed >= meta.test_mae_aed and meta.test_r2 > 0.5
+    assert meta.numerical_features == ["area_sqft", "bedrooms", "bathrooms", "is_luxury"]
+    again = model_io.load_model(spark, run.model_path)
+    assert again is not None and model_io.read_metadata(spark, run.model_path).count() == 1
+    leak_free = training.train_price_model(spark, rows.drop("is_luxury"), str(tmp_path / "lf"),
+                                           models=["Ridge Regression"], select_by_cv=True,
+                                           numeric=["area_sqft", "bedrooms", "bathrooms"])
+    assert leak_free.metadata.first().numerical_features == ["area_sqft", "bedrooms", "bathrooms"]
