@@ -296,18 +296,31 @@ def ridge_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(models.ridge_terms(model), "position INT, term STRING, coefficient DOUBLE")
 
 
-def _test_predictions(spark: SparkSession, tables_dir: str, regressor) -> DataFrame:
-    train, test = _sides(spark, tables_dir)
-    model = models.model_pipeline(regressor).fit(train)
+def fitted_model(spark: SparkSession, tables_dir: str, name: str):
+    """A compared model fitted on all training rows, saved once per session and reused."""
+    if name == "Ridge Regression":
+        return ridge_model(spark, tables_dir)
+    path = job_dir(spark, tables_dir, "fitted", name.lower().replace(" ", "_"))
+    model = model_io.load_model(spark, path)
+    if model is None:
+        train, _ = _sides(spark, tables_dir)
+        model_io.save_model(models.model_pipeline(models.default_regressor(name)).fit(train), path)
+        model = model_io.load_model(spark, path)
+    return model
+
+
+def _test_predictions(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    _, test = _sides(spark, tables_dir)
+    model = fitted_model(spark, tables_dir, name)
     return model.transform(test).select("listing_id", "log_price", F.col("prediction").alias("predicted_log_price"))
 
 
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _test_predictions(spark, tables_dir, models.random_forest())
+    return _test_predictions(spark, tables_dir, "Random Forest")
 
 
 def gradient_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _test_predictions(spark, tables_dir, models.gradient_boosting())
+    return _test_predictions(spark, tables_dir, "Gradient Boosting")
 
 
 def cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,7 +344,8 @@ def _comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, tables_dir, "comparison")
     if not path_exists(spark, f"{out}/model_comparison/_SUCCESS"):
         train, test = _sides(spark, tables_dir)
-        results = [models.evaluate_model(n, models.default_regressor(n), train, test, features.N_FOLDS)
+        results = [models.evaluate_model(n, models.default_regressor(n), train, test, features.N_FOLDS,
+                                         fitted=fitted_model(spark, tables_dir, n))
                    for n in MODEL_ORDER]
         write_table(models.comparison_frame(spark, results), f"{out}/model_comparison")
     return read_table(spark, f"{out}/model_comparison")
@@ -373,8 +387,7 @@ def residual_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train, _ = _sides(spark, tables_dir)
-    model = models.model_pipeline(models.random_forest()).fit(train)
+    model = fitted_model(spark, tables_dir, "Random Forest")
     return spark.createDataFrame(models.feature_importance(model), "rank INT, feature STRING, importance DOUBLE")
 
 

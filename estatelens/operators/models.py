@@ -194,11 +194,15 @@ class ModelResult:
 
 
 def evaluate_model(name: str, regressor, train: DataFrame, test: DataFrame, folds: int = 5,
-                   numeric: list[str] | None = None) -> ModelResult:
-    """Cross-validate on training rows, fit on all of them, score the test rows."""
+                   numeric: list[str] | None = None, fitted: PipelineModel | None = None) -> ModelResult:
+    """Cross-validate on training rows, fit on all of them, score the test rows.
+
+    ``fitted`` is a model already fitted on all the training rows with the
+    same settings, to reuse instead of fitting again.
+    """
     pipe = model_pipeline(regressor, numeric)
     cv = cv_fold_metrics(pipe, train, folds) if folds > 1 else []
-    model = pipe.fit(train)
+    model = fitted if fitted is not None else pipe.fit(train)
     metrics = holdout_metrics(model.transform(test)).first().asDict()
     return ModelResult(name, cv, model, metrics)
 
