@@ -117,3 +117,25 @@ def test_standardize_and_clean_any_header_layout(spark):
     row = clean_listings(raw, passthrough=("listing_id",)).first()
     assert (row.listing_id, row.price, row.area_sqft, row.bedrooms, row.location) == (
         7, 1e6, 1000.0, 0, "Marina  Crest ")
+
+
+def test_csv_reader_keeps_text_and_nulls_tokens(spark, tmp_path):
+    # Made-up listing file for the test: quoted commas, doubled quotes, a line
+    # break inside a field, edge white space, a missing-value token and an empty field.
+    path = tmp_path / "drop.csv"
+    path.write_text(
+        'listing_id,price,address,furnishing\n'
+        '1,"1,800,000","Tower ""A"", Marina",  Furnished \n'
+        '2,N/A,"Line one\nline two",\n'
+        '3,NA,,"n/a "\n',
+        encoding="utf-8",
+    )
+    from estatelens.sources.listings import read_listing_csv
+    rows = sorted(read_listing_csv(spark, str(path)).collect())
+    assert [tuple(r) for r in rows] == [
+        ("1", "1,800,000", 'Tower "A", Marina', "  Furnished "),
+        ("2", None, "Line one\nline two", None),
+        ("3", None, None, "n/a "),
+    ]
+    with pytest.raises(FileNotFoundError, match="missing-folder"):
+        read_listing_csv(spark, str(tmp_path / "missing-folder"))

@@ -168,3 +168,9 @@ def test_training_run_saves_model_and_metadata(spark, rows, tmp_path):
                                            models=["Ridge Regression"], select_by_cv=True,
                                            numeric=["area_sqft", "bedrooms", "bathrooms"])
     assert leak_free.metadata.first().numerical_features == ["area_sqft", "bedrooms", "bathrooms"]
+
+
+def test_scaler_uses_population_deviation_and_one_for_constants(spark):
+    df = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0)], "a double, b double")
+    scaled = features.PopulationScaler(inputCols=["a", "b"]).fit(df).transform(df).collect()
+    assert [(r.a_z, r.b_z) for r in scaled] == [(-1.0, 0.0), (1.0, 0.0)]
