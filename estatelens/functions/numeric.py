@@ -59,3 +59,8 @@ def hash_fraction_sql(seed: int, key: str, salt: str = "") -> str:
     """DuckDB form of :func:`hash_fraction`."""
     return (f"CAST(('0x' || substr(md5('{seed}{salt}:' || CAST({key} AS VARCHAR)), 1, 8)) AS UBIGINT)"
             f" / 4294967296.0")
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -492,8 +492,7 @@ def merge_listing_versions(spark: SparkSession, tables_dir: str, days_per_batch:
     cleaned = _clean_with_arrival(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for key, start, end in versions.ingest_day_batches(cleaned, days_per_batch):
-            day = F.to_date("ingested_at")
-            store.upsert(cleaned.filter((day >= F.lit(start)) & (day <= F.lit(end))), key)
+            store.upsert(cleaned.filter(versions.in_day_window(start, end)), key)
     finally:
         cleaned.unpersist()
     return store.current()

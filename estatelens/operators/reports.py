@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.functions.numeric import round_half_up, safe_ratio
+from estatelens.functions.numeric import round_half_up, safe_ratio, utc_date
 from estatelens.operators.filters import CLEAN_SQL
 
 # Price per square foot outside (LOW, HIGH) marks a likely data error.
@@ -209,7 +209,7 @@ def location_price_trend(valid: DataFrame) -> DataFrame:
     One aggregation on (location, month) with a map-side partial step;
     ordered by location (NULL first) and month.
     """
-    month = F.trunc(F.to_date("scraped_at"), "month").alias("month")
+    month = F.trunc(utc_date(F.col("scraped_at")), "month").alias("month")
     return (
         valid.groupBy("location", month)
         .agg(

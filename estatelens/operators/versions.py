@@ -19,10 +19,11 @@ its marker is redone from scratch, overwriting only its own partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.functions.cleaning import CLEAN_LISTINGS_SQL
+from estatelens.functions.numeric import utc_date
 from estatelens.workspace import path_exists
 
 VALUE_COLUMNS = ["price", "area_sqft", "bedrooms", "bathrooms", "location", "property_type", "furnished", "purpose"]
@@ -117,8 +118,11 @@ class ListingVersionStore:
 
 
 def ingest_day_batches(clean: DataFrame, days_per_batch: int) -> list[tuple[str, object, object]]:
-    """Consecutive windows of whole ingest days, oldest first, as (key, start, end) dates."""
-    days = [r[0] for r in clean.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()]
+    """Consecutive windows of whole UTC ingest days, oldest first, as (key, start, end) dates.
+
+    Select a window's rows with :func:`in_day_window`.
+    """
+    days = [r[0] for r in clean.select(utc_date(F.col("ingested_at")).alias("d")).distinct().orderBy("d").collect()]
     out = []
     for i in range(0, len(days), days_per_batch):
         chunk = days[i:i + days_per_batch]
@@ -126,6 +130,12 @@ def ingest_day_batches(clean: DataFrame, days_per_batch: int) -> list[tuple[str,
     return out
 
 
+def in_day_window(start, end, column: str = "ingested_at") -> Column:
+    """Rows whose UTC day of ``column`` lies in [start, end]."""
+    day = utc_date(F.col(column))
+    return (day >= F.lit(start)) & (day <= F.lit(end))
+
+
 def latest_versions(clean: DataFrame) -> DataFrame:
     """The current-listings table computed in one pass over all rows (no batches).
 

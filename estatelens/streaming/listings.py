@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from estatelens.functions.cleaning import null_if_missing
-from estatelens.functions.numeric import round_half_up
+from estatelens.functions.numeric import round_half_up, utc_date
 from estatelens.operators.filters import is_valid
 from estatelens.schema import RAW_TEXT_SCHEMA
 from estatelens.sources.listings import clean_listings
@@ -133,7 +133,7 @@ def daily_partials(clean: DataFrame) -> DataFrame:
     """Running counts per UTC scrape day: rows, valid rows and the valid price sum."""
     valid = is_valid()
     return (
-        clean.withColumn("day", F.to_date("scraped_at"))
+        clean.withColumn("day", utc_date(F.col("scraped_at")))
         .groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("listings"),

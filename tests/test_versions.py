@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from estatelens.operators import versions
 from estatelens.sources.listings import clean_listings, load_raw_listings
 
@@ -17,8 +15,7 @@ def _rows(df):
 def _merge(spark, clean, root, days):
     store = versions.ListingVersionStore(spark, root)
     for key, start, end in versions.ingest_day_batches(clean, days):
-        day = F.to_date("ingested_at")
-        store.upsert(clean.filter((day >= F.lit(start)) & (day <= F.lit(end))), key)
+        store.upsert(clean.filter(versions.in_day_window(start, end)), key)
     return store
 
 
@@ -31,8 +28,7 @@ def test_any_batch_size_gives_the_one_pass_table(spark, sf001, tmp_path):
     assert _rows(_merge(spark, clean, str(tmp_path / "whole"), 1000).current()) == want
     # Replaying a merged batch changes nothing.
     key, start, end = versions.ingest_day_batches(clean, 7)[3]
-    day = F.to_date("ingested_at")
-    assert weekly.upsert(clean.filter((day >= F.lit(start)) & (day <= F.lit(end))), key) is False
+    assert weekly.upsert(clean.filter(versions.in_day_window(start, end)), key) is False
     assert _rows(weekly.current()) == want
 
 
