@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.functions.cleaning import CLEAN_LISTINGS_SQL
 from estatelens.schema import CLEAN_COLUMNS, CLEAN_TYPES
+from estatelens.sources.listings import INGEST_FEED_SQL
 
 
 def combine_sources(scraped: DataFrame, feed: DataFrame) -> DataFrame:
@@ -21,3 +23,13 @@ def combine_sources(scraped: DataFrame, feed: DataFrame) -> DataFrame:
         return df.select(cols)
 
     return conform(scraped, "raw_listings").unionByName(conform(feed, "feed_listings"))
+
+
+COMBINE_LISTING_SOURCES_SQL = f"""
+SELECT 'raw_listings' AS source, listing_id, scraped_at, price, area_sqft, bedrooms, bathrooms, location,
+       property_type, furnished, purpose
+FROM ({CLEAN_LISTINGS_SQL})
+UNION ALL
+SELECT 'feed_listings', listing_id, NULL, price, area_sqft, bedrooms, NULL, location, property_type, NULL, purpose
+FROM ({INGEST_FEED_SQL})
+"""

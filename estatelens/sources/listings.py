@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens.functions.cleaning import (
+    CLEAN_LISTINGS_SQL,
     area_sql,
     bedrooms_sql,
     clean_area,
@@ -189,3 +190,6 @@ SELECT feed_id AS listing_id, {price_sql('sale_price')} AS price, {area_sql('are
        {missing_sql('type')} AS property_type, {missing_sql('rent_or_buy')} AS purpose
 FROM feed_listings
 """
+
+# Ingesting the drop files gives exactly the clean rows of the delivered table.
+INGEST_LISTINGS_SQL = CLEAN_LISTINGS_SQL

@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from estatelens.functions.cleaning import null_if_missing
+from estatelens.functions.cleaning import (
+    CLEAN_LISTINGS_SQL,
+    area_sql,
+    bathrooms_sql,
+    bedrooms_sql,
+    missing_sql,
+    null_if_missing,
+    price_sql,
+)
 from estatelens.functions.numeric import round_half_up, utc_date
 from estatelens.operators.filters import is_valid
 from estatelens.schema import RAW_TEXT_SCHEMA
@@ -169,3 +177,21 @@ def daily_listings_stream(spark: SparkSession, source_dir: str, result_path: str
     if until_caught_up:
         _run(query)
     return query
+
+
+# Final results of the streams, stated over the delivered raw_listings table.
+INGEST_LISTING_STREAM_SQL = f"""
+SELECT listing_id, scraped_at, source_file, {price_sql('price')} AS price, {area_sql('size_sqft')} AS area_sqft,
+       {bedrooms_sql('bedroom')} AS bedrooms, {bathrooms_sql('bathroom')} AS bathrooms,
+       {missing_sql('address')} AS location, {missing_sql('propert_type')} AS property_type,
+       {missing_sql('furnishing')} AS furnished, {missing_sql('purpose')} AS purpose
+FROM raw_listings
+"""
+
+DAILY_LISTINGS_SQL = f"""
+WITH clean AS ({CLEAN_LISTINGS_SQL})
+SELECT CAST(timezone('UTC', scraped_at) AS DATE) AS day, count(*) AS listings,
+       count(*) FILTER (WHERE price > 0 AND area_sqft > 0) AS valid_listings,
+       round(avg(price) FILTER (WHERE price > 0 AND area_sqft > 0), 0) AS avg_price_aed
+FROM clean GROUP BY 1 ORDER BY 1
+"""

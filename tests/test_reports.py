@@ -7,6 +7,7 @@ import pytest
 from estatelens import jobs
 from estatelens.functions import cleaning
 from estatelens.operators import features, filters, profiling, quality, reports, scoring, versions
+from estatelens.plans import sources
 from estatelens.sources import listings
 from tests.oracle import assert_same
 
@@ -41,6 +42,7 @@ REPORTS = [
     (jobs.ingest_feed_with_header_map, listings.INGEST_FEED_SQL, False),
     (jobs.request_features, scoring.REQUEST_FEATURES_SQL, False),
     (jobs.listing_price_changes, versions.LISTING_PRICE_CHANGES_SQL, True),
+    (jobs.combine_listing_sources, sources.COMBINE_LISTING_SOURCES_SQL, False),
     (jobs.location_price_trend, reports.LOCATION_PRICE_TREND_SQL, True),
     (jobs.modelling, filters.MODELLING_DATASET_SQL, False),
     (jobs.missing_values, profiling.MISSING_VALUES_SQL, True),
