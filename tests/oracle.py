@@ -23,7 +23,7 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
         return v.tz_convert("UTC").tz_localize(None)
