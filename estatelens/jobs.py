@@ -9,6 +9,8 @@ folder (see :mod:`estatelens.workspace`).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from estatelens.operators import approx, features, filters, models, profiling, q
 from estatelens.plans import profile as profile_plan
 from estatelens.plans import reports as report_plan
 from estatelens.plans import sources as sources_plan
+from estatelens.plans import scoring as scoring_plan
 from estatelens.plans import training
 from estatelens.schema import (
     CATEGORICAL_FEATURES,
@@ -33,6 +36,8 @@ from estatelens.sources.listings import clean_listings, load_raw_listings
 from estatelens.sources.tables import read_source_table, read_table, write_table
 from estatelens.workspace import job_dir, path_exists
 
+log = logging.getLogger("estatelens")
+
 
 def raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered raw listing snapshots, missing-value tokens as NULL."""
@@ -466,17 +471,11 @@ def implied_price_per_sqft(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_price_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every request with the saved model and write the scored table."""
-    out = job_dir(spark, tables_dir, "batch_scoring")
-    model = model_io.load_model(spark, job_dir(spark, tables_dir, "ridge", "model")) or ridge_model(spark, tables_dir)
-    reg = _registry_row(spark, tables_dir)
-    scored = scoring.with_implied_price_per_sqft(
-        scoring.with_price_band(scoring.predict_price(request_features(spark, tables_dir), model),
-                                reg["model_id"], reg["test_mae_aed"]),
-        name="price_per_sqft")
-    cols = ["request_id", "bedroom_bucket", "is_luxury", "in_range", "predicted_price_aed", "mae_aed",
-            "low_aed", "high_aed", "price_per_sqft", "model_id"]
-    write_table(scored.select(cols), f"{out}/scored_requests")
-    return read_table(spark, f"{out}/scored_requests")
+    ridge_model(spark, tables_dir)
+    return scoring_plan.score_request_table(
+        spark, _requests(spark, tables_dir), job_dir(spark, tables_dir, "ridge", "model"),
+        read_source_table(spark, tables_dir, "model_registry"),
+        job_dir(spark, tables_dir, "batch_scoring", "scored_requests"))
 
 
 # -- listing versions and sources --------------------------------------------------------
@@ -511,9 +510,15 @@ def score_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, f"{out}/valued_listings")
 
 
-def ingest_feed_with_header_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_feed_with_header_map(spark: SparkSession, tables_dir: str,
+                                header_map: dict[str, str] | None = None) -> DataFrame:
+    """The second portal's export in the clean schema; logs the standard columns it lacks."""
+    header_map = header_map or FEED_HEADER_MAP
     feed = read_source_table(spark, tables_dir, "feed_listings")
-    return listing_sources.feed_listings_clean(feed, FEED_HEADER_MAP)
+    absent = listing_sources.absent_standard_columns(feed, header_map)
+    if absent:
+        log.info("feed_listings has no source for: %s", ", ".join(absent))
+    return listing_sources.feed_listings_clean(feed, header_map)
 
 
 def combine_listing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

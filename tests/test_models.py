@@ -174,3 +174,9 @@ def test_scaler_uses_population_deviation_and_one_for_constants(spark):
     df = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0)], "a double, b double")
     scaled = features.PopulationScaler(inputCols=["a", "b"]).fit(df).transform(df).collect()
     assert [(r.a_z, r.b_z) for r in scaled] == [(-1.0, 0.0), (1.0, 0.0)]
+
+
+def test_scoring_stops_without_a_saved_model(spark, tmp_path):
+    from estatelens.plans.scoring import NoSavedModel, load_saved_model
+    with pytest.raises(NoSavedModel, match="no saved price model"):
+        load_saved_model(spark, str(tmp_path / "empty"))
