@@ -8,7 +8,7 @@ import numpy as np
 
 from estatelens import jobs
 from estatelens.operators import features, filters, reports
-from tests.oracle import duck
+from tests.sql_check import duck
 
 
 def _rank_window(values: np.ndarray, est: float, lo_q: float, hi_q: float) -> bool:

@@ -9,7 +9,7 @@ from estatelens.functions import cleaning
 from estatelens.operators import features, filters, profiling, quality, reports, scoring, versions
 from estatelens.plans import sources
 from estatelens.sources import listings
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 REPORTS = [
     (jobs.market_overview, reports.MARKET_OVERVIEW_SQL, True),
