@@ -34,7 +34,7 @@ from estatelens.sources import listings as listing_sources
 from estatelens.sources import models as model_io
 from estatelens.sources.listings import clean_listings, load_raw_listings
 from estatelens.sources.tables import read_source_table, read_table, write_table
-from estatelens.workspace import job_dir, path_exists
+from estatelens.workspace import build_once, job_dir, path_exists
 
 log = logging.getLogger("estatelens")
 
@@ -232,9 +232,9 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored model-ready table of this session, built on first use."""
-    out = job_dir(spark, tables_dir, "training")
-    if not path_exists(spark, f"{out}/training_table/_SUCCESS"):
-        training.build_training_table(spark, clean(spark, tables_dir), out)
+    out = build_once(spark, job_dir(spark, tables_dir, "training"),
+                     lambda tmp: training.build_training_table(spark, clean(spark, tables_dir), tmp),
+                     marker="training_table/_SUCCESS")
     return training.read_training_rows(spark, f"{out}/training_table")
 
 
@@ -283,14 +283,12 @@ def _sides(spark: SparkSession, tables_dir: str):
 
 def ridge_model(spark: SparkSession, tables_dir: str):
     """The saved ridge model of this session (fitted on the training rows on first use)."""
-    path = job_dir(spark, tables_dir, "ridge", "model")
-    model = model_io.load_model(spark, path)
-    if model is None:
+    def fit_and_save(tmp: str) -> None:
         train, _ = _sides(spark, tables_dir)
-        model = training.fit_ridge(train)
-        model_io.save_model(model, path)
-        model = model_io.load_model(spark, path)
-    return model
+        model_io.save_model(training.fit_ridge(train), tmp)
+
+    path = job_dir(spark, tables_dir, "ridge", "model")
+    return model_io.load_model(spark, build_once(spark, path, fit_and_save, marker="metadata/_SUCCESS"))
 
 
 def ridge_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,13 +303,12 @@ def fitted_model(spark: SparkSession, tables_dir: str, name: str):
     """A compared model fitted on all training rows, saved once per session and reused."""
     if name == "Ridge Regression":
         return ridge_model(spark, tables_dir)
-    path = job_dir(spark, tables_dir, "fitted", name.lower().replace(" ", "_"))
-    model = model_io.load_model(spark, path)
-    if model is None:
+    def fit_and_save(tmp: str) -> None:
         train, _ = _sides(spark, tables_dir)
-        model_io.save_model(models.model_pipeline(models.default_regressor(name)).fit(train), path)
-        model = model_io.load_model(spark, path)
-    return model
+        model_io.save_model(models.model_pipeline(models.default_regressor(name)).fit(train), tmp)
+
+    path = job_dir(spark, tables_dir, "fitted", name.lower().replace(" ", "_"))
+    return model_io.load_model(spark, build_once(spark, path, fit_and_save, marker="metadata/_SUCCESS"))
 
 
 def _test_predictions(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -346,14 +343,14 @@ def holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, tables_dir, "comparison")
-    if not path_exists(spark, f"{out}/model_comparison/_SUCCESS"):
+    def build(tmp: str) -> None:
         train, test = _sides(spark, tables_dir)
         results = [models.evaluate_model(n, models.default_regressor(n), train, test, features.N_FOLDS,
                                          fitted=fitted_model(spark, tables_dir, n))
                    for n in MODEL_ORDER]
-        write_table(models.comparison_frame(spark, results), f"{out}/model_comparison")
-    return read_table(spark, f"{out}/model_comparison")
+        write_table(models.comparison_frame(spark, results), tmp)
+
+    return read_table(spark, build_once(spark, job_dir(spark, tables_dir, "comparison", "model_comparison"), build))
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -556,9 +553,10 @@ def ingest_clean_table(spark: SparkSession, tables_dir: str, replace: bool = Tru
     it exists.
     """
     path = job_dir(spark, tables_dir, "clean_listings")
-    if replace or not path_exists(spark, f"{path}/_SUCCESS"):
+    if replace:
         write_table(clean_listings(raw_listings(spark, tables_dir)), path)
-    return path
+        return path
+    return build_once(spark, path, lambda tmp: write_table(clean_listings(raw_listings(spark, tables_dir)), tmp))
 
 
 def market_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +56,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def build_once(spark: SparkSession, path: str, build: Callable[[str], None], marker: str = "_SUCCESS") -> str:
+    """Build an output folder once, safely when several jobs ask for it at the same time.
+
+    ``build`` writes into a fresh temporary folder next to ``path``, which is
+    then renamed into place. If another job finished first, the temporary
+    folder (made by this call) is removed and the existing output is kept.
+    A half-written output never appears at ``path``.
+    """
+    if path_exists(spark, f"{path}/{marker}"):
+        return path
+    tmp = f"{path}.building-{uuid.uuid4().hex[:12]}"
+    build(tmp)
+    fs, src = _fs(spark, tmp)
+    _, dst = _fs(spark, path)
+    if path_exists(spark, path) or not fs.rename(src, dst):
+        fs.delete(src, True)
+    return path
