@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from estatelens.plans import scoring as scoring_plan
 from estatelens.plans import training
 from estatelens.schema import (
     CATEGORICAL_FEATURES,
+    CLEAN_COLUMNS,
     FEED_HEADER_MAP,
     LISTING_COLUMNS,
     MODEL_ORDER,
@@ -51,6 +51,10 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     Parquet table; every report, profile and model job then reads that
     table, with its filters and columns pushed into the scan.
     """
+    return _clean_table(spark, tables_dir).select(CLEAN_COLUMNS)
+
+
+def _clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, ingest_clean_table(spark, tables_dir, replace=False), "clean listings table")
 
 
@@ -478,19 +482,17 @@ def batch_price_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- listing versions and sources --------------------------------------------------------
 
 def _clean_with_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_listings(raw_listings(spark, tables_dir), passthrough=("listing_id", "scraped_at", "ingested_at"))
+    """Clean rows with the time their drop file arrived."""
+    return _clean_table(spark, tables_dir).select(*CLEAN_COLUMNS, "ingested_at")
 
 
 def merge_listing_versions(spark: SparkSession, tables_dir: str, days_per_batch: int = 30) -> DataFrame:
     """Upsert the listings, batch by batch of ingest days in time order, into the current table."""
     store = versions.ListingVersionStore(spark, job_dir(spark, tables_dir, "listing_versions"))
-    # Every batch is a slice of the same cleaned rows: parse the text once.
-    cleaned = _clean_with_arrival(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for key, start, end in versions.ingest_day_batches(cleaned, days_per_batch):
-            store.upsert(cleaned.filter(versions.in_day_window(start, end)), key)
-    finally:
-        cleaned.unpersist()
+    # Every batch is a slice of the typed clean table, read by its arrival day.
+    cleaned = _clean_with_arrival(spark, tables_dir)
+    for key, start, end in versions.ingest_day_batches(cleaned, days_per_batch):
+        store.upsert(cleaned.filter(versions.in_day_window(start, end)), key)
     return store.current()
 
 
@@ -549,14 +551,21 @@ def approx_luxury_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_clean_table(spark: SparkSession, tables_dir: str, replace: bool = True) -> str:
     """Clean raw_listings into this session's clean listings table; returns its path.
 
-    With ``replace`` the table is rebuilt from the delivered rows even if
-    it exists.
+    The table holds the clean listing columns and, last, ``ingested_at``
+    (when the row's drop file arrived), which the current-listings merge
+    batches by. With ``replace`` the table is rebuilt from the delivered
+    rows even if it exists.
     """
     path = job_dir(spark, tables_dir, "clean_listings")
+
+    def build(target: str) -> None:
+        rows = clean_listings(raw_listings(spark, tables_dir), passthrough=("listing_id", "scraped_at", "ingested_at"))
+        write_table(rows.select(*CLEAN_COLUMNS, "ingested_at"), target)
+
     if replace:
-        write_table(clean_listings(raw_listings(spark, tables_dir)), path)
+        build(path)
         return path
-    return build_once(spark, path, lambda tmp: write_table(clean_listings(raw_listings(spark, tables_dir)), tmp))
+    return build_once(spark, path, build)
 
 
 def market_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

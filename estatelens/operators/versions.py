@@ -38,18 +38,35 @@ class ListingVersionStore:
         self.root = root.rstrip("/")
 
     # -- commit log ---------------------------------------------------------------
-    def _marker(self, key: str) -> str:
-        return f"{self.root}/_commits/batch={key}"
+    # One empty marker file per merged batch, named "<seq>.<key>", written
+    # last; listing the folder gives the merged batches and the latest
+    # snapshot without running a Spark job.
+    def _log(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _entries(self) -> list[tuple[int, str]]:
+        fs, path = self._log()
+        if not fs.exists(path):
+            return []
+        out = []
+        for status in fs.listStatus(path):
+            seq, _, key = status.getPath().getName().partition(".")
+            out.append((int(seq), key))
+        return sorted(out)
 
     def committed(self, key: str) -> bool:
-        return path_exists(self.spark, f"{self._marker(key)}/_SUCCESS")
+        return any(k == key for _, k in self._entries())
 
     def _snapshots(self) -> list[int]:
-        path = f"{self.root}/_commits"
-        if not path_exists(self.spark, path):
-            return []
-        seqs = self.spark.read.json(path).select("seq").collect()
-        return sorted(int(r["seq"]) for r in seqs)
+        return [seq for seq, _ in self._entries()]
+
+    def _commit(self, seq: int, key: str) -> None:
+        fs, path = self._log()
+        jvm = self.spark.sparkContext._jvm
+        fs.mkdirs(path)
+        fs.create(jvm.org.apache.hadoop.fs.Path(path, f"{seq}.{key}"), True).close()
 
     def current_path(self) -> str | None:
         seqs = self._snapshots()
@@ -112,8 +129,7 @@ class ListingVersionStore:
         )
         seq = (self._snapshots() or [0])[-1] + 1
         merged.write.mode("overwrite").parquet(f"{self.root}/current/v={seq}")
-        self.spark.createDataFrame([(key, seq)], "batch STRING, seq BIGINT").coalesce(1) \
-            .write.mode("overwrite").json(self._marker(key))
+        self._commit(seq, key)
         return True
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators import features, filters, profiling
-from estatelens.schema import type_name
+from estatelens.schema import CLEAN_COLUMNS, type_name
 from estatelens.sources.tables import read_table, write_table
 
 # Column layouts of each preparation stage, as published.
@@ -79,7 +79,7 @@ def table_profile(spark: SparkSession, raw: DataFrame, clean: DataFrame) -> Data
 def eda_profile_report(spark: SparkSession, raw: DataFrame, clean_table: str, out_dir: str,
                        sample_size: int = 5000, seed: int = 42) -> DataFrame:
     """Write the ten profiling tables of the modelling dataset; return a manifest of row counts."""
-    clean = read_table(spark, clean_table, "clean listings table")
+    clean = read_table(spark, clean_table, "clean listings table").select(CLEAN_COLUMNS)
     modelling = filters.modelling_dataset(clean)
     log_p = F.log1p(F.col("price"))
     results: dict[str, DataFrame] = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import filters, reports
+from estatelens.schema import CLEAN_COLUMNS
 from estatelens.sources.tables import read_table, write_table
 
 REPORT_ORDER = ["market_overview", "price_by_location", "price_by_type", "price_by_bedrooms",
@@ -19,7 +20,7 @@ def refresh_market_reports(spark: SparkSession, clean_table: str, out_dir: str)
     manifest of (report, rows written). A clean table that was never
     written is an error naming its path.
     """
-    clean = read_table(spark, clean_table, "clean listings table")
+    clean = read_table(spark, clean_table, "clean listings table").select(CLEAN_COLUMNS)
     valid = filters.valid_listings(clean)
     built = {
         "market_overview": reports.market_overview(valid),
