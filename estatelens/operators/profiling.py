@@ -142,17 +142,23 @@ def price_per_sqft(df: DataFrame) -> Column:
     return safe_ratio(F.col("price"), F.col("area_sqft"))
 
 
-def price_per_sqft_bounds(spark: SparkSession, modelling: DataFrame,
-                          lower: float = 0.01, upper: float = 0.99) -> DataFrame:
-    """One row: n and the exact 1st and 99th percentiles of price per sqft."""
+def exact_bounds(modelling: DataFrame, lower: float = 0.01, upper: float = 0.99) -> tuple[int, float, float]:
+    """n and the exact lower and upper percentiles of price per sqft."""
     n, (p01, p99) = exact_quantiles(modelling, price_per_sqft(modelling), [lower, upper])
+    return n, p01, p99
+
+
+def price_per_sqft_bounds(spark: SparkSession, modelling: DataFrame, lower: float = 0.01, upper: float = 0.99,
+                          bounds: tuple[int, float, float] | None = None) -> DataFrame:
+    """One row: n and the exact 1st and 99th percentiles of price per sqft."""
+    n, p01, p99 = bounds or exact_bounds(modelling, lower, upper)
     return spark.createDataFrame([(n, p01, p99)], "n BIGINT, p01 DOUBLE, p99 DOUBLE")
 
 
-def outlier_share(spark: SparkSession, modelling: DataFrame,
-                  lower: float = 0.01, upper: float = 0.99) -> DataFrame:
+def outlier_share(spark: SparkSession, modelling: DataFrame, lower: float = 0.01, upper: float = 0.99,
+                  bounds: tuple[int, float, float] | None = None) -> DataFrame:
     """Share of rows strictly outside the exact percentile bounds of price per sqft."""
-    _, (p01, p99) = exact_quantiles(modelling, price_per_sqft(modelling), [lower, upper])
+    _, p01, p99 = bounds or exact_bounds(modelling, lower, upper)
     r = price_per_sqft(modelling)
     row = modelling.agg(
         F.count(F.lit(1)).alias("n"),

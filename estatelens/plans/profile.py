@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from estatelens.operators import features, filters, profiling
 from estatelens.schema import CLEAN_COLUMNS, type_name
-from estatelens.sources.tables import read_table, write_table
+from estatelens.sources.tables import read_table, write_table_counted
 
 # Column layouts of each preparation stage, as published.
 STAGE_COLUMNS = {
@@ -25,7 +25,7 @@ STAGE_COLUMNS["valid"] = STAGE_COLUMNS["clean"]
 STAGE_ORDER = ["raw", "clean", "valid", "modelling", "trimmed", "complete"]
 
 
-def stage_counts(clean: DataFrame) -> dict[str, int]:
+def stage_counts(clean: DataFrame, bounds: tuple[float | None, float | None] | None = None) -> dict[str, int]:
     """Rows at each stage from raw rows to complete model rows.
 
     The trim bounds and the luxury threshold are exact percentiles found
@@ -34,7 +34,7 @@ def stage_counts(clean: DataFrame) -> dict[str, int]:
     count is the clean count.
     """
     modelling = filters.modelling_dataset(clean)
-    lo, hi = features.price_per_sqft_bounds(modelling)
+    lo, hi = bounds if bounds is not None else features.price_per_sqft_bounds(modelling)
     in_model = filters.in_modelling_range()
     if "purpose" in clean.columns:
         in_model = in_model & filters.is_for_sale()
@@ -65,9 +65,10 @@ def stage_schemas(raw: DataFrame, clean: DataFrame) -> dict[str, dict]:
     return {k: {f.name: f.dataType for f in v.schema.fields} for k, v in frames.items()}
 
 
-def table_profile(spark: SparkSession, raw: DataFrame, clean: DataFrame) -> DataFrame:
+def table_profile(spark: SparkSession, raw: DataFrame, clean: DataFrame,
+                  bounds: tuple[float | None, float | None] | None = None) -> DataFrame:
     """One row per stage: rows, column count and 'name:TYPE' of each column."""
-    counts = stage_counts(clean)
+    counts = stage_counts(clean, bounds)
     types = stage_schemas(raw, clean)
     rows = []
     for stage in STAGE_ORDER:
@@ -82,22 +83,19 @@ def eda_profile_report(spark: SparkSession, raw: DataFrame, clean_table: str, ou
     clean = read_table(spark, clean_table, "clean listings table").select(CLEAN_COLUMNS)
     modelling = filters.modelling_dataset(clean)
     log_p = F.log1p(F.col("price"))
+    bounds = profiling.exact_bounds(modelling)
     results: dict[str, DataFrame] = {
-        "table_profile": table_profile(spark, raw, clean),
+        "table_profile": table_profile(spark, raw, clean, bounds[1:]),
         "missing_values": profiling.missing_values(modelling),
         "price_histogram": profiling.histogram(modelling, "price"),
         "log_price_histogram": profiling.histogram(modelling, log_p),
         "price_skewness": profiling.skewness_stats(modelling, {"price": F.col("price"), "log_price": log_p}),
         "area_price_correlation": profiling.area_price_correlation(modelling),
         "correlation_matrix": profiling.correlation_matrix(modelling),
-        "price_per_sqft_bounds": profiling.price_per_sqft_bounds(spark, modelling),
-        "outlier_share": profiling.outlier_share(spark, modelling),
+        "price_per_sqft_bounds": profiling.price_per_sqft_bounds(spark, modelling, bounds=bounds),
+        "outlier_share": profiling.outlier_share(spark, modelling, bounds=bounds),
         "seeded_sample": profiling.seeded_sample(
             modelling.select("listing_id", "area_sqft", "price"), sample_size, seed).withColumn("log_price", log_p),
     }
-    manifest = []
-    for name, df in results.items():
-        path = f"{out_dir}/{name}"
-        write_table(df, path)
-        manifest.append((name, read_table(spark, path).count()))
+    manifest = [(name, write_table_counted(df, f"{out_dir}/{name}")) for name, df in results.items()]
     return spark.createDataFrame(manifest, "result STRING, rows BIGINT")

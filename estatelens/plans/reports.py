@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import filters, reports
 from estatelens.schema import CLEAN_COLUMNS
-from estatelens.sources.tables import read_table, write_table
+from estatelens.sources.tables import read_table, write_table_counted
 
 REPORT_ORDER = ["market_overview", "price_by_location", "price_by_type", "price_by_bedrooms",
                 "furnished_premium", "price_outliers"]
@@ -30,11 +30,7 @@ def refresh_market_reports(spark: SparkSession, clean_table: str, out_dir: str)
         "furnished_premium": reports.furnished_premium(clean),
         "price_outliers": reports.price_outliers(valid),
     }
-    rows = []
-    for name in REPORT_ORDER:
-        path = f"{out_dir}/{name}"
-        write_table(built[name].coalesce(1), path)
-        rows.append((name, read_table(spark, path).count()))
+    rows = [(name, write_table_counted(built[name].coalesce(1), f"{out_dir}/{name}")) for name in REPORT_ORDER]
     return spark.createDataFrame(rows, "report STRING, rows BIGINT")
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from estatelens.workspace import path_exists
 
@@ -21,6 +22,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def write_table_counted(df: DataFrame, path: str) -> int:
+    """Write a table as Parquet (replacing it) and return its row count, gathered while writing."""
+    obs = Observation()
+    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    return int(obs.get["rows"])
+
+
 def read_table(spark: SparkSession, path: str, what: str = "table") -> DataFrame:
     """Read a Parquet table; a table that was never written is an error naming it."""
     require_path(spark, path, what)

@@ -62,3 +62,19 @@ def test_matches_sql(spark, data_root, folder, job, sql, ordered):
     """Same rows as the SQL statement, on regular tables and on tables with nulls and repeats."""
     tables = str(data_root / folder)
     assert_same(job(spark, tables), tables, sql, ordered=ordered, rel=1e-9)
+
+
+def test_entry_point_manifests(spark, sf001):
+    reports_written = {r.report: r.rows for r in jobs.market_report_refresh(spark, sf001).collect()}
+    assert list(reports_written) == ["market_overview", "price_by_location", "price_by_type", "price_by_bedrooms",
+                                     "furnished_premium", "price_outliers"]
+    assert reports_written["market_overview"] == 1 and reports_written["price_by_location"] <= 15
+    assert reports_written["price_outliers"] <= 20
+    n = jobs.modelling_dataset(spark, sf001).count()
+    profile = {r.result: r.rows for r in jobs.eda_profile_report(spark, sf001).collect()}
+    assert profile["table_profile"] == 6 and profile["price_histogram"] == 80
+    assert profile["log_price_histogram"] == 80 and profile["price_skewness"] == 2
+    assert profile["correlation_matrix"] == 16 and profile["seeded_sample"] == min(5000, n)
+    assert profile["missing_values"] == jobs.missing_values(spark, sf001).count()
+    stages = {r.stage: r.row_count for r in jobs.table_profile(spark, sf001).collect()}
+    assert stages["modelling"] == n and stages["complete"] == jobs.complete_cases(spark, sf001).count()
