@@ -82,7 +82,7 @@ def random_forest(num_trees: int = 100, max_depth: int = MAX_TREE_DEPTH, min_lea
         featuresCol="features", labelCol=LABEL, numTrees=num_trees, maxDepth=max_depth,
         minInstancesPerNode=min_leaf, featureSubsetStrategy="all", bootstrap=True,
         subsamplingRate=1.0, maxBins=MAX_BINS, seed=seed, impurity="variance",
-        maxMemoryInMB=512, cacheNodeIds=True, checkpointInterval=10,
+        maxMemoryInMB=256, cacheNodeIds=True, checkpointInterval=10,
     )
 
 
@@ -98,7 +98,7 @@ def gradient_boosting(n_stages: int = 200, learning_rate: float = 0.1, max_depth
         featuresCol="features", labelCol=LABEL, maxIter=n_stages, stepSize=learning_rate / 2.0,
         maxDepth=max_depth, subsamplingRate=subsample, lossType="squared", maxBins=MAX_BINS,
         seed=seed, featureSubsetStrategy="all", cacheNodeIds=True, checkpointInterval=10,
-        maxMemoryInMB=512,
+        maxMemoryInMB=256,
     )
 
 
