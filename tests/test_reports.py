@@ -78,3 +78,13 @@ def test_entry_point_manifests(spark, sf001):
     assert profile["missing_values"] == jobs.missing_values(spark, sf001).count()
     stages = {r.stage: r.row_count for r in jobs.table_profile(spark, sf001).collect()}
     assert stages["modelling"] == n and stages["complete"] == jobs.complete_cases(spark, sf001).count()
+
+
+def test_adhoc_sql_on_the_clean_table(spark, sf001):
+    from estatelens.plans.reports import run_sql
+    table = jobs.ingest_clean_table(spark, sf001, replace=False)
+    got = run_sql(spark, table, "SELECT count(*) AS n FROM properties WHERE bedrooms >= :beds", {"beds": 3}).first()
+    want = jobs.clean(spark, sf001).filter("bedrooms >= 3").count()
+    assert got.n == want
+    with pytest.raises(FileNotFoundError, match="clean listings table"):
+        run_sql(spark, "/tmp/no-such-clean-table", "SELECT 1")
