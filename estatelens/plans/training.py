@@ -9,7 +9,6 @@ re-parsing raw text. Writing it also cuts the lineage of the feature plan.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -182,7 +181,3 @@ def train_price_model(spark: SparkSession, rows: DataFrame, out_dir: str, folds:
 def fit_ridge(train: DataFrame, alpha: float = 1.0):
     """Ridge pipeline (preprocessing and regressor) fitted on the training rows."""
     return model_pipeline(default_regressor("Ridge Regression").setAlpha(alpha)).fit(train)
-
-
-def stage_counts_json(table: TrainingTable) -> str:
-    return json.dumps(table.stage_counts)
