@@ -1,7 +1,7 @@
 """One-pass, bounded-memory estimates for very large listing tables.
 
 These answer the same questions as the exact reports with sketches whose
-size does not grow with the data: HyperLogLog++ for distinct counts, a
+size does not grow with the data: HyperLogLog for distinct counts, a
 frequent-items sketch for the busiest locations and a quantile sketch for
 percentiles. Each is a partial aggregate merged across tasks.
 """
@@ -14,16 +14,21 @@ from pyspark.sql import functions as F
 from estatelens.functions.numeric import safe_ratio
 from estatelens.operators.quantiles import SKETCH_ACCURACY
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Size of the HyperLogLog sketches used for distinct counts: 2^14 buckets,
+# a relative standard error of about 0.8%.
+HLL_LG_K = 14
 
 
-def approx_unique_locations(valid: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact row count and sketched distinct locations and property types."""
+def approx_unique_locations(valid: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Exact row count and sketched distinct locations and property types.
+
+    HyperLogLog sketches (NULLs ignored) merge across tasks in fixed
+    memory; the same input always gives the same estimate.
+    """
     return valid.agg(
         F.count(F.lit(1)).alias("total_listings"),
-        F.approx_count_distinct("location", rsd).alias("unique_locations_est"),
-        F.approx_count_distinct("property_type", rsd).alias("property_types_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("location", lg_k)).alias("unique_locations_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("property_type", lg_k)).alias("property_types_est"),
     )
 
 
