@@ -24,6 +24,8 @@ from estatelens.llm.common import read_table, saved
 FILTER_BITS = 27
 #: Most windows in one packed string, so that a bit mask can name them.
 RUN_WINDOWS = 32
+#: Packed strings that a task gathers before it counts equal ones and sends them on.
+COMBINED_BYTES = 32 << 20
 _RUNS = "array<struct<start:int,bucket:bigint,packed:binary>>"
 
 
@@ -61,9 +63,9 @@ def _chosen(text: bytes | None, window: int, width: int) -> np.ndarray:
 
 
 def _repeated_minimisers(texts: DataFrame, window: int, width: int) -> np.ndarray:
-    """A bit for each hash prefix under which some minimiser occurs at two or more places.
+    """A Bloom filter, with two probes, of the minimisers that occur at two or more places.
 
-    The filter only spares unique text the journey: a needless bit costs
+    It only spares unique text the journey: a needless bit costs
     traffic, never a result.
     """
 
@@ -74,7 +76,8 @@ def _repeated_minimisers(texts: DataFrame, window: int, width: int) -> np.ndarra
             yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(n)], ["hash", "n"])
 
     counts = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    slot = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+    mask = F.lit((1 << FILTER_BITS) - 1)
+    slot = F.explode(F.array(F.shiftrightunsigned("hash", 64 - FILTER_BITS), F.col("hash").bitwiseAND(mask)))
     bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
     words = (
         counts.where("n > 1")
@@ -94,8 +97,9 @@ def _packed_runs(text: bytes | None, repeated: np.ndarray, window: int, width: i
     if len(words) < window:
         return []
     _, least = _minimisers(words, window, width)
-    slot = least >> np.uint64(64 - FILTER_BITS)
-    maybe = (repeated[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1)
+    slots = least >> np.uint64(64 - FILTER_BITS), least & np.uint64((1 << FILTER_BITS) - 1)
+    first, second = (repeated[s >> np.uint64(6)] >> (s & np.uint64(63)) for s in slots)
+    maybe = first & second & np.uint64(1)
     if not maybe.any():
         return []
     starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
@@ -111,20 +115,33 @@ def _packed_runs(text: bytes | None, repeated: np.ndarray, window: int, width: i
 def _repeated_windows(runs: DataFrame, window: int) -> DataFrame:
     """Which windows of each distinct packed string occur more than once in the corpus.
 
-    Equal strings are counted first, map-side, so a passage that a third of
-    all documents share reaches its bucket as one row. The windows of a bucket
-    are sorted on disk if need be, never held in memory together.
+    Equal strings are counted before they travel, so of a passage that a third
+    of all documents share, each task sends one row to the bucket. The windows
+    of a bucket are sorted on disk if need be, never held in memory together.
     """
-    strings = runs.groupBy("bucket", "packed").agg(F.count(F.lit(1)).alias("copies")).repartition("bucket")
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(b.nbytes for b in waiting) > COMBINED_BYTES:
+                yield from counted(waiting)
+                waiting = []
+        if waiting:
+            yield from counted(waiting)
+
+    def counted(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        sums = pa.Table.from_batches(batches).group_by(["bucket", "packed"]).aggregate([([], "count_all")])
+        return sums.rename_columns(["bucket", "packed", "copies"]).to_batches(max_chunksize=10_000)
+
+    combined = runs.select("bucket", "packed").mapInArrow(combine, "bucket long, packed binary, copies long")
+    strings = combined.repartition("bucket").groupBy("bucket", "packed").agg(F.sum("copies").alias("copies"))
     words = F.split(F.col("packed").cast("string"), " ")
-    hashes = F.expr(
-        f"explode(transform(sequence(0, size(words) - {window}), i -> "
-        f"struct(i as at, xxhash64(slice(words, i + 1, {window})) as h1, xxhash64(7, slice(words, i + 1, {window})) as h2)))"
-    )
+    places = F.expr(f"posexplode(transform(sequence(1, size(words) - {window - 1}), i -> slice(words, i, {window})))").alias("at", "window")
     windows = (
         strings.select("bucket", F.xxhash64("packed").alias("string"), "copies", words.alias("words"))
-        .select("bucket", "string", "copies", hashes.alias("w"))
-        .select("bucket", "string", "copies", "w.*")
+        .select("bucket", "string", "copies", places)
+        .select("bucket", "string", "copies", "at", F.xxhash64("window").alias("h1"), F.xxhash64(F.lit(7), "window").alias("h2"))
     )
     total = F.sum("copies").over(Window.partitionBy("bucket", "h1", "h2"))
     return (
