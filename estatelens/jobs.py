@@ -34,7 +34,7 @@ from estatelens.sources import listings as listing_sources
 from estatelens.sources import models as model_io
 from estatelens.sources.listings import clean_listings, load_raw_listings
 from estatelens.sources.tables import read_source_table, read_table, write_table
-from estatelens.workspace import build_once, job_dir, path_exists
+from estatelens.workspace import build_once, folder_state, job_dir, path_exists
 
 log = logging.getLogger("estatelens")
 
@@ -55,7 +55,7 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, ingest_clean_table(spark, tables_dir, replace=False), "clean listings table")
+    return read_table(spark, ingest_clean_table(spark, tables_dir), "clean listings table")
 
 
 def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +189,7 @@ def quarantine_bad_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, tables_dir, "quarantine")
     raw = _delivered_raw(spark, tables_dir)
     write_table(quality.quarantine_bad_listings(raw), f"{out}/quarantined_listings")
-    ingest_clean_table(spark, tables_dir, replace=False)
+    ingest_clean_table(spark, tables_dir)
     return read_table(spark, f"{out}/quarantined_listings")
 
 
@@ -366,14 +366,13 @@ def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.best_model(_comparison(spark, tables_dir))
 
 
-def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tune the comparison's winner over its whole grid by 5-fold CV log MSE; refit on all training rows."""
-    winner = models.best_model(_comparison(spark, tables_dir)).first()["model_name"]
+def grid_search(spark: SparkSession, tables_dir: str, model: str = "Ridge Regression") -> DataFrame:
+    """Tune a model over its whole grid by 5-fold CV log MSE; refit on all training rows."""
     train, test = _sides(spark, tables_dir)
-    result = models.grid_search(winner, train, features.N_FOLDS)
+    result = models.grid_search(model, train, features.N_FOLDS)
     metrics = models.holdout_metrics(result.model.transform(test)).first()
     return spark.createDataFrame(
-        [(winner, models.format_params(result.best_params), result.best_cv_rmse, metrics["rmse_aed"],
+        [(model, models.format_params(result.best_params), result.best_cv_rmse, metrics["rmse_aed"],
           metrics["mae_aed"], metrics["r2_log"], len(result.cv_mse))],
         "model_name STRING, best_params STRING, cv_rmse_log DOUBLE, test_rmse_aed DOUBLE, test_mae_aed DOUBLE, "
         "test_r2 DOUBLE, grid_points INT")
@@ -420,20 +419,23 @@ def model_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_io.read_metadata(spark, path)
 
 
-def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, tables_dir, "train_price_model")
-    run = training.train_price_model(spark, training_rows(spark, tables_dir), out,
-                                     comparison=_comparison(spark, tables_dir))
+def train_price_model(spark: SparkSession, tables_dir: str, compared: tuple[str, ...] = ("Ridge Regression",)) -> DataFrame:
+    """Compare the named models, tune the winner, and save it with its metadata and test residuals.
+
+    Tree ensembles can be named too; on one-hot encoded addresses they take hours.
+    """
+    out = job_dir(spark, tables_dir, "price_model")
+    run = training.train_price_model(spark, training_rows(spark, tables_dir), out, models=list(compared))
     return model_io.read_metadata(spark, run.model_path)
 
 
 def leak_free_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training without the luxury flag, with trim bounds fitted on training rows, winner by CV error."""
+    """Ridge training without the luxury flag: trim bounds from training rows, penalty by CV error."""
     out = job_dir(spark, tables_dir, "leak_free")
     if not path_exists(spark, f"{out}/training_table/_SUCCESS"):
         training.build_training_table(spark, clean(spark, tables_dir), out, leak_free=True)
     rows = training.read_training_rows(spark, f"{out}/training_table").drop("is_luxury")
-    run = training.train_price_model(spark, rows, out, select_by_cv=True, numeric=NUMERICAL_FEATURES[:3])
+    run = training.train_price_model(spark, rows, out, models=["Ridge Regression"], select_by_cv=True, numeric=NUMERICAL_FEATURES[:3])
     return model_io.read_metadata(spark, run.model_path)
 
 
@@ -460,7 +462,8 @@ def _registry_row(spark: SparkSession, tables_dir: str, model_id: int | None = N
 def price_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     reg = _registry_row(spark, tables_dir)
     scored = scoring.with_price_band(predict_price(spark, tables_dir), reg["model_id"], reg["test_mae_aed"])
-    return scored.select("request_id", "model_id", "predicted_price_aed", "mae_aed", "low_aed", "high_aed")
+    mae = F.when(F.col("predicted_price_aed").isNotNull(), F.col("mae_aed")).alias("mae_aed")
+    return scored.select("request_id", "model_id", "predicted_price_aed", mae, "low_aed", "high_aed")
 
 
 def implied_price_per_sqft(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -481,18 +484,10 @@ def batch_price_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- listing versions and sources --------------------------------------------------------
 
-def _clean_with_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean rows with the time their drop file arrived."""
-    return _clean_table(spark, tables_dir).select(*CLEAN_COLUMNS, "ingested_at")
-
-
-def merge_listing_versions(spark: SparkSession, tables_dir: str, days_per_batch: int = 30) -> DataFrame:
-    """Upsert the listings, batch by batch of ingest days in time order, into the current table."""
+def merge_listing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert all listing versions that are new since the last merge into the current table."""
     store = versions.ListingVersionStore(spark, job_dir(spark, tables_dir, "listing_versions"))
-    # Every batch is a slice of the typed clean table, read by its arrival day.
-    cleaned = _clean_with_arrival(spark, tables_dir)
-    for key, start, end in versions.ingest_day_batches(cleaned, days_per_batch):
-        store.upsert(cleaned.filter(versions.in_day_window(start, end)), key)
+    store.merge(clean(spark, tables_dir))
     return store.current()
 
 
@@ -548,23 +543,21 @@ def approx_luxury_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- entry points ----------------------------------------------------------------------------
 
-def ingest_clean_table(spark: SparkSession, tables_dir: str, replace: bool = True) -> str:
-    """Clean raw_listings into this session's clean listings table; returns its path.
+def ingest_clean_table(spark: SparkSession, tables_dir: str) -> str:
+    """Clean raw_listings into the clean listings table; returns its path.
 
-    The table holds the clean listing columns and, last, ``ingested_at``
-    (when the row's drop file arrived), which the current-listings merge
-    batches by. With ``replace`` the table is rebuilt from the delivered
-    rows even if it exists.
+    The table's name follows from the delivered files, so it is built once for
+    each delivery: new files make a new table, and rows already handed out
+    stay readable. It holds the clean listing columns and, last,
+    ``ingested_at`` (when the row's drop file arrived).
     """
-    path = job_dir(spark, tables_dir, "clean_listings")
+    source = f"{tables_dir.rstrip('/')}/raw_listings.parquet"
+    path = job_dir(spark, tables_dir, "clean_listings", folder_state(spark, source))
 
     def build(target: str) -> None:
         rows = clean_listings(raw_listings(spark, tables_dir), passthrough=("listing_id", "scraped_at", "ingested_at"))
         write_table(rows.select(*CLEAN_COLUMNS, "ingested_at"), target)
 
-    if replace:
-        build(path)
-        return path
     return build_once(spark, path, build)
 
 

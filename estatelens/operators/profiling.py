@@ -87,7 +87,8 @@ def skewness_stats(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
     entries = []
     for i, name in enumerate(measures):
         n = F.col(f"n{i}")
-        corrected = F.col(f"g{i}") * F.sqrt(n * (n - 1)) / (n - 2)
+        x = n.cast("double")  # n * n exceeds BIGINT from about 3 billion rows
+        corrected = F.col(f"g{i}") * F.sqrt(x * (x - 1)) / (x - 2)
         skew = F.when(n < 3, F.lit(None).cast("double")).when(F.col(f"v{i}") == 0, F.lit(0.0)).otherwise(corrected)
         entries.append(F.struct(F.lit(name).alias("measure"), n.alias("n"), skew.alias("skewness")))
     return row.select(F.inline(F.array(*entries))).withColumn("recommend_log", F.col("skewness") > 1)

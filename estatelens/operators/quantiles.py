@@ -1,27 +1,24 @@
-"""Exact and approximate quantiles that scale to very large tables.
+"""Exact quantiles that scale to very large tables.
 
 Spark's exact ``percentile`` aggregate gathers every value of a group into
-one task. :func:`exact_quantiles` instead brackets each target rank with an
-approximate quantile sketch, counts the rows below the bracket, and sorts
-only the rows inside it (a small share of the table, sorted by a
-distributed sort), so the answer is exact and no task ever holds the
-whole column. Only a handful of numbers reach the driver.
+one task. :func:`exact_quantiles` brackets each target rank with a quantile
+sketch, then counts the rows in equal cells of the bracket and goes on with
+the cell that holds the rank, until it has a single value. The same steps run
+at every size and for any number of equal values; one row per step reaches the
+driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Relative rank accuracy of the sketches used to bracket exact quantiles.
 SKETCH_ACCURACY = 10_000
-
-
-def _interpolate(lo: float, hi: float, frac: float) -> float:
-    return lo + frac * (hi - lo)
+# Cells that a bracket is cut into at each step.
+CELLS = 4096
 
 
 def exact_quantiles(df: DataFrame, value: Column | str, qs: list[float]) -> tuple[int, list[float | None]]:
@@ -34,16 +31,6 @@ def exact_quantiles(df: DataFrame, value: Column | str, qs: list[float]) -> tupl
     """
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(v.cast("double").alias("v")).filter(F.col("v").isNotNull())
-    # The column is read several times; keep the one value column rather
-    # than re-reading and re-parsing the source. Lost blocks are recomputed.
-    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _exact_quantiles(vals, qs)
-    finally:
-        vals.unpersist()
-
-
-def _exact_quantiles(vals: DataFrame, qs: list[float]) -> tuple[int, list[float | None]]:
     margin = 4.0 / SKETCH_ACCURACY
     bracket_qs: list[float] = []
     for q in qs:
@@ -56,67 +43,34 @@ def _exact_quantiles(vals: DataFrame, qs: list[float]) -> tuple[int, list[float
     if n == 0:
         return 0, [None for _ in qs]
 
-    # The ranks each quantile needs, and a bracket [a, b] around them.
-    targets = []
+    results: list[float | None] = []
     for i, q in enumerate(qs):
         h = (n - 1) * q
-        k0 = int(math.floor(h))
-        k1 = min(k0 + 1, n - 1)
-        targets.append((k0, k1, h - k0, stats["b"][2 * i], stats["b"][2 * i + 1]))
-
-    counts = vals.agg(*[
-        expr
-        for i, (_, _, _, a, b) in enumerate(targets)
-        for expr in (F.count_if(F.col("v") < F.lit(a)).alias(f"lt{i}"),
-                     F.count_if(F.col("v") <= F.lit(b)).alias(f"le{i}"))
-    ]).first()
-
-    results: list[float | None] = []
-    for i, (k0, k1, frac, a, b) in enumerate(targets):
-        below, upto = int(counts[f"lt{i}"]), int(counts[f"le{i}"])
-        lo, hi = _pick_ranks(vals, n, k0, k1, a, b, below, upto)
-        results.append(_interpolate(lo, hi, frac))
+        k = int(math.floor(h))
+        lo, upto = _value_at(vals, k, *stats["b"][2 * i:2 * i + 2])
+        hi = lo
+        if h > k and upto == k + 1:
+            hi = vals.filter(F.col("v") > lo).agg(F.min("v")).first()[0]
+        results.append(lo + (h - k) * (hi - lo))
     return n, results
 
 
-# Largest bracket sorted to pick a rank; larger brackets are narrowed first.
-MAX_PICK_ROWS = 1_000_000
-
-
-def _pick_ranks(vals: DataFrame, n: int, k0: int, k1: int, a: float, b: float,
-                below: int, upto: int) -> tuple[float, float]:
-    """Values at 0-based ranks k0 and k1, given a bracket [a, b] and its counts."""
+def _value_at(vals: DataFrame, k: int, lo: float, hi: float) -> tuple[float, int]:
+    """The value at 0-based rank ``k``, expected in [lo, hi], and the number of rows up to it."""
     v = F.col("v")
-    if not (below <= k0 and upto >= k1 + 1):
-        # The sketch missed (it should not); start again from the whole column.
-        a, b, below, upto = float("-inf"), float("inf"), 0, n
-    inside = vals.filter((v >= F.lit(a)) & (v <= F.lit(b)))
-    while upto - below > MAX_PICK_ROWS:
-        # Narrow the bracket with a sketch of the rows inside it.
-        m = upto - below
-        margin = 4.0 / SKETCH_ACCURACY
-        q0 = max(0.0, (k0 - below) / m - margin)
-        q1 = min(1.0, (k1 - below + 1) / m + margin)
-        na, nb = inside.agg(F.percentile_approx("v", [q0, q1], SKETCH_ACCURACY)).first()[0]
-        c = inside.agg(F.count_if(v < F.lit(na)).alias("lt"), F.count_if(v <= F.lit(nb)).alias("le")).first()
-        nbelow, nupto = below + int(c["lt"]), below + int(c["le"])
-        if not (nbelow <= k0 and nupto >= k1 + 1) or nupto - nbelow >= m:
-            break
-        a, b, below, upto = na, nb, nbelow, nupto
-        inside = vals.filter((v >= F.lit(a)) & (v <= F.lit(b)))
-    picked = [r["v"] for r in inside.orderBy("v").offset(k0 - below).limit(k1 - k0 + 1).collect()]
-    return picked[0], picked[-1]
-
-
-def approx_quantiles(df: DataFrame, value: Column | str, qs: list[float],
-                     accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """One row: n and the approximate quantiles (values that occur) of a column.
-
-    The rank error is at most n / ``accuracy``; one pass, bounded memory.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(v.cast("double").alias("v")).filter(F.col("v").isNotNull())
-    return vals.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", qs, accuracy).alias("q"),
-    )
+    below, upto = vals.agg(F.count_if(v < lo), F.count_if(v <= hi)).first()
+    if not below <= k < upto:  # outside the sketch's error: search the whole column
+        below, (lo, hi) = 0, vals.agg(F.min("v"), F.max("v")).first()
+    while True:
+        width = (hi / CELLS - lo / CELLS) or math.ulp(0.0)
+        cell = F.least(F.floor((v - lo) / width), F.lit(CELLS - 1))
+        cells = (
+            vals.filter(v.between(lo, hi)).groupBy(cell.alias("cell"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+            .withColumn("upto", F.sum("n").over(Window.orderBy("cell")) + below)
+        )
+        found = cells.filter(F.col("upto") > k).orderBy("cell").first()
+        lo, hi, upto = found["lo"], found["hi"], int(found["upto"])
+        if lo == hi:
+            return lo, upto
+        below = upto - int(found["n"])

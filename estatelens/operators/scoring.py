@@ -79,7 +79,7 @@ def with_price_band(scored: DataFrame, model_id: int | None, mae: float | None)
     mae_c = F.coalesce(F.lit(mae).cast("double"), p * 0.1)
     return scored.withColumns({
         "model_id": F.lit(model_id).cast("bigint"),
-        "mae_aed": F.when(p.isNotNull(), mae_c),
+        "mae_aed": mae_c,
         "low_aed": F.when(p.isNotNull(), F.greatest(F.lit(0.0), p - mae_c)),
         "high_aed": F.when(p.isNotNull(), p + mae_c),
     })

@@ -12,18 +12,19 @@ A batch is merged by anti-joining its versions against those already
 stored (so re-delivered copies add nothing), aggregating the new versions
 per listing, and combining them with the previous snapshot in a full
 outer join. Every step is associative, so the final table is the same for
-any batch size, and a late older version never replaces a newer one. A
-commit marker per batch makes replays no-ops; a batch interrupted before
-its marker is redone from scratch, overwriting only its own partition.
+any batch size, and a late older version never replaces a newer one.
+:meth:`ListingVersionStore.merge` takes whatever is new in a table that
+grows, whenever it arrived. A commit marker per batch makes replays no-ops;
+a batch interrupted before its marker is redone from scratch, overwriting
+only its own partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.functions.cleaning import CLEAN_LISTINGS_SQL
-from estatelens.functions.numeric import utc_date
 from estatelens.workspace import path_exists
 
 VALUE_COLUMNS = ["price", "area_sqft", "bedrooms", "bathrooms", "location", "property_type", "furnished", "purpose"]
@@ -90,23 +91,34 @@ class ListingVersionStore:
         path = f"{self.root}/versions"
         if not path_exists(self.spark, path):
             return None
-        return self.spark.read.parquet(path).filter(F.col("batch") != exclude_key).select("listing_id", "scraped_at")
+        stored = self.spark.read.schema("listing_id BIGINT, scraped_at TIMESTAMP, batch STRING").parquet(path)
+        return stored.filter(F.col("batch") != exclude_key).select("listing_id", "scraped_at")
 
     # -- merging ----------------------------------------------------------------------
+    def merge(self, rows: DataFrame) -> bool:
+        """Merge every version in ``rows`` that is not stored yet; returns False when there is none.
+
+        No arrival date is trusted: a late row of an old day is as new as any.
+        """
+        return self.upsert(rows, f"merge-{(self._snapshots() or [0])[-1] + 1}")
+
     def upsert(self, batch: DataFrame, key: str) -> bool:
-        """Merge one batch of clean rows; returns False when ``key`` was already merged."""
+        """Merge one batch of clean rows; returns False when ``key`` was already merged or adds nothing."""
         if self.committed(key):
             return False
         versions = batch.select("listing_id", "scraped_at", *VALUE_COLUMNS).dropDuplicates(["listing_id", "scraped_at"])
         stored = self._stored_versions(key)
         new = versions if stored is None else versions.join(stored, ["listing_id", "scraped_at"], "left_anti")
+        new_schema = ", ".join(f"{name} {kind}" for name, kind in new.dtypes)
         (new.withColumn("batch", F.lit(key))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch").parquet(f"{self.root}/versions"))
 
+        written = self.spark.read.schema(f"{new_schema}, batch STRING").parquet(f"{self.root}/versions").filter(F.col("batch") == key)
+        if written.isEmpty():
+            return False
         added = (
-            self.spark.read.parquet(f"{self.root}/versions").filter(F.col("batch") == key)
-            .groupBy("listing_id")
+            written.groupBy("listing_id")
             .agg(
                 F.max(F.struct("scraped_at", *VALUE_COLUMNS)).alias("latest"),
                 F.min("scraped_at").alias("first"),
@@ -133,25 +145,6 @@ class ListingVersionStore:
         return True
 
 
-def ingest_day_batches(clean: DataFrame, days_per_batch: int) -> list[tuple[str, object, object]]:
-    """Consecutive windows of whole UTC ingest days, oldest first, as (key, start, end) dates.
-
-    Select a window's rows with :func:`in_day_window`.
-    """
-    days = [r[0] for r in clean.select(utc_date(F.col("ingested_at")).alias("d")).distinct().orderBy("d").collect()]
-    out = []
-    for i in range(0, len(days), days_per_batch):
-        chunk = days[i:i + days_per_batch]
-        out.append((chunk[0].isoformat(), chunk[0], chunk[-1]))
-    return out
-
-
-def in_day_window(start, end, column: str = "ingested_at") -> Column:
-    """Rows whose UTC day of ``column`` lies in [start, end]."""
-    day = utc_date(F.col(column))
-    return (day >= F.lit(start)) & (day <= F.lit(end))
-
-
 def latest_versions(clean: DataFrame) -> DataFrame:
     """The current-listings table computed in one pass over all rows (no batches).
 

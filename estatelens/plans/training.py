@@ -28,6 +28,7 @@ from estatelens.operators.models import (
     grid_search,
     holdout_metrics,
     model_pipeline,
+    residuals,
 )
 from estatelens.schema import CATEGORICAL_FEATURES, MODEL_ORDER, NUMERICAL_FEATURES
 from estatelens.sources.models import metadata_frame, save_model, write_metadata
@@ -171,6 +172,7 @@ def train_price_model(spark: SparkSession, rows: DataFrame, out_dir: str, folds:
     meta = metadata_frame(spark, winner, format_params(tuned.best_params), metrics["r2_log"], metrics["rmse_aed"],
                           metrics["mae_aed"], numeric, CATEGORICAL_FEATURES)
     write_metadata(meta, model_path)
+    write_table(residuals(model.transform(test)), f"{out_dir}/residuals")
     importance = feature_importance(model)
     if importance:
         spark.createDataFrame(importance, "rank INT, feature STRING, importance DOUBLE") \

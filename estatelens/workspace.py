@@ -58,6 +58,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """A short hash of the names, sizes and times of the files at a path; it changes when they do."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        raise FileNotFoundError(f"nothing found at {path}")
+    files = [hpath] if fs.getFileStatus(hpath).isFile() else [s.getPath() for s in fs.listStatus(hpath)]
+    state = sorted((f.getName(), s.getLen(), s.getModificationTime()) for f in files for s in [fs.getFileStatus(f)])
+    return hashlib.sha1(repr(state).encode()).hexdigest()[:12]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -82,7 +82,7 @@ def test_entry_point_manifests(spark, sf001):
 
 def test_adhoc_sql_on_the_clean_table(spark, sf001):
     from estatelens.plans.reports import run_sql
-    table = jobs.ingest_clean_table(spark, sf001, replace=False)
+    table = jobs.ingest_clean_table(spark, sf001)
     got = run_sql(spark, table, "SELECT count(*) AS n FROM properties WHERE bedrooms >= :beds", {"beds": 3}).first()
     want = jobs.clean(spark, sf001).filter("bedrooms >= 3").count()
     assert got.n == want

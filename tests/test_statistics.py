@@ -18,12 +18,18 @@ def test_exact_quantiles_match_linear_interpolation(spark):
     np.testing.assert_allclose(got, np.quantile(vals, qs), rtol=0, atol=1e-9)
 
 
-def test_exact_quantiles_narrow_large_brackets(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "MAX_PICK_ROWS", 10)
+def test_exact_quantiles_of_mostly_equal_values(spark):
+    vals = np.concatenate([np.full(20_000, 7.0), np.arange(5000, dtype=float)[::-1], [1e12, -1e12]])
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+    qs = [0.0, 0.0001, 0.3, 0.8001, 0.99, 1.0]
+    np.testing.assert_allclose(quantiles.exact_quantiles(df, "x", qs)[1], np.quantile(vals, qs))
+
+
+def test_exact_quantiles_when_the_sketch_is_far_off(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 2)
     vals = np.arange(5000, dtype=float)[::-1]
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
-    _, got = quantiles.exact_quantiles(df, "x", [0.8, 0.01])
-    np.testing.assert_allclose(got, np.quantile(vals, [0.8, 0.01]))
+    np.testing.assert_allclose(quantiles.exact_quantiles(df, "x", [0.8, 0.01])[1], np.quantile(vals, [0.8, 0.01]))
 
 
 def test_quantiles_of_empty_and_small_inputs(spark):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from estatelens.operators import versions
 from estatelens.sources.listings import clean_listings, load_raw_listings
 
@@ -13,9 +15,13 @@ def _rows(df):
 
 
 def _merge(spark, clean, root, days):
+    """Merge in slices of so many arrival days, oldest first."""
     store = versions.ListingVersionStore(spark, root)
-    for key, start, end in versions.ingest_day_batches(clean, days):
-        store.upsert(clean.filter(versions.in_day_window(start, end)), key)
+    first, last = clean.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    while first <= last:
+        end = first + dt.timedelta(days=days)
+        store.upsert(clean.filter((F.col("ingested_at") >= first) & (F.col("ingested_at") < end)), first.isoformat().replace(":", ""))
+        first = end
     return store
 
 
@@ -23,13 +29,25 @@ def test_any_batch_size_gives_the_one_pass_table(spark, sf001, tmp_path):
     raw = load_raw_listings(spark, f"{sf001}/raw_listings.parquet")
     clean = clean_listings(raw, passthrough=("listing_id", "scraped_at", "ingested_at")).cache()
     want = _rows(versions.latest_versions(clean))
-    weekly = _merge(spark, clean, str(tmp_path / "weekly"), 7)
-    assert _rows(weekly.current()) == want
-    assert _rows(_merge(spark, clean, str(tmp_path / "whole"), 1000).current()) == want
-    # Replaying a merged batch changes nothing.
-    key, start, end = versions.ingest_day_batches(clean, 7)[3]
-    assert weekly.upsert(clean.filter(versions.in_day_window(start, end)), key) is False
-    assert _rows(weekly.current()) == want
+    assert _rows(_merge(spark, clean, str(tmp_path / "monthly"), 30).current()) == want
+    whole = _merge(spark, clean, str(tmp_path / "whole"), 1000)
+    assert _rows(whole.current()) == want
+    # Merging the same rows again changes nothing.
+    assert whole.merge(clean) is False
+    assert _rows(whole.current()) == want
+
+
+def test_merging_a_table_that_has_grown(spark, sf001, tmp_path):
+    raw = load_raw_listings(spark, f"{sf001}/raw_listings.parquet")
+    clean = clean_listings(raw, passthrough=("listing_id", "scraped_at", "ingested_at")).cache()
+    middle = clean.agg(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    # The first delivery lacks the later days and a third of the earlier days' rows.
+    early = clean.filter((F.col("ingested_at") < middle) & (F.col("listing_id") % 3 != 0))
+    store = versions.ListingVersionStore(spark, str(tmp_path / "grown"))
+    assert store.merge(early)
+    assert _rows(store.current()) == _rows(versions.latest_versions(early))
+    assert store.merge(clean)
+    assert _rows(store.current()) == _rows(versions.latest_versions(clean))
 
 
 def test_late_older_version_never_replaces_newer(spark, tmp_path):
