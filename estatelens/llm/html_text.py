@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.llm.common import read_table, saved
+from estatelens.workspace import cut_lineage
 
 #: A node at or below this importance is left out.
 LEAST_IMPORTANCE = 0.5
+#: Nodes left out, over all hosts, up to which they are broadcast; more are joined by a shuffle.
+BROADCAST_NODES = 1_000_000
 
 #: Elements whose text is never shown as part of a page's text.
 UNSEEN = "head title script style noscript template iframe object svg canvas form button select textarea datalist dialog".split()
@@ -147,6 +150,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     parsed = saved(pages.select("page_id", "url", host.alias("host"), split("html").alias("blocks")))
     nodes = node_importance(parsed.select("host", F.explode("blocks").alias("block")).select("host", "block.*"))
     low = nodes.where(F.col("importance") <= LEAST_IMPORTANCE).groupBy("host").agg(F.collect_list("style").alias("low"))
+    low = cut_lineage(low)
+    # A few template nodes per host: the pages stay where they are unless the hosts are very many.
+    if (low.agg(F.sum(F.size("low"))).first()[0] or 0) <= BROADCAST_NODES:
+        low = F.broadcast(low)
     kept = F.expr("transform(filter(blocks, b -> low is null or not array_contains(low, b.style)), b -> b.text)")
     texts = parsed.join(low, "host", "left").select("page_id", "url", F.array_join(kept, "\n").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
