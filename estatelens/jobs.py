@@ -15,7 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.functions import cleaning
-from estatelens.operators import approx, features, filters, models, profiling, quality, reports, scoring, versions
+from estatelens.operators import (
+    approx,
+    comparables,
+    drift,
+    features,
+    filters,
+    models,
+    profiling,
+    quality,
+    reports,
+    scoring,
+    versions,
+)
 from estatelens.plans import profile as profile_plan
 from estatelens.plans import reports as report_plan
 from estatelens.plans import sources as sources_plan
@@ -429,6 +441,13 @@ def train_price_model(spark: SparkSession, tables_dir: str, compared: tuple[str,
     return model_io.read_metadata(spark, run.model_path)
 
 
+def tuned_model_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train, tune and save the price model; return its actual, predicted and residual price per test row."""
+    winner = train_price_model(spark, tables_dir).first()["model_name"]
+    rows = read_table(spark, f"{job_dir(spark, tables_dir, 'price_model')}/residuals")
+    return rows.select("listing_id", F.lit(winner).alias("model_name"), "actual_aed", "predicted_aed", "residual_aed")
+
+
 def leak_free_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ridge training without the luxury flag: trim bounds from training rows, penalty by CV error."""
     out = job_dir(spark, tables_dir, "leak_free")
@@ -588,3 +607,41 @@ def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def location_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.location_price_trend(valid(spark, tables_dir))
+
+
+def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return the periods of every listing, to recompute reports as of a past date."""
+    path = f"{job_dir(spark, tables_dir, 'listing_history')}/history"
+    write_table(versions.listing_history(clean(spark, tables_dir)), path)
+    return read_table(spark, path)
+
+
+# -- comparisons of requests, sales and sources ---------------------------------------------
+
+def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.latest_versions(clean(spark, tables_dir))
+
+
+def comparable_price_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparables.comparable_price_estimate(_requests(spark, tables_dir), _current(spark, tables_dir))
+
+
+def rental_yield_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparables.rental_yields(_current(spark, tables_dir))
+
+
+def feed_overlap_report(spark: SparkSession, tables_dir: str, area_tolerance: float = 10.0) -> DataFrame:
+    feed = ingest_feed_with_header_map(spark, tables_dir)
+    return comparables.feed_overlap(feed, _current(spark, tables_dir), area_tolerance)
+
+
+def request_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drift.request_drift(request_features(spark, tables_dir), complete_cases(spark, tables_dir))
+
+
+def realised_price_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure the saved price model, and asking prices, against registered sales."""
+    ridge_model(spark, tables_dir)
+    return scoring_plan.evaluate_on_sales(
+        spark, read_source_table(spark, tables_dir, "sold_prices"), clean(spark, tables_dir),
+        job_dir(spark, tables_dir, "ridge", "model"), job_dir(spark, tables_dir, "realised_prices"))

@@ -21,7 +21,7 @@ only its own partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.cleaning import CLEAN_LISTINGS_SQL
@@ -223,3 +223,44 @@ SELECT listing_id, version_count, f.t AS first_scraped_at, l.t AS latest_scraped
        CASE WHEN f.p <> 0 THEN (l.p - f.p) / f.p END AS change_share
 FROM per WHERE version_count > 1 ORDER BY listing_id
 """
+
+
+def _distinct_versions(clean: DataFrame) -> DataFrame:
+    return clean.groupBy("listing_id", "scraped_at").agg(*[F.first(c).alias(c) for c in VALUE_COLUMNS])
+
+
+def listing_history(clean: DataFrame) -> DataFrame:
+    """Every period in which a listing kept the same values, with its start, end and number of versions.
+
+    ``valid_to`` is the start of the listing's next period, NULL for the last
+    one. A value that returns after a change starts a new period. Repeated
+    deliveries collapse before the shuffle by listing.
+    """
+    by_time = Window.partitionBy("listing_id").orderBy("scraped_at")
+    values, number = F.struct(*VALUE_COLUMNS), F.row_number().over(by_time)
+    seen = _distinct_versions(clean).withColumns({
+        "number": number,
+        "total": F.count(F.lit(1)).over(Window.partitionBy("listing_id")),
+        "changed": (number == 1) | ~values.eqNullSafe(F.lag(values).over(by_time)),
+    })
+    return seen.filter("changed").select(
+        "listing_id",
+        F.col("scraped_at").alias("valid_from"),
+        F.lead("scraped_at").over(by_time).alias("valid_to"),
+        (F.coalesce(F.lead("number").over(by_time), F.col("total") + 1) - F.col("number")).cast("bigint").alias("versions"),
+        *VALUE_COLUMNS,
+    )
+
+
+def with_listing_as_of(events: DataFrame, clean: DataFrame, at: str) -> DataFrame:
+    """Add to each event the values of its listing as last scraped at or before the time ``at``.
+
+    Events and versions are sorted together by listing and time, so the work
+    grows with their sum and not with their pairs. Events without an earlier
+    version keep NULL values.
+    """
+    seen = _distinct_versions(clean).select("listing_id", F.col("scraped_at").alias("at"), F.struct(*VALUE_COLUMNS).alias("listing"))
+    asked = events.select("listing_id", F.col(at).alias("at"), F.struct("*").alias("event"))
+    earlier = Window.partitionBy("listing_id").orderBy("at", F.col("event").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    both = seen.unionByName(asked, allowMissingColumns=True).withColumn("listing", F.last("listing", ignorenulls=True).over(earlier))
+    return both.filter("event IS NOT NULL").select("event.*", "listing.*")

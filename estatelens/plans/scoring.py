@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estatelens.operators import scoring
+from estatelens.operators.filters import MAX_PRICE, MIN_PRICE
+from estatelens.operators.models import holdout_metrics
+from estatelens.operators.versions import with_listing_as_of
 from estatelens.sources.models import load_model
 from estatelens.sources.tables import read_table, write_table
 
@@ -39,3 +43,25 @@ def score_request_table(spark: SparkSession, requests: DataFrame, model_path: st
         name="price_per_sqft")
     write_table(scored.select(SCORED_COLUMNS), out_path)
     return read_table(spark, out_path)
+
+
+def evaluate_on_sales(spark: SparkSession, sales: DataFrame, clean: DataFrame, model_path: str, out_dir: str) -> DataFrame:
+    """Compare registered sale prices with the asking price before the sale and with the model's price.
+
+    Sales outside the modelling price range are transfers or errors and are
+    left out. Writes the compared sales and, beside them, the model's errors
+    over all sales that it can price.
+    """
+    model = load_saved_model(spark, model_path)
+    real = sales.filter((F.col("sold_price") > MIN_PRICE) & (F.col("sold_price") < MAX_PRICE))
+    listed = with_listing_as_of(real.select("sale_id", "listing_id", "sold_at", "sold_price"), clean, "sold_at")
+    features = scoring.request_features(listed, key="sale_id", keep=("listing_id", "sold_at", "sold_price", "price"))
+    write_table(scoring.predict_price(features, model).select(
+        "sale_id", "listing_id", "sold_at", "sold_price", F.col("price").alias("asking_price"),
+        (F.col("sold_price") - F.col("price")).alias("asking_gap_aed"), "predicted_price_aed",
+        (F.col("sold_price") - F.col("predicted_price_aed")).alias("residual_aed")), f"{out_dir}/sales")
+    compared = read_table(spark, f"{out_dir}/sales")
+    priced = compared.filter("predicted_price_aed IS NOT NULL").select(
+        F.log1p("sold_price").alias("sold"), F.log1p("predicted_price_aed").alias("predicted"))
+    write_table(holdout_metrics(priced, "sold", "predicted").withColumnRenamed("n_test", "sales"), f"{out_dir}/errors")
+    return compared
