@@ -249,7 +249,7 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored model-ready table of this session, built on first use."""
     out = build_once(spark, job_dir(spark, tables_dir, "training"),
-                     lambda tmp: training.build_training_table(spark, clean(spark, tables_dir), tmp),
+                     lambda tmp: training.build_training_table(spark, _delivered_raw(spark, tables_dir), clean(spark, tables_dir), tmp),
                      marker="training_table/_SUCCESS")
     return training.read_training_rows(spark, f"{out}/training_table")
 
@@ -452,7 +452,7 @@ def leak_free_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ridge training without the luxury flag: trim bounds from training rows, penalty by CV error."""
     out = job_dir(spark, tables_dir, "leak_free")
     if not path_exists(spark, f"{out}/training_table/_SUCCESS"):
-        training.build_training_table(spark, clean(spark, tables_dir), out, leak_free=True)
+        training.build_training_table(spark, _delivered_raw(spark, tables_dir), clean(spark, tables_dir), out, leak_free=True)
     rows = training.read_training_rows(spark, f"{out}/training_table").drop("is_luxury")
     run = training.train_price_model(spark, rows, out, models=["Ridge Regression"], select_by_cv=True, numeric=NUMERICAL_FEATURES[:3])
     return model_io.read_metadata(spark, run.model_path)

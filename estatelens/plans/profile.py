@@ -25,13 +25,13 @@ STAGE_COLUMNS["valid"] = STAGE_COLUMNS["clean"]
 STAGE_ORDER = ["raw", "clean", "valid", "modelling", "trimmed", "complete"]
 
 
-def stage_counts(clean: DataFrame, bounds: tuple[float | None, float | None] | None = None) -> dict[str, int]:
+def stage_counts(raw: DataFrame, clean: DataFrame, bounds: tuple[float | None, float | None] | None = None) -> dict[str, int]:
     """Rows at each stage from raw rows to complete model rows.
 
     The trim bounds and the luxury threshold are exact percentiles found
     first; then one conditional aggregation over the clean rows counts
-    every stage at once. Cleaning keeps one row per raw row, so the raw
-    count is the clean count.
+    every stage at once. Raw rows are counted in their own table, so that rows
+    lost while cleaning show.
     """
     modelling = filters.modelling_dataset(clean)
     lo, hi = bounds if bounds is not None else features.price_per_sqft_bounds(modelling)
@@ -51,8 +51,7 @@ def stage_counts(clean: DataFrame, bounds: tuple[float | None, float | None] | N
         F.count_if(complete_cond).alias("complete"),
     ).first()
     counts = {k: int(row[k]) for k in ["clean", "valid", "modelling", "trimmed", "complete"]}
-    counts["raw"] = counts["clean"]
-    return counts
+    return {"raw": raw.count(), **counts}
 
 
 def stage_schemas(raw: DataFrame, clean: DataFrame) -> dict[str, dict]:
@@ -68,7 +67,7 @@ def stage_schemas(raw: DataFrame, clean: DataFrame) -> dict[str, dict]:
 def table_profile(spark: SparkSession, raw: DataFrame, clean: DataFrame,
                   bounds: tuple[float | None, float | None] | None = None) -> DataFrame:
     """One row per stage: rows, column count and 'name:TYPE' of each column."""
-    counts = stage_counts(clean, bounds)
+    counts = stage_counts(raw, clean, bounds)
     types = stage_schemas(raw, clean)
     rows = []
     for stage in STAGE_ORDER:

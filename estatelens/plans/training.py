@@ -12,11 +12,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators import features as fe
-from estatelens.operators.filters import is_valid, modelling_dataset
+from estatelens.operators.filters import modelling_dataset
 from estatelens.operators.models import (
     ModelResult,
     best_model,
@@ -30,6 +30,7 @@ from estatelens.operators.models import (
     model_pipeline,
     residuals,
 )
+from estatelens.plans.profile import stage_counts
 from estatelens.schema import CATEGORICAL_FEATURES, MODEL_ORDER, NUMERICAL_FEATURES
 from estatelens.sources.models import metadata_frame, save_model, write_metadata
 from estatelens.sources.tables import read_table, write_table
@@ -42,27 +43,23 @@ class ModelRows:
     rows: DataFrame
     bounds: tuple[float | None, float | None]
     luxury_threshold: float | None
-    observations: dict[str, Observation]
 
 
 def prepare_model_rows(clean: DataFrame, seed: int = fe.SPLIT_SEED, leak_free: bool = False) -> ModelRows:
     """Modelling dataset -> trim -> bucket and luxury flag -> complete cases -> split.
 
-    Stage row counts are observed while the rows are computed, so no extra
-    pass is spent on them. With ``leak_free`` the luxury flag is left out
+    Nothing stands between the filters and the scan, so the price and area
+    bounds are pushed into it. With ``leak_free`` the luxury flag is left out
     (it is derived from the price) and the trim bounds are fitted on the
     training side of the split only.
     """
-    obs = {k: Observation(k) for k in ("clean", "modelling", "trimmed", "complete")}
-    clean_o = clean.observe(obs["clean"], F.count(F.lit(1)).alias("rows"),
-                            F.count_if(is_valid()).alias("valid"))
-    modelling = modelling_dataset(clean_o).observe(obs["modelling"], F.count(F.lit(1)).alias("rows"))
+    modelling = modelling_dataset(clean)
     if leak_free:
         fit_side = modelling.filter(~fe.split_flag(seed))
         bounds = fe.price_per_sqft_bounds(fit_side)
     else:
         bounds = fe.price_per_sqft_bounds(modelling)
-    trimmed = fe.percentile_trim(modelling, bounds).observe(obs["trimmed"], F.count(F.lit(1)).alias("rows"))
+    trimmed = fe.percentile_trim(modelling, bounds)
     bucketed = fe.with_bedroom_bucket(trimmed)
     if leak_free:
         thr = None
@@ -71,8 +68,7 @@ def prepare_model_rows(clean: DataFrame, seed: int = fe.SPLIT_SEED, leak_free: b
         thr = fe.luxury_threshold(trimmed)
         featured = fe.with_luxury_flag(bucketed, thr)
     complete = fe.complete_cases(featured)
-    rows = fe.train_test_split(complete, seed).observe(obs["complete"], F.count(F.lit(1)).alias("rows"))
-    return ModelRows(rows, bounds, thr, obs)
+    return ModelRows(fe.train_test_split(complete, seed), bounds, thr)
 
 
 @dataclass
@@ -82,7 +78,7 @@ class TrainingTable:
     stage_counts: dict[str, int]
 
 
-def build_training_table(spark: SparkSession, clean: DataFrame, out_dir: str, raw_rows: int | None = None,
+def build_training_table(spark: SparkSession, raw: DataFrame, clean: DataFrame, out_dir: str,
                          seed: int = fe.SPLIT_SEED, leak_free: bool = False) -> TrainingTable:
     """Write the model-ready table, its feature names and the stage row counts.
 
@@ -101,14 +97,7 @@ def build_training_table(spark: SparkSession, clean: DataFrame, out_dir: str, ra
         write_table(table, path)
     finally:
         rows.unpersist()
-    counts = {
-        "raw": raw_rows if raw_rows is not None else int(prepared.observations["clean"].get["rows"]),
-        "clean": int(prepared.observations["clean"].get["rows"]),
-        "valid": int(prepared.observations["clean"].get["valid"]),
-        "modelling": int(prepared.observations["modelling"].get["rows"]),
-        "trimmed": int(prepared.observations["trimmed"].get["rows"]),
-        "complete": int(prepared.observations["complete"].get["rows"]),
-    }
+    counts = stage_counts(raw, clean, prepared.bounds)
     spark.createDataFrame([(i, n) for i, n in enumerate(layout.names)], "position INT, feature STRING") \
         .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/feature_names")
     spark.createDataFrame([(k, v) for k, v in counts.items()], "stage STRING, row_count BIGINT") \
