@@ -12,6 +12,8 @@ import pytest
 
 from estatelens import jobs
 from estatelens.operators import comparables, drift, ranks, versions
+from estatelens.sources import models as model_io
+from estatelens.workspace import job_dir
 
 LISTING = ("listing_id BIGINT, scraped_at TIMESTAMP, price DOUBLE, area_sqft DOUBLE, bedrooms BIGINT, bathrooms BIGINT, "
            "location STRING, property_type STRING, furnished STRING, purpose STRING")
@@ -157,3 +159,20 @@ def test_sales_meet_the_listing_as_last_seen_before(spark, sf001):
         assert got[r.sale_id].asking_price == asking
         assert _close(got[r.sale_id].asking_gap_aed, None if asking is None else r.sold_price - asking)
     assert any(r.residual_aed is not None for r in got.values())
+
+
+def test_residuals_agree_with_the_saved_metadata(spark, sf001):
+    rows = jobs.tuned_model_residuals(spark, sf001).toPandas()
+    saved = model_io.read_metadata(spark, f"{job_dir(spark, sf001, 'price_model')}/model").first()
+    assert not rows.isna().any().any() and set(rows.model_name) == {saved.model_name}
+    assert round(float((rows.residual_aed**2).mean() ** 0.5)) == saved.test_rmse_aed
+    assert round(float(rows.residual_aed.abs().mean())) == saved.test_mae_aed
+    tested = jobs.training_rows(spark, sf001).filter("is_test").select("listing_id").toPandas()
+    assert sorted(rows.listing_id) == sorted(tested.listing_id)
+
+
+def test_model_rows_push_their_bounds_into_the_scan(spark, sf001, capsys):
+    for rows in (jobs.complete_cases(spark, sf001), jobs.train_test_split(spark, sf001)):
+        rows.explain("formatted")
+        plan = capsys.readouterr().out
+        assert "GreaterThan(price,100000.0)" in plan and "LessThan(area_sqft,50000.0)" in plan
