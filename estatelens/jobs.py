@@ -246,40 +246,44 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _model_rows(spark, tables_dir).select("listing_id", "is_test")
 
 
-def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored model-ready table of this session, built on first use."""
-    out = build_once(spark, job_dir(spark, tables_dir, "training"),
-                     lambda tmp: training.build_training_table(spark, _delivered_raw(spark, tables_dir), clean(spark, tables_dir), tmp),
-                     marker="training_table/_SUCCESS")
-    return training.read_training_rows(spark, f"{out}/training_table")
+def _training_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the model-ready table of the delivered files, built on first use."""
+    state = folder_state(spark, f"{tables_dir.rstrip('/')}/raw_listings.parquet")
+    return build_once(spark, job_dir(spark, tables_dir, "training", state),
+                      lambda tmp: training.build_training_table(spark, _delivered_raw(spark, tables_dir), clean(spark, tables_dir), tmp),
+                      marker="stage_counts/_SUCCESS")
 
 
-def _fitted_preprocessing(spark: SparkSession, tables_dir: str):
-    rows = training_rows(spark, tables_dir)
-    model = features.preprocessing_pipeline().fit(rows.filter(~F.col("is_test")))
-    return rows, model, features.feature_layout(model)
+def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored model-ready table of this session."""
+    return training.read_training_rows(spark, f"{_training_dir(spark, tables_dir)}/training_table")
 
 
 def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, model, _ = _fitted_preprocessing(spark, tables_dir)
-    return model.transform(rows).select(
+    rows = training_rows(spark, tables_dir)
+    train, _ = training.split_sides(rows)
+    return features.PopulationScaler().fit(train).transform(rows).select(
         "listing_id", "is_test", "area_sqft_z", "bedrooms_z", "bathrooms_z", "is_luxury_z")
 
 
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, model, layout = _fitted_preprocessing(spark, tables_dir)
-    return features.category_slots(model.transform(rows), layout, ["listing_id", "is_test"])
+    rows = training_rows(spark, tables_dir)
+    train, _ = training.split_sides(rows)
+    return features.slots_by_feature(rows, features.category_slots(train), ["listing_id", "is_test"])
 
 
 def feature_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, tables_dir, "training")
+    """Each row's sparse model input, with all feature names beside it.
+
+    The names are one row that grows with the distinct addresses; to read them
+    for a large market, use the ``feature_names`` table that is stored with
+    the training table.
+    """
     rows = training_rows(spark, tables_dir)
-    # The name list has one entry per encoded feature of the fitted model, a
-    # size fixed by the training categories, so it is broadcast as one row.
-    names = read_table(spark, f"{out}/feature_names").agg(
+    names = read_table(spark, f"{_training_dir(spark, tables_dir)}/feature_names").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("position", "feature"))), lambda x: x["feature"])
         .alias("feature_names"))
-    return rows.select("listing_id", "is_test", "size", "indices", "values").crossJoin(F.broadcast(names))
+    return rows.select("listing_id", "is_test", "size", "indices", "values").crossJoin(names)
 
 
 def training_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ is saved together with the regressor.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -27,6 +28,7 @@ from estatelens.functions.numeric import bedroom_bucket as bucket_expr
 from estatelens.functions.numeric import hash_fraction, hash_fraction_sql, safe_ratio
 from estatelens.operators.filters import MODELLING_SQL
 from estatelens.operators.quantiles import exact_quantiles
+from estatelens.operators.ranks import numbered
 from estatelens.schema import CATEGORICAL_FEATURES, NUMERICAL_FEATURES
 
 TEST_SHARE = 0.2
@@ -195,18 +197,6 @@ class FeatureLayout:
     categorical: list[str]
     categories: list[list[str]]
 
-    @property
-    def offsets(self) -> list[int]:
-        out, pos = [], len(self.numeric)
-        for cats in self.categories:
-            out.append(pos)
-            pos += len(cats)
-        return out
-
-    @property
-    def size(self) -> int:
-        return len(self.numeric) + sum(len(c) for c in self.categories)
-
     @property
     def names(self) -> list[str]:
         return list(self.numeric) + [f"{col}_{cat}" for col, cats in zip(self.categorical, self.categories)
@@ -227,46 +217,82 @@ def feature_layout(model: PipelineModel) -> FeatureLayout:
     return FeatureLayout(numeric, categorical, categories)
 
 
-def feature_arrays(encoded: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """Add ``size``, ``indices`` and ``values`` of each row's sparse model input.
+@dataclass(frozen=True)
+class CategorySlots:
+    """Numbered training categories: a table of any length, and how many each feature has.
 
-    Indices are the numeric positions, then each known category's position;
-    values are the z-scores, then 1.0 per known category. Built with array
-    expressions on the JVM side.
+    ``table`` has ``feature``, ``category`` and ``slot``, the category's place
+    among its feature's values by code point.
     """
-    n_num = len(layout.numeric)
-    cat_pos = []
-    for col, cats, off in zip(layout.categorical, layout.categories, layout.offsets):
-        idx = F.col(f"{col}_idx")
-        cat_pos.append(F.when(idx < len(cats), (idx + off).cast("int")))
-    known = F.filter(F.array(*cat_pos), lambda x: x.isNotNull()) if cat_pos else F.array().cast("array<int>")
-    indices = F.concat(F.array(*[F.lit(i) for i in range(n_num)]).cast("array<int>"), known)
-    values = F.concat(
-        F.array(*[F.col(f"{c}_z") for c in layout.numeric]).cast("array<double>"),
-        F.transform(known, lambda _: F.lit(1.0)),
-    )
-    return encoded.withColumns({
-        "size": F.lit(layout.size).cast("int"),
-        "indices": indices,
-        "values": values,
-    })
 
+    table: DataFrame
+    counts: dict[str, int]
 
-def category_slots(encoded: DataFrame, layout: FeatureLayout, keep: list[str]) -> DataFrame:
-    """One row per input row and categorical feature: category, slot and list length.
+    def join_to(self, rows: DataFrame) -> DataFrame:
+        """Add ``<feature>_slot`` to rows, NULL for a value never seen in training.
 
-    The slot is NULL for a value never seen in training.
+        Each feature is one equality join: short lists are broadcast and a
+        busy district is split, both decided while the query runs.
+        """
+        for feature in self.counts:
+            own = self.table.filter(F.col("feature") == feature)
+            own = own.select(F.col("category").alias(f"_{feature}"), F.col("slot").alias(f"{feature}_slot"))
+            rows = rows.join(own, F.col(feature) == F.col(f"_{feature}"), "left").drop(f"_{feature}")
+        return rows
+
+
+def category_slots(train: DataFrame, categorical: list[str] | None = None) -> CategorySlots:
+    """Number the distinct training values of each categorical feature."""
+    categorical = categorical if categorical is not None else CATEGORICAL_FEATURES
+    values = F.inline(F.array(*[F.struct(F.lit(i).alias("block"), F.col(c).cast("string").alias("category"))
+                                for i, c in enumerate(categorical)]))
+    found = numbered(train.select(values).filter(F.col("category").isNotNull()).distinct(), "block", "category")
+    blocks = {r["block"]: r for r in found.groupBy("block").agg(F.count(F.lit(1)).alias("n"),
+                                                               F.min("number").alias("first")).collect()}
+    names = F.array(*[F.lit(c) for c in categorical])
+    firsts = F.array(*[F.lit(blocks[i]["first"] if i in blocks else 0) for i in range(len(categorical))])
+    table = found.select(names[F.col("block")].alias("feature"), "category",
+                         (F.col("number") - firsts[F.col("block")]).cast("int").alias("slot"))
+    return CategorySlots(table, {c: blocks[i]["n"] if i in blocks else 0 for i, c in enumerate(categorical)})
+
+
+def slots_by_feature(rows: DataFrame, slots: CategorySlots, keep: list[str]) -> DataFrame:
+    """One row per input row and categorical feature: category, slot and list length."""
+    entries = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("category"),
+                        F.col(f"{c}_slot").alias("slot"), F.lit(n).cast("int").alias("n_categories"))
+               for c, n in slots.counts.items()]
+    return slots.join_to(rows).select(*keep, F.inline(F.array(*entries)))
+
+
+def _block_starts(slots: CategorySlots, numeric: list[str]) -> dict[str, int]:
+    """Position of each categorical feature's first indicator; the numeric features come before all."""
+    ends = accumulate(slots.counts.values(), initial=len(numeric))
+    return dict(zip(slots.counts, ends))
+
+
+def feature_names(slots: CategorySlots, numeric: list[str]) -> DataFrame:
+    """``position`` and ``feature``, the name, of every encoded feature."""
+    starts = F.create_map(*[F.lit(x) for item in _block_starts(slots, numeric).items() for x in item])
+    first = slots.table.sparkSession.createDataFrame(list(enumerate(numeric)), "position INT, feature STRING")
+    return first.unionByName(slots.table.select(
+        (F.col("slot") + starts[F.col("feature")]).cast("int").alias("position"),
+        F.concat_ws("_", "feature", "category").alias("feature")))
+
+
+def feature_arrays(scaled: DataFrame, slots: CategorySlots, numeric: list[str]) -> DataFrame:
+    """Add ``size``, ``indices`` and ``values`` of each row's sparse model input.
+
+    Indices are the numeric positions, then each known category's position;
+    values are the z-scores, then 1.0 per known category.
     """
-    entries = []
-    for col, cats in zip(layout.categorical, layout.categories):
-        idx = F.col(f"{col}_idx")
-        entries.append(F.struct(
-            F.lit(col).alias("feature"),
-            F.col(col).cast("string").alias("category"),
-            F.when(idx < len(cats), idx.cast("int")).alias("slot"),
-            F.lit(len(cats)).cast("int").alias("n_categories"),
-        ))
-    return encoded.select(*keep, F.inline(F.array(*entries)))
+    positions = [(F.col(f"{c}_slot") + start).cast("int") for c, start in _block_starts(slots, numeric).items()]
+    known = F.array_compact(F.array(*positions))
+    return slots.join_to(scaled).withColumns({
+        "size": F.lit(len(numeric) + sum(slots.counts.values())).cast("int"),
+        "indices": F.concat(F.array(*[F.lit(i) for i in range(len(numeric))]).cast("array<int>"), known),
+        "values": F.concat(F.array(*[F.col(f"{c}_z") for c in numeric]).cast("array<double>"),
+                           F.transform(known, lambda _: F.lit(1.0))),
+    })
 
 
 # DuckDB statements of the feature steps, over the delivered raw_listings.

@@ -13,9 +13,27 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatelens.workspace import cut_lineage
+
 SLICES = 256
 
 
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``number``, each row's place from 0 when the whole table is sorted by ``order``.
+
+    All tasks take part in the sort; only the row counts of its partitions
+    are summed in one place.
+    """
+    # monotonically_increasing_id holds the partition above bit 33 and the row within it below.
+    placed = cut_lineage(rows.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftright("_at", 33))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    number = F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    starts = sizes.select("_part", before.alias("_before"))
+    return placed.join(F.broadcast(starts), "_part").select(*rows.columns, number.alias("number"))
+
+
 def running_totals(counts: DataFrame, keys: list[str], value: str, amounts: list[str]) -> DataFrame:
     """Add ``upto_<amount>`` and ``all_<amount>`` to rows that are distinct in ``keys`` and ``value``.
 

@@ -71,38 +71,23 @@ def prepare_model_rows(clean: DataFrame, seed: int = fe.SPLIT_SEED, leak_free: b
     return ModelRows(fe.train_test_split(complete, seed), bounds, thr)
 
 
-@dataclass
-class TrainingTable:
-    path: str
-    feature_names: list[str]
-    stage_counts: dict[str, int]
-
-
 def build_training_table(spark: SparkSession, raw: DataFrame, clean: DataFrame, out_dir: str,
-                         seed: int = fe.SPLIT_SEED, leak_free: bool = False) -> TrainingTable:
+                         seed: int = fe.SPLIT_SEED, leak_free: bool = False) -> None:
     """Write the model-ready table, its feature names and the stage row counts.
 
-    The preprocessing used for the stored feature arrays is fitted on the
+    The scaling and category slots of the stored feature arrays are fitted on the
     training rows; model jobs refit their own inside each CV fold.
     """
     prepared = prepare_model_rows(clean, seed, leak_free)
-    rows = prepared.rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        numeric = NUMERICAL_FEATURES if not leak_free else NUMERICAL_FEATURES[:3]
-        pre = fe.preprocessing_pipeline(numeric, CATEGORICAL_FEATURES).fit(rows.filter(~F.col("is_test")))
-        layout = fe.feature_layout(pre)
-        encoded = fe.feature_arrays(pre.transform(rows), layout)
-        table = encoded.select(*fe.COMPLETE_COLUMNS, "is_test", "fold", "size", "indices", "values")
-        path = f"{out_dir}/training_table"
-        write_table(table, path)
-    finally:
-        rows.unpersist()
+    numeric = NUMERICAL_FEATURES if not leak_free else NUMERICAL_FEATURES[:3]
+    train, _ = split_sides(prepared.rows)
+    scaled = fe.PopulationScaler(inputCols=numeric).fit(train).transform(prepared.rows)
+    slots = fe.category_slots(train)
+    table = fe.feature_arrays(scaled, slots, numeric)
+    write_table(table.select(*fe.COMPLETE_COLUMNS, "is_test", "fold", "size", "indices", "values"), f"{out_dir}/training_table")
+    write_table(fe.feature_names(slots, numeric), f"{out_dir}/feature_names")
     counts = stage_counts(raw, clean, prepared.bounds)
-    spark.createDataFrame([(i, n) for i, n in enumerate(layout.names)], "position INT, feature STRING") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/feature_names")
-    spark.createDataFrame([(k, v) for k, v in counts.items()], "stage STRING, row_count BIGINT") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/stage_counts")
-    return TrainingTable(path, layout.names, counts)
+    write_table(spark.createDataFrame(list(counts.items()), "stage STRING, row_count BIGINT").coalesce(1), f"{out_dir}/stage_counts")
 
 
 def read_training_rows(spark: SparkSession, path: str) -> DataFrame:

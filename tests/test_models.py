@@ -47,30 +47,34 @@ def test_split_is_seeded_and_partition_free(spark, rows):
 def test_one_hot_unseen_category_gets_no_slot(spark):
     train = spark.createDataFrame([("a",), ("b",)], "location string")
     pre = features.preprocessing_pipeline([], ["location"]).fit(train)
-    layout = features.feature_layout(pre)
-    assert layout.names == ["location_a", "location_b"]
+    assert features.feature_layout(pre).names == ["location_a", "location_b"]
     test = spark.createDataFrame([("a",), ("b",), ("z",)], "location string")
-    out = features.feature_arrays(pre.transform(test), layout).collect()
-    assert [r.indices for r in out] == [[0], [1], []]
     dense = [r.features.toArray().tolist() for r in pre.transform(test).collect()]
     assert dense == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]
 
 
-def _design(rows_pd, layout):
-    n = len(rows_pd)
-    X = np.zeros((n, layout.size))
-    for i, (idx, val) in enumerate(zip(rows_pd["indices"], rows_pd["values"])):
-        X[i, list(idx)] = list(val)
-    return X
+def test_category_slots_by_code_point(spark):
+    # Made-up values; the last one sorts after the one before it by code point but not in UTF-16.
+    places = ["b", "B", "a ", "a", "\uffee", "\U0001f3e0"]
+    train = spark.createDataFrame([(p, "x" if i else None) for i, p in enumerate(places * 3)], "location string, kind string")
+    slots = features.category_slots(train.repartition(5), ["location", "kind"])
+    assert slots.counts == {"location": 6, "kind": 1}
+    rows = spark.createDataFrame([(1.5, "a ", "x"), (2.5, "new", None), (3.5, "\U0001f3e0", "x"), (3.5, "\U0001f3e0", "x")],
+                                 "area_z double, location string, kind string")
+    got = sorted((r["values"], r.indices, r.size) for r in features.feature_arrays(rows, slots, ["area"]).collect())
+    assert got == [([1.5, 1.0, 1.0], [0, 1 + 2, 7], 8), ([2.5], [0], 8), ([3.5, 1.0, 1.0], [0, 1 + 5, 7], 8), ([3.5, 1.0, 1.0], [0, 1 + 5, 7], 8)]
+    names = [r.feature for r in features.feature_names(slots, ["area"]).orderBy("position").collect()]
+    assert names == ["area", *(f"location_{p}" for p in sorted(places)), "kind_x"]
+    by_feature = {(r.feature, r.category): (r.slot, r.n_categories) for r in features.slots_by_feature(rows, slots, []).collect()}
+    assert by_feature["location", "new"] == (None, 6) and by_feature["kind", "x"] == (0, 1)
 
 
 @pytest.mark.parametrize("alpha", [0.1, 1.0, 10.0])
 def test_ridge_matches_closed_form(spark, rows, alpha):
     train = rows.filter(~F.col("is_test"))
     model = training.fit_ridge(train, alpha)
-    layout = features.feature_layout(model)
-    enc = features.feature_arrays(model.transform(train), layout).select("indices", "values", "log_price").toPandas()
-    X, y = _design(enc, layout), enc["log_price"].to_numpy()
+    encoded = model.transform(train).select("features", "log_price").collect()
+    X, y = np.array([r.features.toArray() for r in encoded]), np.array([r.log_price for r in encoded])
     xm, ym = X.mean(axis=0), y.mean()
     Xc, yc = X - xm, y - ym
     w = np.linalg.solve(Xc.T @ Xc + alpha * np.eye(X.shape[1]), Xc.T @ yc)
