@@ -60,17 +60,18 @@ def pack_documents(docs: DataFrame, length: str, buckets: int = BUCKETS, token_b
     above the budget is a batch by itself. A NULL length counts as 0. The same
     rows give the same batches.
     """
-    lengths = docs.withColumns({length: F.coalesce(length, F.lit(0)).cast("long"), "_key": F.xxhash64(F.lit(seed), *docs.columns)})
-    lengths = cut_lineage(lengths.withColumn("_bin", length_edge(length)))
-    histogram = lengths.groupBy("_bin").count().orderBy("_bin").toPandas()
+    size = F.coalesce(length, F.lit(0)).cast("long")
+    lengths = docs.select(F.struct(*(size.alias(c) if c == length else c for c in docs.columns)).alias("doc"), size.alias("size"))
+    lengths = cut_lineage(lengths.withColumns({"bin": length_edge("size"), "key": F.xxhash64(F.lit(seed), "doc")}))
+    histogram = lengths.groupBy("bin").count().orderBy("bin").toPandas()
     if histogram.empty:
-        return lengths.select(*docs.columns, F.col("_bin").alias("padded_length"), F.lit("").alias("batch"))
-    edges = optimal_edges(histogram["_bin"].to_numpy(), histogram["count"].to_numpy(), buckets)
-    edge = F.element_at(F.filter(F.array(*(F.lit(e) for e in edges)), lambda e: e >= F.col("_bin")), 1)
-    placed = running_total(lengths.withColumns({"padded_length": edge.cast("long"), "_one": F.lit(1)}), "padded_length", "_key", "_one", "_place")
+        return lengths.select("doc.*", F.col("bin").alias("padded_length"), F.lit("").alias("batch"))
+    edges = optimal_edges(histogram["bin"].to_numpy(), histogram["count"].to_numpy(), buckets)
+    edge = F.element_at(F.filter(F.array(*(F.lit(e) for e in edges)), lambda e: e >= F.col("bin")), 1)
+    placed = running_total(lengths.withColumns({"padded_length": edge.cast("long"), "one": F.lit(1)}), "padded_length", "key", "one", "place")
     rows = F.greatest(F.lit(1), F.floor(F.lit(token_budget) / F.greatest("padded_length", F.lit(1))))
-    batch = F.concat_ws("-", "padded_length", F.floor(F.col("_place") / rows))
-    return placed.withColumn("batch", batch).select(*docs.columns, "padded_length", "batch")
+    batch = F.concat_ws("-", "padded_length", F.floor(F.col("place") / rows))
+    return placed.withColumn("batch", batch).select("doc.*", "padded_length", "batch")
 
 
 def document_batches(docs: DataFrame) -> DataFrame:

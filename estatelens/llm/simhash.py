@@ -108,12 +108,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     ids count as the largest.
     """
     marked = saved(
-        docs.withColumns({"_row": F.monotonically_increasing_id(), "_fp": fingerprint_column(F.col("text"), shingle_words)})
+        docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), fingerprint_column(F.col("text"), shingle_words).alias("fp"))
     )
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("_row").alias("row"))
-    first = marked.groupBy(F.col("_fp").alias("fp")).agg(F.min(order).alias("first"))
+    order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id"), "row")
+    first = marked.groupBy("fp").agg(F.min(order).alias("first"))
     kept = link_fingerprints(first, max_bits).groupBy("component").agg(F.min("first").alias("first"))
-    return marked.join(kept.select(F.col("first.row").alias("_row")), "_row", "left_semi").drop("_row", "_fp")
+    return marked.join(kept.select(F.col("first.row").alias("row")), "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from estatelens.llm import html_text, language_model, mixing, neighbours, packing, quality, simhash, substrings, token_files, toxicity
 
-DOCS = "doc_id long, text string, lang string, source string, n_chars long, row long, fp string, score double"
+DOCS = "doc_id long, text string, lang string, source string, n_chars long, row long, fp string, score double, key string, bin string, _row long, _fp long"
 
 
 def _texts(n: int, seed: int = 1, words: int = 80) -> list[str | None]:
@@ -36,7 +36,7 @@ def _texts(n: int, seed: int = 1, words: int = 80) -> list[str | None]:
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    rows = [(None if i % 17 == 5 else i, t, None, f"s{i % 4}" if i % 7 else None, len(t or ""), i, "x", 1.0) for i, t in enumerate(_texts(60))]
+    rows = [(None if i % 17 == 5 else i, t, None, f"s{i % 4}" if i % 7 else None, len(t or ""), i, "x", 1.0, "x", None, 7, 7) for i, t in enumerate(_texts(60))]
     return spark.createDataFrame([*rows, rows[3], rows[3]], DOCS).repartition(3)
 
 
@@ -197,7 +197,9 @@ def test_bucket_edges_pad_least_and_batches_fit():
 
 
 def test_packing_keeps_every_row_within_budget(docs, empty):
-    rows = packing.pack_documents(docs.select("doc_id", "n_chars"), "n_chars", 4, 500).collect()
+    packed = packing.pack_documents(docs, "n_chars", 4, 500)
+    assert packed.columns == [*docs.columns, "padded_length", "batch"]
+    rows = packed.collect()
     assert len(rows) == docs.count() and all(r.n_chars <= r.padded_length for r in rows)
     batches = Counter(r.batch for r in rows)
     assert all(batches[r.batch] == 1 or batches[r.batch] * r.padded_length <= 500 for r in rows)
