@@ -3,9 +3,10 @@
 The mix is a schedule of equal slots. The points of a golden-ratio sequence,
 mapped through the sources' cumulative target shares, name the source of each
 slot, so that every stretch of the schedule has nearly the target shares. The
-r-th slot of a source takes the r-th of its blocks; the blocks are equal
-stretches of words of the source's shuffled documents, and a source starts
-over when its blocks are used up. All steps are DataFrame operations.
+r-th slot of a source takes the r-th stretch of words of its shuffled
+documents, which start over when they are used up. Slots that the points leave
+a source short of follow at the end, so that each source, however small, gets
+its target to the word. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -18,11 +19,16 @@ from pyspark.sql import functions as F
 from estatelens.llm.common import WORD_PATTERN, read_table, running_total, saved, word_count
 from estatelens.workspace import cut_lineage
 
-GOLDEN = 0.6180339887498949
+#: The golden ratio's fraction, times 2^64.
+GOLDEN = 0x9E3779B97F4A7C15
+#: A slot has at most this many words; small corpora have smaller slots, so that there are ``SLOTS``.
+SLOT_WORDS = 64
 SLOTS = 1 << 17
+#: Slots that are ranked by one task.
+STRETCH = 1 << 17
 #: Cells of the unit interval by which points find their source.
 CELLS = 4096
-#: Sources up to this number are broadcast to the documents; more are joined by a shuffle.
+#: Sources up to this number are broadcast; more are joined by a shuffle.
 BROADCAST_SOURCES = 10_000
 
 
@@ -52,25 +58,37 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return sources.select("source", "number", "source_size", target.alias("target"))
 
 
-def slot_schedule(spark: SparkSession, sources: DataFrame, block_words: int, slots: int, most_passes: int) -> DataFrame:
-    """``slot``, ``number`` of its source, and the ``block`` and ``pass`` it takes."""
-    total = F.sum("target").over(Window.partitionBy())
-    end = F.sum("target").over(Window.orderBy("number")) / total
-    shares = sources.where("target > 0").withColumn("high", end).withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy("number")), F.lit(0.0)))
+def slot_schedule(spark: SparkSession, sources: DataFrame, slot_words: int) -> DataFrame:
+    """``slot``, ``number`` of its source, and its ``rank`` among the slots of that source.
+
+    ``sources`` has ``number`` and ``words``, what each is to have in the mix.
+    """
+    sources = sources.where("words > 0").withColumn("needed", F.ceil(F.col("words") / slot_words))
+    count, slots = sources.agg(F.count(F.lit(1)), F.coalesce(F.sum("needed"), F.lit(0))).first()
+    total = F.sum("words").over(Window.partitionBy())
+    end = F.sum("words").over(Window.orderBy("number")) / total
+    shares = sources.withColumn("high", end).withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy("number")), F.lit(0.0)))
     cells = F.sequence(F.floor(F.col("low") * CELLS), F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS - 1)))
-    shares = shares.withColumn("blocks", F.ceil(F.col("source_size") / block_words)).withColumn("cell", F.explode(cells))
+    shares = shares.withColumn("cell", F.explode(cells))
     # The last source also takes points that rounding leaves above its share.
     last = F.col("number") == F.max("number").over(Window.partitionBy())
-    shares = shares.withColumn("high", F.when(last, 2.0).otherwise(F.col("high")))
-    points = spark.range(slots).withColumn("point", (F.col("id") * GOLDEN + 0.5) % 1.0).withColumn("cell", F.floor(F.col("point") * CELLS))
-    rank = F.row_number().over(Window.partitionBy("number").orderBy("id")) - 1
-    return (
-        points.join(shares, "cell")
-        .where("point >= low and point < high")
-        .withColumn("rank", rank)
-        .select(F.col("id").alias("slot"), "number", (F.col("rank") % F.col("blocks")).alias("block"), F.floor(F.col("rank") / F.col("blocks")).alias("pass"))
-        .where(F.col("pass") < most_passes)
-    )
+    shares = shares.withColumn("high", F.when(last, 2.0).otherwise(F.col("high"))).select("number", "low", "high", "cell")
+    shares = F.broadcast(shares) if count <= BROADCAST_SOURCES else shares
+    # Two short products keep the fraction exact where one long product would lose it.
+    point = F.col("stretch") * (GOLDEN * STRETCH % 2**64 / 2**64) % 1.0 + F.col("id") % STRETCH * (GOLDEN / 2**64) + 0.5
+    points = spark.range(slots).withColumn("stretch", F.shiftright("id", STRETCH.bit_length() - 1)).withColumn("point", point % 1.0)
+    named = points.withColumn("cell", F.floor(F.col("point") * CELLS)).join(shares, "cell").where("point >= low and point < high")
+    earlier = Window.partitionBy("number").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    counts = named.groupBy("number", "stretch").agg(F.count(F.lit(1)).alias("n"))
+    counts = cut_lineage(counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    within = F.row_number().over(Window.partitionBy("number", "stretch").orderBy("id")) - 1
+    ranked = named.withColumn("within", within).join(counts, ["number", "stretch"])
+    ranked = ranked.select(F.col("id").alias("slot"), "number", (F.col("before") + F.col("within")).alias("rank"))
+    given = counts.groupBy("number").agg(F.sum("n").alias("given"))
+    short = sources.join(given, "number", "left").withColumn("given", F.coalesce("given", F.lit(0))).where("given < needed")
+    short = short.withColumn("rank", F.explode(F.sequence("given", F.col("needed") - 1)))
+    place = F.row_number().over(Window.orderBy(F.col("rank") - F.col("given"), "number")) - 1
+    return ranked.unionByName(short.select((place + slots).alias("slot"), "number", "rank"))
 
 
 def mix_sources(
@@ -88,29 +106,31 @@ def mix_sources(
     each part of a document in a slot: ``slot``, ``row``, ``pass``,
     ``from_word`` and ``words``. NULL is a source of its own; documents
     without words are never part of the mix; repeated rows are separate
-    documents. The same rows give the same mix.
+    documents. The same rows give the same mix. There are at least about
+    ``slots`` slots, and more as the corpus grows.
     """
     spark = docs.sparkSession
     key = F.xxhash64(F.lit(seed), "doc.doc_id", "doc.text")
     docs = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
     sized = cut_lineage(docs.select("row", F.col("doc.source").alias("source"), word_count("doc.text").alias("size"), key.alias("key")))
     sources = cut_lineage(source_targets(sized, weights, share, most_passes))
-    facts = sources.agg(F.count(F.lit(1)), F.sum("target")).first()
-    slots = max(slots, 256 * facts[0])
-    block_words = max(1, -int(-(facts[1] or 0) // slots))
-    slots = -int(-(facts[1] or 0) // block_words)
-    named = sources.withColumnRenamed("source", "_source")
+    sources = sources.withColumn("words", F.least(F.ceil("target"), F.col("source_size") * most_passes))
+    facts = sources.agg(F.count(F.lit(1)), F.sum("words")).first()
+    slot_words = min(SLOT_WORDS, max(1, -int(-(facts[1] or 0) // max(slots, 256 * facts[0]))))
+    named = sources.withColumnsRenamed({"source": "_source", "words": "share"})
     named = F.broadcast(named) if facts[0] <= BROADCAST_SOURCES else named
     sized = sized.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source")
-    placed = running_total(sized.where("size > 0").select("row", "number", "size", "key"), "number", "key", "size", "before")
-    first, last = F.floor(F.col("before") / block_words), F.floor((F.col("before") + F.col("size") - 1) / block_words)
+    placed = running_total(sized.where("size > 0 and share > 0").select("row", "number", "size", "key", "source_size", "share"), "number", "key", "size", "before")
+    # Words are counted on through the passes over a source, up to its share of the mix.
+    passes = placed.withColumn("pass", F.explode(F.expr("sequence(0L, (share - 1) div source_size)")))
+    passes = passes.withColumn("at", F.expr("before + pass * source_size")).withColumn("end", F.expr("least(at + size, share)")).where("at < end")
     parts = (
-        placed.withColumn("block", F.explode(F.sequence(first, last)))
-        .withColumn("start", F.greatest(F.col("before"), F.col("block") * block_words))
-        .withColumn("words", F.least(F.col("before") + F.col("size"), (F.col("block") + 1) * block_words) - F.col("start"))
+        passes.withColumn("rank", F.explode(F.expr(f"sequence(at div {slot_words}, (end - 1) div {slot_words})")))
+        .withColumn("start", F.greatest("at", F.col("rank") * slot_words))
+        .withColumn("words", F.least("end", (F.col("rank") + 1) * slot_words) - F.col("start"))
     )
-    mix = parts.join(slot_schedule(spark, sources, block_words, slots, most_passes), ["number", "block"])
-    mix = mix.select("slot", "row", "pass", (F.col("start") - F.col("before")).alias("from_word"), "words")
+    mix = parts.join(slot_schedule(spark, sources, slot_words), ["number", "rank"])
+    mix = mix.select("slot", "row", "pass", (F.col("start") - F.col("at")).alias("from_word"), "words")
     return docs.join(sized.select("row", "size", "source_size", "target"), "row"), mix
 
 

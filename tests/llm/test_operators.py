@@ -178,6 +178,26 @@ def test_mix_meets_targets_and_repeats(docs, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_tiny_sources_get_their_target_beside_a_huge_one(spark):
+    rows = [(i, "word " * 500, "huge") for i in range(400)] + [(1000 + i, "a few words only", f"tiny{i}") for i in range(5)]
+    sized, mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), slots=16)
+    mix = mix.cache()
+    taken = sized.join(mix, "row", "left").groupBy("doc.source").agg(F.sum("words").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(taken) == 6 and all(r.taken == math.ceil(r.target) for r in taken)
+    per_slot = mix.groupBy("slot").agg(F.sum("words").alias("n")).agg(F.max("n"), F.count("n"), F.max("slot")).first()
+    assert per_slot[0] <= mixing.SLOT_WORDS and per_slot[1] >= sum(r.taken for r in taken) / mixing.SLOT_WORDS
+
+
+def test_slots_are_ranked_across_stretches(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH", 64)
+    sources = spark.createDataFrame([(0, 3000), (1, 2), (2, 1000)], "number long, words long")
+    rows = mixing.slot_schedule(spark, sources, 3).orderBy("slot").collect()
+    for number, needed in ((0, 1000), (1, 1), (2, 334)):
+        ranks = [r["rank"] for r in rows if r.number == number]
+        assert ranks[:needed] == list(range(needed)) and len(ranks) <= needed + 10
+    assert len({r.slot for r in rows}) == len(rows)
+
+
 def test_targets_are_capped_and_reshared(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 100), ("c", 890)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes, (3, 1, 2), 1.5, 2).collect()}
