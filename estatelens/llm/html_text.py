@@ -3,7 +3,8 @@
 The pages of a host are merged into one tree of element styles. A node is
 important if its contents differ from page to page and if its elements
 present an article rather than page furniture. Text under nodes of low
-importance is left out of each page.
+importance is left out of each page. What stands on most pages goes even from
+inside an article, and a class name never condemns the bulk of a page.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from estatelens.workspace import cut_lineage
 
 #: A node at or below this importance is left out.
 LEAST_IMPORTANCE = 0.5
+#: Repetition counts as if a node had this many more contents, each on one page: few pages prove little.
+DOUBT = 4
 #: Nodes left out, over all hosts, up to which they are broadcast; more are joined by a shuffle.
 BROADCAST_NODES = 1_000_000
 
@@ -49,13 +52,45 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _INLINE, _VOID, _UNSEEN = set(INLINE), set(VOID), set(UNSEEN)
 
 
-def _presentation(tag: str, names: tuple[str, ...], within: float) -> float:
-    """How far an element presents the article: 1 article, 0 furniture, else as the element around it."""
+def _mark(tag: str, names: tuple[str, ...]) -> str:
+    """What an element says of its contents: ``article``, ``furniture``, ``header``, ``named`` as furniture, or nothing."""
     if tag in ARTICLE_TAGS:
-        return 1.0
-    if tag in FURNITURE_TAGS or (tag == "header" and within < 1) or any(n in FURNITURE_NAMES for n in names):
-        return 0.0
-    return within
+        return "article"
+    if tag in FURNITURE_TAGS:
+        return "furniture"
+    if tag not in ("html", "body") and any(n in FURNITURE_NAMES for n in names):
+        return "named"
+    return "header" if tag == "header" else ""
+
+
+def _presentations(marks: list[tuple[tuple[int, str], ...]], sizes: list[int]) -> list[float]:
+    """How far each block is presented as the article: 1 article, 0 furniture, 0.5 neither.
+
+    ``marks`` are the marked elements around each block, outermost first. The
+    innermost counts. A name does not count on an element that holds most of
+    the page's text, unless there is an article outside it.
+    """
+    held: dict[int, int] = {}
+    articles: dict[int, int] = {}
+    in_articles = 0
+    for around, size in zip(marks, sizes, strict=True):
+        article = any(kind == "article" for _, kind in around)
+        in_articles += size * article
+        for element, kind in around:
+            if kind == "named":
+                held[element] = held.get(element, 0) + size
+                articles[element] = articles.get(element, 0) + size * article
+    wide = {e for e, size in held.items() if 2 * size > sum(sizes) and articles[e] == in_articles}
+    out = []
+    for around in marks:
+        presentation = 0.5
+        for element, kind in around:
+            if kind == "article":
+                presentation = 1.0
+            elif kind == "furniture" or (kind == "header" and presentation < 1) or (kind == "named" and element not in wide):
+                presentation = 0.0
+        out.append(presentation)
+    return out
 
 
 def page_blocks(page: str | None) -> list[tuple[int, float, str]]:
@@ -65,20 +100,22 @@ def page_blocks(page: str | None) -> list[tuple[int, float, str]]:
     ignored, open elements end with the page.
     """
     page = page or ""
-    blocks: list[tuple[int, float, str]] = []
-    stack: list[tuple[str, str, float]] = [("", "", 0.5)]  # tag, style path, presentation (-1: unseen)
+    blocks: list[tuple[int, str]] = []
+    marks: list[tuple[tuple[int, str], ...]] = []
+    stack: list[tuple[str, str, tuple[tuple[int, str], ...] | None]] = [("", "", ())]  # tag, style path, marked elements (None: unseen)
     text: list[str] = []
 
     def end_block() -> None:
         joined = " ".join(html.unescape("".join(text)).split()) if text else ""
         text.clear()
         if joined:
-            _, path, presentation = next(s for s in reversed(stack) if s[0] not in _INLINE)
-            blocks.append((xxhash.xxh3_64_intdigest(path) - (1 << 63), presentation, joined))
+            _, path, around = next(s for s in reversed(stack) if s[0] not in _INLINE)
+            blocks.append((xxhash.xxh3_64_intdigest(path) - (1 << 63), joined))
+            marks.append(around or ())
 
     at = 0
     for found in _TAG.finditer(page):
-        if found.start() > at and stack[-1][2] >= 0:
+        if found.start() > at and stack[-1][2] is not None:
             text.append(page[at : found.start()])
         at = found.end()
         tag = found[3] and found[3].lower()
@@ -107,35 +144,51 @@ def page_blocks(page: str | None) -> list[tuple[int, float, str]]:
                 break
         _, path, within = stack[-1]
         names = tuple(n for m in _NAMES.findall(found[4]) for n in re.split(r"[^a-z0-9]+", "".join(m).lower()) if n) if found[4] else ()
-        seen = -1.0 if within < 0 or tag in _UNSEEN else _presentation(tag, names, within)
-        stack.append((tag, path if inline else f"{path}>{tag}.{'.'.join(names)}", seen))
-    if stack[-1][2] >= 0:
+        if within is None or tag in _UNSEEN:
+            within = None
+        elif mark := _mark(tag, names):
+            within = (*within, (found.start(), mark))
+        stack.append((tag, path if inline else f"{path}>{tag}.{'.'.join(names)}", within))
+    if stack[-1][2] is not None:
         text.append(page[at:])
     end_block()
-    return blocks
+    presentations = _presentations(marks, [len(text) for _, text in blocks])
+    return [(style, presentation, text) for (style, text), presentation in zip(blocks, presentations, strict=True)]
 
 
 def _split_pages(pages: pa.Array) -> pa.Array:
     found = [page_blocks(p.as_py()) for p in pages]
     flat = [b for blocks in found for b in blocks]
-    columns = [pa.array([b[0] for b in flat], pa.int64()), pa.array([b[1] for b in flat], pa.float64()), pa.array([b[2] for b in flat], pa.string())]
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.StructArray.from_arrays(columns, ["style", "presentation", "text"]))
+    stories = [xxhash.xxh3_64_intdigest("\n".join(b[2] for b in blocks if b[1] > 0)) - (1 << 63) for blocks in found]
+    columns = [
+        pa.array([b[0] for b in flat], pa.int64()),
+        pa.array([b[1] for b in flat], pa.float64()),
+        pa.array([b[2] for b in flat], pa.string()),
+        pa.array([s for s, blocks in zip(stories, found, strict=True) for _ in blocks], pa.int64()),
+    ]
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.StructArray.from_arrays(columns, ["style", "presentation", "text", "story"]))
 
 
 def node_importance(blocks: DataFrame) -> DataFrame:
     """``host``, ``style`` and ``importance`` of the nodes of each host's style tree.
 
-    ``blocks`` has ``host``, ``style``, ``presentation`` and ``text``. The
-    entropy of a content over the pages is near 1 if it stands on all of them and 0 if on one; a
-    node's content importance is 1 less their mean. The presentation counts
-    twice as much: copies of an article do not make it furniture.
+    ``blocks`` has ``host``, ``style``, ``presentation``, ``text`` and
+    ``story``, a hash of the page's text outside furniture: copies of a page
+    count once, so that they do not make an article furniture. The entropy of
+    a content over the pages is near 1 if it stands on all of them and 0 if on
+    one. Importance is 1 less the contents' mean entropy, doubled for an
+    article and 0 for furniture.
     """
-    contents = blocks.groupBy("host", "style", F.xxhash64("text").alias("content")).agg(F.count(F.lit(1)).alias("n"), F.min("presentation").alias("presentation"))
+    contents = blocks.groupBy("host", "style", F.xxhash64("text").alias("content")).agg(
+        F.countDistinct("story").alias("n"), F.avg("presentation").alias("presentation")
+    )
     nodes = contents.groupBy("host", "style").agg(
-        F.sum("n").alias("total"), F.sum(F.col("n") * F.log("n")).alias("spread"), F.min("presentation").alias("presentation")
+        F.sum("n").alias("total"),
+        F.sum(F.col("n") * F.log("n")).alias("spread"),
+        (F.sum(F.col("n") * F.col("presentation")) / F.sum("n")).alias("presentation"),
     )
-    entropy = F.when(F.col("total") > 1, F.col("spread") / F.col("total") / F.log("total")).otherwise(0.0)
-    return nodes.select("host", "style", ((1 - entropy + 2 * F.col("presentation")) / 3).alias("importance"))
+    entropy = F.col("spread") / F.col("total") / F.log(F.col("total") + DOUBT)
+    return nodes.select("host", "style", ((1 - entropy) * 2 * F.col("presentation")).alias("importance"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -145,7 +198,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     and character references are decoded. A NULL or empty page has an empty
     text; pages without a host in their url form one site.
     """
-    split = F.arrow_udf(_split_pages, "array<struct<style:bigint,presentation:double,text:string>>")
+    split = F.arrow_udf(_split_pages, "array<struct<style:bigint,presentation:double,text:string,story:bigint>>")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#:]+)", 1)), F.lit(""))
     parsed = saved(pages.select("page_id", "url", host.alias("host"), split("html").alias("blocks")))
     nodes = node_importance(parsed.select("host", F.explode("blocks").alias("block")).select("host", "block.*"))

@@ -268,6 +268,21 @@ def test_repeated_blocks_without_known_names_are_left_out(spark):
     assert {r.text for r in html_text.main_text(pages).collect()} == {f"Story number {i} tells of {i} things" for i in range(30)}
 
 
+def test_contents_outweigh_names(spark):
+    story = "Story number {0} tells at some length of {0} things"
+    pages = {
+        "wrapped": "<body class='has-sidebar'><div class='post'>" + story + "</div></body>",
+        "named": "<body><div class='page menu-open'><div class='post'>" + story + "</div><div class='menu'>Home {0}</div></div></body>",
+        "notice": "<body><article><div class='x7'>Read our terms</div><p>" + story + "</p></article></body>",
+        "copies": "<body><article><p>One story on all pages</p></article><nav>{0}</nav></body>",
+        "comments": "<body><article><p>Short {0}</p></article><div class='comments'>" + story + "</div></body>",
+    }
+    rows = [(i, f"http://{host}/", page.format(i)) for host, page in pages.items() for i in range(30)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    want = {"copies": "One story on all pages", "comments": "Short {0}"}
+    assert {(r.url, r.page_id): r.text for r in found} == {(f"http://{h}/", i): want.get(h, story).format(i) for h in pages for i in range(30)}
+
+
 def test_nearest_vectors(spark, sf01):
     data = spark.read.parquet(f"{sf01}/embeddings.parquet")
     rows = [(r.vec_id, np.array(r.embedding, float)) for r in data.collect()]
