@@ -2,8 +2,11 @@
 
 The filter holds quantised counts of single tokens and token pairs: an n-gram
 of level j is entered once for each level 1 to j, and its count is read back by
-probing the levels in turn until one is missing. The filter has a fixed size and
-is broadcast; smoothed probabilities come from probes alone.
+probing the levels in turn until one is missing. The filter consists of blocks,
+whose number grows with the n-grams, so that every n-gram of a corpus of any
+size is entered. A small filter is broadcast; the blocks of a larger one stay
+spread over the cluster, and the texts' n-grams are sent to them. Smoothed
+probabilities come from probes alone.
 """
 
 from __future__ import annotations
@@ -19,13 +22,16 @@ from pyspark.sql import functions as F
 
 from estatelens.llm.common import in_fold, read_table, saved
 
-#: The filter's size: 256 blocks of 2^20 bits, 32 MB.
-BLOCKS, BLOCK_BITS = 256, 1 << 20
+#: Bits of a filter block, and the entries it is made for: about a third of its bits are then set.
+BLOCK_BITS, BLOCK_ENTRIES = 1 << 20, 1 << 17
+#: The least number of blocks, as a power of two.
+LEAST_BLOCKS = 8
+#: Filters up to this number of blocks (64 MB) are broadcast.
+BROADCAST_BLOCKS = 512
 PROBES = 3
-#: An n-gram is entered if it makes up at least this part of all tokens. There can be no more
-#: n-grams of one order than this number, so the filter's error is bounded for any corpus.
-RAREST = 1 << 23
-MAX_LEVELS = 40
+MAX_LEVELS = 60
+#: Texts whose n-grams are looked up together in a filter that is not broadcast, as a power of two.
+LOOKED_UP = 6
 #: Share of the pair model in a probability; the single-token model has the rest.
 PAIR_SHARE = 0.3
 #: The most frequent tokens, whose counts are broadcast; the others' are joined.
@@ -75,51 +81,54 @@ def ngram_counts(texts: DataFrame, pairs: bool) -> DataFrame:
 
 
 def _places(hashes: np.ndarray, level: int, probe: int) -> np.ndarray:
-    """Bit of an n-gram's entry within its block, which the hash's top byte names."""
+    """Bit of an n-gram's entry within its block, which the hash's top bits name."""
     salt = ((1 + probe) * 0xBF58476D1CE4E5B9 + level * 0x94D049BB133111EB) % 2**64
     return (_mix(hashes + np.uint64(salt)) & np.uint64(BLOCK_BITS - 1)).astype(np.int64)
 
 
 def _enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fill the blocks that a task's n-grams (``hash``, ``level``) belong to."""
-    blocks: dict[int, np.ndarray] = {}
+    """Fill the blocks that a task's n-grams (``block``, ``hash``, ``level``, sorted by block) belong to."""
+    current, bits = None, np.zeros(0, np.uint8)
     for batch in batches:
-        hashes = batch.column(0).to_numpy().view(np.uint64)
-        levels = batch.column(1).to_numpy()
-        names = (hashes >> np.uint64(56)).astype(np.int64)
+        names, hashes, levels = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64), batch.column(2).to_numpy()
         for name in np.unique(names).tolist():
-            bits = blocks.setdefault(name, np.zeros(BLOCK_BITS // 8, np.uint8))
+            if name != current:
+                if current is not None:
+                    yield pa.record_batch([pa.array([current]), pa.array([bits.tobytes()])], ["block", "bits"])
+                current, bits = name, np.zeros(BLOCK_BITS // 8, np.uint8)
             own, top = hashes[names == name], levels[names == name]
             for level in range(1, int(top.max()) + 1):
                 for probe in range(PROBES):
                     at = _places(own[top >= level], level, probe)
                     np.bitwise_or.at(bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
-    for name, bits in blocks.items():
-        yield pa.record_batch([pa.array([name]), pa.array([bits.tobytes()])], ["block", "bits"])
+    if current is not None:
+        yield pa.record_batch([pa.array([current]), pa.array([bits.tobytes()])], ["block", "bits"])
+
+
+def _probe(bits: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Estimated counts of n-grams by repeated membership probes, 0 if not entered; their blocks start at ``starts``."""
+    out = np.zeros(len(hashes))
+    rows = np.arange(len(hashes))
+    for level in range(1, MAX_LEVELS + 1):
+        for probe in range(PROBES):
+            at = _places(hashes[rows], level, probe)
+            rows = rows[(bits[starts[rows] + (at >> 3)] >> (at & 7).astype(np.uint8)) & 1 == 1]
+        if not len(rows):
+            break
+        out[rows] = 1.0 if level == 1 else 1.5 * 2.0 ** (level - 1)
+    return out
 
 
 @dataclass
-class CountFilter:
-    """Quantised n-gram counts: level j stands for ``least * 2**(j-1)`` up to twice that."""
+class CountModel:
+    """Probabilities from quantised n-gram counts: level j stands for ``2**(j-1)`` up to twice that."""
 
-    bits: np.ndarray
-    least: float
     tokens: int
     distinct: int
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Estimated counts by repeated membership probes; 0 for what is not entered."""
-        out = np.zeros(len(hashes))
-        rows = np.arange(len(hashes))
-        block = (hashes >> np.uint64(56)).astype(np.int64) * (BLOCK_BITS // 8)
-        for level in range(1, MAX_LEVELS + 1):
-            for probe in range(PROBES):
-                at = _places(hashes[rows], level, probe)
-                rows = rows[(self.bits[block[rows] + (at >> 3)] >> (at & 7).astype(np.uint8)) & 1 == 1]
-            if not len(rows):
-                break
-            out[rows] = self.least * 2.0 ** (level - 1) * (1.0 if level == 1 and self.least == 1 else 1.5)
-        return out
+        """Estimated counts; 0 for what is not entered."""
+        raise NotImplementedError
 
     def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
         """log10 of each token's probability after the one before it.
@@ -135,22 +144,101 @@ class CountFilter:
         return np.log10(share * pairs / np.maximum(context, 1.0) + (1 - share) * alone)
 
 
-def fit_filter(texts: DataFrame, singles: DataFrame) -> CountFilter:
-    """Enter all frequent enough tokens and pairs of a corpus into a filter; ``singles`` are its token counts."""
-    tokens, distinct = singles.agg(F.sum("n"), F.count(F.lit(1))).first()
-    tokens = tokens or 0
-    least = max(1.0, tokens / RAREST)
-    level = F.least(F.floor(F.log2(F.col("n") / least) + 1e-9) + 1, F.lit(MAX_LEVELS)).cast("int")
-    frequent = singles.unionByName(ngram_counts(texts, pairs=True)).where(F.col("n") >= least).select("hash", level.alias("level"))
-    filled = frequent.repartition(F.shiftrightunsigned("hash", 56)).mapInArrow(_enter, "block long, bits binary").toArrow()
-    bits = np.zeros((BLOCKS, BLOCK_BITS // 8), np.uint8)
+@dataclass
+class CountFilter(CountModel):
+    """Counts from a whole filter of ``2**power`` blocks."""
+
+    bits: np.ndarray
+    power: int
+
+    def counts(self, hashes: np.ndarray) -> np.ndarray:
+        return _probe(self.bits, (hashes >> np.uint64(64 - self.power)).astype(np.int64) * (BLOCK_BITS // 8), hashes)
+
+
+@dataclass
+class FoundCounts(CountModel):
+    """Counts that were looked up before, by sorted hash."""
+
+    hashes: np.ndarray
+    found: np.ndarray
+
+    def counts(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(hashes))
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.found[at], 0.0)
+
+
+def fit_filter(texts: DataFrame, singles: DataFrame) -> tuple[DataFrame, int]:
+    """The blocks (``block``, ``bits``) of a filter with all tokens and pairs of a corpus, and their number as a power of two.
+
+    ``singles`` are the corpus's token counts.
+    """
+    level = F.least(F.floor(F.log2("n") + 1e-9) + 1, F.lit(MAX_LEVELS)).cast("int")
+    entered = saved(singles.unionByName(ngram_counts(texts, pairs=True)).select("hash", level.alias("level")))
+    entries = entered.agg(F.sum("level")).first()[0] or 0
+    power = max(LEAST_BLOCKS, (-(-entries // BLOCK_ENTRIES) - 1).bit_length())
+    named = entered.select(F.shiftrightunsigned("hash", 64 - power).alias("block"), "hash", "level")
+    return saved(named.repartition("block").sortWithinPartitions("block").mapInArrow(_enter, "block long, bits binary")), power
+
+
+def _whole_filter(blocks: DataFrame, power: int, tokens: int, distinct: int) -> CountFilter:
+    filled = blocks.toArrow()
+    bits = np.zeros((1 << power, BLOCK_BITS // 8), np.uint8)
     for block, data in zip(filled["block"].to_pylist(), filled["bits"], strict=True):
-        bits[block] = np.frombuffer(data.as_py(), np.uint8)
-    return CountFilter(bits.ravel(), least, tokens, distinct)
+        bits[block] = np.frombuffer(data.as_buffer(), np.uint8)
+    return CountFilter(tokens, distinct, bits.ravel(), power)
+
+
+def _spread_scores(texts: DataFrame, blocks: DataFrame, power: int, tokens: int, distinct: int) -> DataFrame:
+    """``row`` and ``score`` of texts (``row``, binary ``text``), with the filter's blocks left where they are.
 
+    Some texts at a time send each of their n-grams once to its block, and get
+    the counts back.
+    """
 
-def _scorer(spark: SparkSession, model: CountFilter, frequent: pa.Table) -> Column:
-    """Per text: tokens, the model's log10 probability, and the exact sums over frequent tokens, with the other tokens' hashes."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch.column(0).to_numpy()
+            for group in np.unique(groups).tolist():
+                for hashes, _ in _tokens(batch.column(1).filter(pa.array(groups == group))):
+                    wanted = np.unique(np.r_[np.uint64(END), hashes, _pairs(hashes)])
+                    names = (wanted >> np.uint64(64 - power)).astype(np.int64)
+                    yield pa.record_batch([pa.array(names), pa.array(np.full(len(wanted), group)), pa.array(wanted.view(np.int64))], ["block", "group", "hash"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, bits = None, np.zeros(0, np.uint8)
+        for batch in batches:
+            names, groups, hashes = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2, 3))
+            for name in np.unique(names).tolist():
+                own = np.flatnonzero(names == name)
+                if batch.column(1)[int(own[0])].is_valid:
+                    current, bits = name, np.frombuffer(batch.column(1)[int(own[0])].as_py(), np.uint8)
+                    own = own[1:]
+                if name != current or not len(own):
+                    continue
+                wanted = hashes[own].astype(np.int64)
+                n = _probe(bits, np.zeros(len(own), np.int64), wanted.view(np.uint64))
+                yield pa.record_batch([pa.array(groups[own][n > 0].astype(np.int64)), pa.array(wanted[n > 0]), pa.array(n[n > 0])], ["group", "hash", "n"])
+
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        hashes = found["hash"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        model = FoundCounts(tokens, distinct, hashes[order], found["n"].to_numpy()[order])
+        sums = [np.add.reduceat(model.log_probabilities(t), np.r_[0, np.cumsum(sizes)[:-1]]) for t, sizes in _tokens(texts["text"])]
+        return pa.table({"row": texts["row"], "score": np.concatenate(sums) if sums else np.zeros(0)})
+
+    texts = texts.withColumn("group", F.shiftright("row", LOOKED_UP))
+    asked = texts.select("group", "text").mapInArrow(ask, "block long, group long, hash long")
+    # A block comes before the n-grams that are sent to it. Its own row names no n-gram.
+    meeting = blocks.select("block", "bits", F.lit(-1).cast("long").alias("group"), F.lit(0).cast("long").alias("hash"))
+    meeting = meeting.unionByName(asked.withColumn("bits", F.lit(None).cast("binary"))).repartition("block").sortWithinPartitions("block", "group")
+    found = meeting.mapInArrow(answer, "group long, hash long, n double")
+    return texts.groupBy("group").cogroup(found.groupBy("group")).applyInArrow(score, "row long, score double")
+
+
+def _scorer(spark: SparkSession, model: CountFilter | None, frequent: pa.Table) -> Column:
+    """Per text: tokens, the model's log10 probability (0 without a model), and the exact sums over frequent tokens, with the other tokens' hashes."""
     order = np.argsort(frequent["hash"].to_numpy())
     shared = spark.sparkContext.broadcast((model, frequent["hash"].to_numpy()[order], frequent["n"].to_numpy()[order]))
 
@@ -159,7 +247,7 @@ def _scorer(spark: SparkSession, model: CountFilter, frequent: pa.Table) -> Colu
         parts = []
         for tokens, sizes in _tokens(texts):
             starts = np.r_[0, np.cumsum(sizes)[:-1]]
-            logs = model.log_probabilities(tokens)
+            logs = model.log_probabilities(tokens) if model else np.zeros(len(tokens))
             signed = tokens.view(np.int64)
             at = np.minimum(np.searchsorted(names, signed), max(0, len(names) - 1))
             found = names[at] == signed if len(names) else np.zeros(len(tokens), bool)
@@ -184,21 +272,31 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.where(training).select(F.col("text").cast("binary").alias("text"))
     singles = saved(ngram_counts(texts, pairs=False))
-    model = fit_filter(texts, singles)
+    tokens, distinct = singles.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    blocks, power = fit_filter(texts, singles)
+    spread = 1 << power > BROADCAST_BLOCKS
+    model = None if spread else _whole_filter(blocks, power, tokens, distinct)
     frequent = singles.orderBy(F.desc("n"), "hash").limit(FREQUENT).toArrow()
     found = _scorer(spark, model, frequent)(F.col("text").cast("binary"))
-    scored = saved(docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("doc"), found.alias("found"), F.monotonically_increasing_id().alias("row")))
+    doc = F.struct(*(c for c in docs.columns if c != "text")).alias("doc")
+    rows = docs.select(doc, "text", F.monotonically_increasing_id().alias("row"))
+    rows = saved(rows) if spread else rows
+    scored = saved(rows.select("doc", found.alias("found"), "row"))
     rare = scored.select("row", F.explode("found.rare").alias("hash")).join(singles, "hash", "left")
     sums = rare.groupBy("row").agg(
         F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs")
     )
-    total = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
+    total = float(np.log10(tokens + 0.5 * (distinct + 1)))
     zero = F.lit(0)
-    return scored.select("doc", "row", *(f"found.{c}" for c in ("n_tokens", "score", "n_known", "logs"))).join(sums, "row", "left").select(
+    scored = scored.select("doc", "row", *(f"found.{c}" for c in ("n_tokens", "score", "n_known", "logs")))
+    if spread:
+        scores = _spread_scores(rows.select("row", F.col("text").cast("binary").alias("text")), blocks, power, tokens, distinct)
+        scored = scored.drop("score").join(scores, "row")
+    return scored.join(sums, "row", "left").select(
         "doc",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", zero)).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("rare_logs", zero) - F.col("n_tokens") * total).alias("base_score"),
         "score",
     )

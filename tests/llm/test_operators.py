@@ -241,6 +241,24 @@ def test_language_model_counts_and_exact_base(docs, empty):
     assert language_model.score_texts(empty, training).count() == 0
 
 
+def test_every_ngram_is_entered_and_found_in_a_filter_of_any_size(spark, docs, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_ENTRIES", 4)
+    monkeypatch.setattr(language_model, "BROADCAST_BLOCKS", 1 << 12)
+    texts = docs.select(F.col("text").cast("binary").alias("text"))
+    singles = language_model.ngram_counts(texts, pairs=False)
+    blocks, power = language_model.fit_filter(texts, singles)
+    assert power > language_model.LEAST_BLOCKS
+    model = language_model._whole_filter(blocks, power, 1 << 33, 1)
+    for counts in (singles, language_model.ngram_counts(texts, pairs=True)):
+        rows = counts.toArrow()
+        found, n = model.counts(rows["hash"].to_numpy().view(np.uint64)), rows["n"].to_numpy()
+        assert (found >= n / 2).all() and np.mean(found <= 1.5 * n) > 0.99
+    whole = {r.doc.row: r.score for r in language_model.score_texts(docs, F.lit(True)).collect()}
+    monkeypatch.setattr(language_model, "BROADCAST_BLOCKS", 1)
+    spread = language_model.score_texts(docs, F.lit(True)).collect()
+    assert len(spread) == docs.count() and {r.doc.row: r.score for r in spread} == pytest.approx(whole)
+
+
 def test_language_model_beats_single_tokens_on_held_out_texts(spark, sf01):
     held = language_model.language_model_scores(spark, sf01).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert held[0] > held[1]
