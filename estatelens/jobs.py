@@ -46,7 +46,7 @@ from estatelens.sources import listings as listing_sources
 from estatelens.sources import models as model_io
 from estatelens.sources.listings import clean_listings, load_raw_listings
 from estatelens.sources.tables import read_source_table, read_table, write_table
-from estatelens.workspace import build_once, folder_state, job_dir, path_exists
+from estatelens.workspace import build_once, folder_state, job_dir, path_exists, published_dir
 
 log = logging.getLogger("estatelens")
 
@@ -301,34 +301,49 @@ def _sides(spark: SparkSession, tables_dir: str):
     return training.split_sides(training_rows(spark, tables_dir))
 
 
-def ridge_model(spark: SparkSession, tables_dir: str):
-    """The saved ridge model of this session (fitted on the training rows on first use)."""
+def _published(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """Where models of the files delivered so far are kept for this and later sessions; new files make new models."""
+    state = folder_state(spark, f"{tables_dir.rstrip('/')}/raw_listings.parquet")
+    return published_dir(spark, tables_dir, "models", state, *parts)
+
+
+def ridge_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """The saved ridge model of the delivered files with its metadata, fitted on the training rows on first use."""
     def fit_and_save(tmp: str) -> None:
-        train, _ = _sides(spark, tables_dir)
-        model_io.save_model(training.fit_ridge(train), tmp)
+        train, test = _sides(spark, tables_dir)
+        model = training.fit_ridge(train)
+        m = models.holdout_metrics(model.transform(test)).first()
+        model_io.save_model(model, f"{tmp}/model")
+        model_io.write_metadata(model_io.metadata_frame(
+            spark, models.RIDGE, models.format_params(models.SETTINGS[models.RIDGE]), m["r2_log"], m["rmse_aed"], m["mae_aed"],
+            NUMERICAL_FEATURES, CATEGORICAL_FEATURES), f"{tmp}/model")
 
-    path = job_dir(spark, tables_dir, "ridge", "model")
-    return model_io.load_model(spark, build_once(spark, path, fit_and_save, marker="metadata/_SUCCESS"))
+    path = _published(spark, tables_dir, "ridge")
+    return f"{build_once(spark, path, fit_and_save, marker='model_meta/_SUCCESS')}/model"
+
+
+def ridge_model(spark: SparkSession, tables_dir: str):
+    return model_io.load_model(spark, ridge_model_path(spark, tables_dir))
 
 
 def ridge_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ridge coefficients; the split used for fitting is written beside the model."""
-    out = job_dir(spark, tables_dir, "ridge")
+    """Ridge coefficients; the split used for fitting is written as a table."""
     model = ridge_model(spark, tables_dir)
-    write_table(training_rows(spark, tables_dir).select("listing_id", "is_test"), f"{out}/split")
+    write_table(training_rows(spark, tables_dir).select("listing_id", "is_test"), f"{job_dir(spark, tables_dir, 'ridge')}/split")
     return spark.createDataFrame(models.ridge_terms(model), "position INT, term STRING, coefficient DOUBLE")
 
 
 def fitted_model(spark: SparkSession, tables_dir: str, name: str):
-    """A compared model fitted on all training rows, saved once per session and reused."""
-    if name == "Ridge Regression":
+    """A compared model fitted on all training rows, saved once for each delivery and reused."""
+    if name == models.RIDGE:
         return ridge_model(spark, tables_dir)
+
     def fit_and_save(tmp: str) -> None:
         train, _ = _sides(spark, tables_dir)
-        model_io.save_model(models.model_pipeline(models.default_regressor(name)).fit(train), tmp)
+        model_io.save_model(models.fit_model(name, train), tmp)
 
-    path = job_dir(spark, tables_dir, "fitted", name.lower().replace(" ", "_"))
-    return model_io.load_model(spark, build_once(spark, path, fit_and_save, marker="metadata/_SUCCESS"))
+    path = _published(spark, tables_dir, "fitted", name.lower().replace(" ", "_"))
+    return model_io.load_model(spark, build_once(spark, path, fit_and_save, marker="ensemble/_SUCCESS"))
 
 
 def _test_predictions(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -348,7 +363,7 @@ def gradient_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-fold log RMSE of the ridge model, preprocessing refitted in each fold."""
     train, _ = _sides(spark, tables_dir)
-    pipe = models.model_pipeline(models.default_regressor("Ridge Regression"))
+    pipe = models.model_pipeline(models.RidgeRegression())
     scores = models.cv_fold_metrics(pipe, train, features.N_FOLDS)
     counts = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(counts.values())
@@ -365,12 +380,11 @@ def holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     def build(tmp: str) -> None:
         train, test = _sides(spark, tables_dir)
-        results = [models.evaluate_model(n, models.default_regressor(n), train, test, features.N_FOLDS,
-                                         fitted=fitted_model(spark, tables_dir, n))
+        results = [models.evaluate_model(n, train, test, features.N_FOLDS, fitted=fitted_model(spark, tables_dir, n))
                    for n in MODEL_ORDER]
         write_table(models.comparison_frame(spark, results), tmp)
 
-    return read_table(spark, build_once(spark, job_dir(spark, tables_dir, "comparison", "model_comparison"), build))
+    return read_table(spark, build_once(spark, _published(spark, tables_dir, "comparison"), build))
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -425,36 +439,33 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the ridge model's metadata next to it and read it back."""
-    path = job_dir(spark, tables_dir, "ridge", "model")
-    ridge_model(spark, tables_dir)
-    m = holdout_metrics(spark, tables_dir).first()
-    meta = model_io.metadata_frame(spark, "Ridge Regression", models.format_params({"model__alpha": 1.0}),
-                                   m["r2_log"], m["rmse_aed"], m["mae_aed"], NUMERICAL_FEATURES, CATEGORICAL_FEATURES)
-    model_io.write_metadata(meta, path)
-    return model_io.read_metadata(spark, path)
+    """The metadata that was written next to the ridge model."""
+    return model_io.read_metadata(spark, ridge_model_path(spark, tables_dir))
 
 
-def train_price_model(spark: SparkSession, tables_dir: str, compared: tuple[str, ...] = ("Ridge Regression",)) -> DataFrame:
-    """Compare the named models, tune the winner, and save it with its metadata and test residuals.
+def _price_model(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the tuned price model of the delivered files, trained on first use."""
+    def build(tmp: str) -> None:
+        training.train_price_model(spark, training_rows(spark, tables_dir), tmp, comparison=_comparison(spark, tables_dir))
 
-    Tree ensembles can be named too; on one-hot encoded addresses they take hours.
-    """
-    out = job_dir(spark, tables_dir, "price_model")
-    run = training.train_price_model(spark, training_rows(spark, tables_dir), out, models=list(compared))
-    return model_io.read_metadata(spark, run.model_path)
+    return build_once(spark, _published(spark, tables_dir, "price_model"), build, marker="residuals/_SUCCESS")
+
+
+def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the three regressors, tune the winner, and save it with its metadata and test residuals."""
+    return model_io.read_metadata(spark, f"{_price_model(spark, tables_dir)}/model")
 
 
 def tuned_model_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train, tune and save the price model; return its actual, predicted and residual price per test row."""
+    """Actual, predicted and residual price of the tuned price model per test row."""
     winner = train_price_model(spark, tables_dir).first()["model_name"]
-    rows = read_table(spark, f"{job_dir(spark, tables_dir, 'price_model')}/residuals")
+    rows = read_table(spark, f"{_price_model(spark, tables_dir)}/residuals")
     return rows.select("listing_id", F.lit(winner).alias("model_name"), "actual_aed", "predicted_aed", "residual_aed")
 
 
 def leak_free_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ridge training without the luxury flag: trim bounds from training rows, penalty by CV error."""
-    out = job_dir(spark, tables_dir, "leak_free")
+    out = job_dir(spark, tables_dir, "leak_free", folder_state(spark, f"{tables_dir.rstrip('/')}/raw_listings.parquet"))
     if not path_exists(spark, f"{out}/training_table/_SUCCESS"):
         training.build_training_table(spark, _delivered_raw(spark, tables_dir), clean(spark, tables_dir), out, leak_free=True)
     rows = training.read_training_rows(spark, f"{out}/training_table").drop("is_luxury")
@@ -498,9 +509,8 @@ def implied_price_per_sqft(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_price_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every request with the saved model and write the scored table."""
-    ridge_model(spark, tables_dir)
     return scoring_plan.score_request_table(
-        spark, _requests(spark, tables_dir), job_dir(spark, tables_dir, "ridge", "model"),
+        spark, _requests(spark, tables_dir), ridge_model_path(spark, tables_dir),
         read_source_table(spark, tables_dir, "model_registry"),
         job_dir(spark, tables_dir, "batch_scoring", "scored_requests"))
 
@@ -645,7 +655,6 @@ def request_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def realised_price_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure the saved price model, and asking prices, against registered sales."""
-    ridge_model(spark, tables_dir)
     return scoring_plan.evaluate_on_sales(
         spark, read_source_table(spark, tables_dir, "sold_prices"), clean(spark, tables_dir),
-        job_dir(spark, tables_dir, "ridge", "model"), job_dir(spark, tables_dir, "realised_prices"))
+        ridge_model_path(spark, tables_dir), job_dir(spark, tables_dir, "realised_prices"))

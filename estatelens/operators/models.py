@@ -1,14 +1,16 @@
-"""Price regressors, cross-validation, tuning and diagnostics on MLlib.
+"""Price regressors, cross-validation, tuning and diagnostics.
 
-Every model is a ``Pipeline`` of the preprocessing stages and one
+Ridge is an MLlib ``Pipeline`` of the preprocessing stages and the
 regressor, so fitting it on a fold refits scaling and category slots on
-that fold's training rows only, and the fitted unit saves and loads as one
-``PipelineModel``.
+that fold's training rows only. Forests and boosted trees read category
+codes (:mod:`estatelens.operators.trees`), and the models of all folds grow
+together.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import product
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
@@ -17,23 +19,31 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.operators.features import feature_layout, preprocessing_stages
+from estatelens.operators.features import feature_layout, feature_names, preprocessing_stages
+from estatelens.operators.trees import TreeModels, TreeSetting, grow_boosted, grow_forests
 from estatelens.schema import LABEL, MODEL_ORDER
 
 SEED = 42
-# Deepest tree MLlib grows; stands in for "unlimited depth".
-MAX_TREE_DEPTH = 30
-# Split candidates per continuous feature. The scaled numeric features of
-# this data take a few hundred distinct values at most per bedroom or
-# bathroom count, while area takes many: 256 bins keep splits close to
-# exact thresholds without the memory of one bin per value.
-MAX_BINS = 256
+RIDGE, FOREST, BOOSTING = MODEL_ORDER
+#: The grid that each model is tuned over.
+GRIDS = {
+    RIDGE: {"model__alpha": (0.01, 0.1, 1.0, 10.0, 100.0)},
+    FOREST: {"model__max_depth": (None, 10, 20), "model__min_samples_leaf": (1, 2, 5), "model__n_estimators": (100, 200, 300)},
+    BOOSTING: {"model__learning_rate": (0.05, 0.1, 0.2), "model__max_depth": (3, 4, 5), "model__n_estimators": (100, 200, 300),
+               "model__subsample": (0.8, 1.0)},
+}
+#: What each model is compared with, before tuning.
+SETTINGS = {
+    RIDGE: {"model__alpha": 1.0},
+    FOREST: {"model__max_depth": None, "model__min_samples_leaf": 1, "model__n_estimators": 100},
+    BOOSTING: {"model__learning_rate": 0.1, "model__max_depth": 3, "model__n_estimators": 200, "model__subsample": 1.0},
+}
 
 
 class RidgeRegression(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol,
@@ -75,33 +85,6 @@ class RidgeRegression(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol,
         return lr.fit(dataset)
 
 
-def random_forest(num_trees: int = 100, max_depth: int = MAX_TREE_DEPTH, min_leaf: int = 1,
-                  seed: int = SEED) -> RandomForestRegressor:
-    """Bootstrapped regression forest trying every feature at each split."""
-    return RandomForestRegressor(
-        featuresCol="features", labelCol=LABEL, numTrees=num_trees, maxDepth=max_depth,
-        minInstancesPerNode=min_leaf, featureSubsetStrategy="all", bootstrap=True,
-        subsamplingRate=1.0, maxBins=MAX_BINS, seed=seed, impurity="variance",
-        maxMemoryInMB=256, cacheNodeIds=True, checkpointInterval=10,
-    )
-
-
-def gradient_boosting(n_stages: int = 200, learning_rate: float = 0.1, max_depth: int = 3,
-                      subsample: float = 1.0, seed: int = SEED) -> GBTRegressor:
-    """Squared-loss boosting of shallow trees.
-
-    MLlib's squared loss has gradient 2(y - F), so each tree is fitted to
-    twice the residual; a step size of half the learning rate adds the
-    same ``rate * residual`` per stage.
-    """
-    return GBTRegressor(
-        featuresCol="features", labelCol=LABEL, maxIter=n_stages, stepSize=learning_rate / 2.0,
-        maxDepth=max_depth, subsamplingRate=subsample, lossType="squared", maxBins=MAX_BINS,
-        seed=seed, featureSubsetStrategy="all", cacheNodeIds=True, checkpointInterval=10,
-        maxMemoryInMB=256,
-    )
-
-
 def model_pipeline(regressor, numeric: list[str] | None = None) -> Pipeline:
     """Preprocessing stages followed by the regressor, fitted as one unit.
 
@@ -111,15 +94,23 @@ def model_pipeline(regressor, numeric: list[str] | None = None) -> Pipeline:
     return Pipeline(stages=[*preprocessing_stages(numeric), regressor])
 
 
-def default_regressor(name: str):
-    """The regressor of each compared model, with the settings of the method."""
-    if name == "Ridge Regression":
-        return RidgeRegression(alpha=1.0)
-    if name == "Random Forest":
-        return random_forest()
-    if name == "Gradient Boosting":
-        return gradient_boosting()
-    raise ValueError(f"unknown model {name!r}")
+def grow_trees(name: str, params: dict, train: DataFrame, held_out: list[int | None], numeric: list[str] | None = None) -> TreeModels:
+    """Grow a forest or boosted trees with the given parameters, one model for each fold to leave out (None: none)."""
+    if name == FOREST:
+        settings = [TreeSetting(k, params["model__min_samples_leaf"], params["model__max_depth"]) for k in held_out]
+        return grow_forests(train, settings, params["model__n_estimators"], SEED, numeric)
+    return grow_boosted(train, [TreeSetting(k) for k in held_out], params["model__n_estimators"], params["model__learning_rate"],
+                        params["model__max_depth"], params["model__subsample"], SEED, numeric)
+
+
+def fit_model(name: str, train: DataFrame, numeric: list[str] | None = None, params: dict | None = None):
+    """Fit one of the compared models on all given rows; its ``transform`` adds ``prediction``."""
+    if name not in MODEL_ORDER:
+        raise ValueError(f"unknown model {name!r}")
+    params = params or SETTINGS[name]
+    if name == RIDGE:
+        return model_pipeline(RidgeRegression(alpha=params["model__alpha"]), numeric).fit(train)
+    return grow_trees(name, params, train, [None], numeric)
 
 
 # -- evaluation ------------------------------------------------------------------
@@ -175,13 +166,20 @@ def cv_fold_metrics(pipeline: Pipeline, train: DataFrame, folds: int = 5, metric
         return pool.map(score, range(folds))
 
 
+def tree_fold_errors(models: TreeModels, train: DataFrame, trees: int | None = None, depth: int | None = None) -> list[float]:
+    """Per-fold mean squared log error, each row predicted by the model of its own ``fold``."""
+    scored = models.transform(train, F.col("fold"), trees, depth)
+    errors = scored.groupBy("fold").agg(F.avg((F.col("prediction") - F.col(LABEL)) ** 2).alias("mse"))
+    return [r["mse"] for r in errors.orderBy("fold").collect()]
+
+
 @dataclass
 class ModelResult:
     """One compared model: CV errors on training rows and test-set quality."""
 
     name: str
     cv_rmse_log: list[float]
-    model: PipelineModel
+    model: PipelineModel | TreeModels
     metrics: dict = field(default_factory=dict)
 
     @property
@@ -193,16 +191,18 @@ class ModelResult:
         return float(np.std(self.cv_rmse_log))
 
 
-def evaluate_model(name: str, regressor, train: DataFrame, test: DataFrame, folds: int = 5,
-                   numeric: list[str] | None = None, fitted: PipelineModel | None = None) -> ModelResult:
+def evaluate_model(name: str, train: DataFrame, test: DataFrame, folds: int = 5, numeric: list[str] | None = None,
+                   fitted: PipelineModel | TreeModels | None = None) -> ModelResult:
     """Cross-validate on training rows, fit on all of them, score the test rows.
 
     ``fitted`` is a model already fitted on all the training rows with the
     same settings, to reuse instead of fitting again.
     """
-    pipe = model_pipeline(regressor, numeric)
-    cv = cv_fold_metrics(pipe, train, folds) if folds > 1 else []
-    model = fitted if fitted is not None else pipe.fit(train)
+    if name == RIDGE:
+        cv = cv_fold_metrics(model_pipeline(RidgeRegression(), numeric), train, folds) if folds > 1 else []
+    else:
+        cv = np.sqrt(tree_fold_errors(grow_trees(name, SETTINGS[name], train, list(range(folds)), numeric), train)).tolist()
+    model = fitted if fitted is not None else fit_model(name, train, numeric)
     metrics = holdout_metrics(model.transform(test)).first().asDict()
     return ModelResult(name, cv, model, metrics)
 
@@ -229,39 +229,9 @@ def best_model(comparison: DataFrame) -> DataFrame:
 
 # -- tuning --------------------------------------------------------------------------
 
-def parameter_grid(name: str, regressor) -> tuple[list[dict], list[dict]]:
-    """The search grid of a model, as MLlib param maps and as the method's names.
-
-    Boosting: stages 100/200/300, rate 0.05/0.1/0.2, depth 3/4/5, subsample
-    0.8/1.0. Forest: trees 100/200/300, depth unlimited/10/20, leaf size
-    1/2/5. Ridge: alpha 0.01/0.1/1/10/100.
-    """
-    maps: list[dict] = []
-    names: list[dict] = []
-    if name == "Gradient Boosting":
-        for n in (100, 200, 300):
-            for rate in (0.05, 0.1, 0.2):
-                for depth in (3, 4, 5):
-                    for sub in (0.8, 1.0):
-                        maps.append({regressor.maxIter: n, regressor.stepSize: rate / 2.0,
-                                     regressor.maxDepth: depth, regressor.subsamplingRate: sub})
-                        names.append({"model__learning_rate": rate, "model__max_depth": depth,
-                                      "model__n_estimators": n, "model__subsample": sub})
-    elif name == "Random Forest":
-        for n in (100, 200, 300):
-            for depth in (None, 10, 20):
-                for leaf in (1, 2, 5):
-                    maps.append({regressor.numTrees: n, regressor.maxDepth: depth or MAX_TREE_DEPTH,
-                                 regressor.minInstancesPerNode: leaf})
-                    names.append({"model__max_depth": depth, "model__min_samples_leaf": leaf,
-                                  "model__n_estimators": n})
-    elif name == "Ridge Regression":
-        for a in (0.01, 0.1, 1.0, 10.0, 100.0):
-            maps.append({regressor.alpha: a})
-            names.append({"model__alpha": a})
-    else:
-        raise ValueError(f"unknown model {name!r}")
-    return maps, names
+def parameter_grid(name: str) -> list[dict]:
+    """Every point of a model's search grid."""
+    return [dict(zip(GRIDS[name], values)) for values in product(*GRIDS[name].values())]
 
 
 def format_params(params: dict) -> str:
@@ -275,29 +245,55 @@ class GridResult:
     best_params: dict
     best_index: int
     cv_mse: list[float]
-    model: PipelineModel
+    model: PipelineModel | TreeModels
 
     @property
     def best_cv_rmse(self) -> float:
         return float(np.sqrt(self.cv_mse[self.best_index]))
 
 
+def _tree_grid_errors(name: str, points: list[dict], train: DataFrame, folds: int, numeric: list[str] | None) -> list[float]:
+    """Mean CV error of each grid point.
+
+    Points that differ only in how many trees count share their trees, and in
+    a forest so do points that differ in depth: a shallower tree is the top of
+    the deep one. The largest is grown once and read in part.
+    """
+    read_in_part = {"model__n_estimators"} | ({"model__max_depth"} if name == FOREST else set())
+    errors: dict[int, float] = {}
+    groups: dict[tuple, list[int]] = {}
+    for i, point in enumerate(points):
+        groups.setdefault(tuple(v for k, v in point.items() if k not in read_in_part), []).append(i)
+    for members in groups.values():
+        largest = dict(points[members[0]]) | {"model__n_estimators": max(points[i]["model__n_estimators"] for i in members)}
+        if name == FOREST:
+            largest["model__max_depth"] = None
+        grown = grow_trees(name, largest, train, list(range(folds)), numeric)
+        for i in members:
+            depth = points[i]["model__max_depth"] if name == FOREST else None
+            errors[i] = float(np.mean(tree_fold_errors(grown, train, points[i]["model__n_estimators"], depth)))
+    return [errors[i] for i in range(len(points))]
+
+
 def grid_search(name: str, train: DataFrame, folds: int = 5, grid_points: list[int] | None = None,
                 parallelism: int = 2, numeric: list[str] | None = None) -> GridResult:
     """Five-fold search of a model's grid by lowest mean log MSE, refit on all training rows.
 
     ``grid_points`` selects a subset of the grid by index (all by default).
     """
-    regressor = default_regressor(name)
-    maps, names = parameter_grid(name, regressor)
+    points = parameter_grid(name)
     if grid_points is not None:
-        maps = [maps[i] for i in grid_points]
-        names = [names[i] for i in grid_points]
-    pipe = model_pipeline(regressor, numeric)
-    cv_model = cross_validate(pipe, train, folds, metric="mse", grid=maps, parallelism=parallelism)
-    metrics = list(cv_model.avgMetrics)
-    best = int(np.argmin(metrics))
-    return GridResult(name, names[best], best, metrics, cv_model.bestModel)
+        points = [points[i] for i in grid_points]
+    if name == RIDGE:
+        ridge = RidgeRegression()
+        tuned = cross_validate(model_pipeline(ridge, numeric), train, folds, metric="mse",
+                               grid=[{ridge.alpha: p["model__alpha"]} for p in points], parallelism=parallelism)
+        errors = list(tuned.avgMetrics)
+        best = int(np.argmin(errors))
+        return GridResult(name, points[best], best, errors, tuned.bestModel)
+    errors = _tree_grid_errors(name, points, train, folds, numeric)
+    best = int(np.argmin(errors))
+    return GridResult(name, points[best], best, errors, fit_model(name, train, numeric, points[best]))
 
 
 # -- diagnostics ---------------------------------------------------------------------
@@ -317,15 +313,13 @@ def residuals(predictions: DataFrame, label: str = LABEL, prediction: str = "pre
     return scored.crossJoin(F.broadcast(top))
 
 
-def feature_importance(model: PipelineModel, top: int = 20) -> list[tuple[int, str, float]]:
-    """Top encoded features by impurity importance; none for a linear model."""
-    regressor = model.stages[-1]
-    if not hasattr(regressor, "featureImportances"):
+def feature_importance(model: PipelineModel | TreeModels, top: int = 20) -> list[tuple[int, str, float]]:
+    """Top encoded features by their share of the error that splits on them removed; none for a linear model."""
+    if not isinstance(model, TreeModels):
         return []
-    names = feature_layout(model).names
-    imp = regressor.featureImportances.toArray()
-    order = sorted(range(len(imp)), key=lambda i: (-imp[i], i))[:top]
-    return [(rank + 1, names[i], float(imp[i])) for rank, i in enumerate(order)]
+    named = model.importances().join(feature_names(model.slots, model.numeric), "position")
+    rows = named.orderBy(F.desc("importance"), "position").limit(top).collect()
+    return [(rank + 1, r["feature"], r["importance"]) for rank, r in enumerate(rows)]
 
 
 def ridge_terms(model: PipelineModel) -> list[tuple[int, str, float]]:

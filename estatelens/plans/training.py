@@ -21,13 +21,12 @@ from estatelens.operators.models import (
     ModelResult,
     best_model,
     comparison_frame,
-    default_regressor,
     evaluate_model,
     feature_importance,
     format_params,
     grid_search,
+    fit_model,
     holdout_metrics,
-    model_pipeline,
     residuals,
 )
 from estatelens.plans.profile import stage_counts
@@ -125,7 +124,7 @@ def train_price_model(spark: SparkSession, rows: DataFrame, out_dir: str, folds:
     try:
         if comparison is None:
             results: list[ModelResult] = [
-                evaluate_model(name, default_regressor(name), train, test, folds, numeric)
+                evaluate_model(name, train, test, folds, numeric)
                 for name in (models or MODEL_ORDER)
             ]
             comparison = comparison_frame(spark, results)
@@ -156,4 +155,4 @@ def train_price_model(spark: SparkSession, rows: DataFrame, out_dir: str, folds:
 
 def fit_ridge(train: DataFrame, alpha: float = 1.0):
     """Ridge pipeline (preprocessing and regressor) fitted on the training rows."""
-    return model_pipeline(default_regressor("Ridge Regression").setAlpha(alpha)).fit(train)
+    return fit_model("Ridge Regression", train, params={"model__alpha": alpha})

@@ -1,7 +1,7 @@
 """Saving and loading fitted price models and their metadata.
 
-A model is one ``PipelineModel`` folder (preprocessing and regressor
-together). Its metadata is a one-record JSON table in a folder next to it,
+A model is one folder: a ``PipelineModel`` (preprocessing and regressor
+together), or the tables of a forest or of boosted trees. Its metadata is a one-record JSON table in a folder next to it,
 ``<model>_meta``.
 """
 
@@ -12,22 +12,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.functions.numeric import round_half_even
+from estatelens.operators.features import CategorySlots
+from estatelens.operators.trees import TreeModels
 from estatelens.schema import METADATA_SCHEMA
 from estatelens.workspace import path_exists
 
 
-def save_model(model: PipelineModel, path: str) -> None:
+def save_model(model: PipelineModel | TreeModels, path: str) -> None:
     """Save the fitted unit, replacing any model already in the folder."""
-    model.write().overwrite().save(path)
+    if isinstance(model, TreeModels):
+        _save_trees(model, path)
+    else:
+        model.write().overwrite().save(path)
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel | None:
+def load_model(spark: SparkSession, path: str) -> PipelineModel | TreeModels | None:
     """Load a saved model; a folder without one gives None rather than an error."""
+    if path_exists(spark, f"{path}/ensemble"):
+        return _load_trees(spark, path)
     if not path_exists(spark, f"{path}/metadata"):
         return None
     return PipelineModel.load(path)
 
 
+def _save_trees(model: TreeModels, path: str) -> None:
+    spark = model.subtrees.sparkSession
+    for name, table in {"categories": model.slots.table, "subtrees": model.subtrees,
+                        **{f"splits-{i}": splits for i, splits in enumerate(model.levels)}}.items():
+        table.write.mode("overwrite").parquet(f"{path}/{name}")
+    row = (model.numeric, list(model.slots.counts), list(model.slots.counts.values()), model.start, model.trees, model.forest, len(model.levels))
+    spark.createDataFrame([row], "numeric array<string>, categorical array<string>, counts array<int>, start array<double>, "
+                                 "trees int, forest boolean, levels int").coalesce(1).write.mode("overwrite").json(f"{path}/ensemble")
+
+
+def _load_trees(spark: SparkSession, path: str) -> TreeModels:
+    row = spark.read.json(f"{path}/ensemble").first()
+    slots = CategorySlots(spark.read.parquet(f"{path}/categories"), dict(zip(row["categorical"], row["counts"])))
+    levels = [spark.read.parquet(f"{path}/splits-{i}") for i in range(row["levels"])]
+    return TreeModels(row["numeric"], slots, row["start"], row["trees"], row["forest"], levels, spark.read.parquet(f"{path}/subtrees"))
+
+
 def metadata_path(model_path: str) -> str:
     return f"{model_path.rstrip('/')}_meta"
 

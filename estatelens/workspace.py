@@ -40,6 +40,17 @@ def job_dir(spark: SparkSession, source: str, *parts: str) -> str:
     return "/".join([shared_root(spark), "estatelens", run, tag, *parts])
 
 
+def published_dir(spark: SparkSession, source: str, *parts: str) -> str:
+    """A folder for outputs over one source folder that later sessions find too.
+
+    What lies there is built once and never replaced, so ``parts`` must name the
+    state of the data it comes from.
+    """
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)
+    return "/".join([root.rstrip("/"), "estatelens", "published", tag, *parts])
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the shared checkpoint folder.
 
@@ -50,6 +61,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write a table to the shared folder and read it back, so that it is computed once and outlives any executor."""
+    path = f"{shared_root(df.sparkSession)}/estatelens/{df.sparkSession.sparkContext.applicationId}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm

@@ -12,8 +12,6 @@ import pytest
 
 from estatelens import jobs
 from estatelens.operators import comparables, drift, ranks, versions
-from estatelens.sources import models as model_io
-from estatelens.workspace import job_dir
 
 LISTING = ("listing_id BIGINT, scraped_at TIMESTAMP, price DOUBLE, area_sqft DOUBLE, bedrooms BIGINT, bathrooms BIGINT, "
            "location STRING, property_type STRING, furnished STRING, purpose STRING")
@@ -163,7 +161,7 @@ def test_sales_meet_the_listing_as_last_seen_before(spark, sf001):
 
 def test_residuals_agree_with_the_saved_metadata(spark, sf001):
     rows = jobs.tuned_model_residuals(spark, sf001).toPandas()
-    saved = model_io.read_metadata(spark, f"{job_dir(spark, sf001, 'price_model')}/model").first()
+    saved = jobs.train_price_model(spark, sf001).first()
     assert not rows.isna().any().any() and set(rows.model_name) == {saved.model_name}
     assert round(float((rows.residual_aed**2).mean() ** 0.5)) == saved.test_rmse_aed
     assert round(float(rows.residual_aed.abs().mean())) == saved.test_mae_aed

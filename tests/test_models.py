@@ -112,18 +112,43 @@ def test_metadata_roundtrip(spark, tmp_path):
 def test_tree_models_are_sane(spark, rows):
     train, test = training.split_sides(rows)
     lo, hi = [float(v) for v in train.agg(F.min("log_price"), F.max("log_price")).first()]
-    forest = models.model_pipeline(models.random_forest(num_trees=10)).fit(train)
+    forest = models.fit_model(models.FOREST, train, params=models.SETTINGS[models.FOREST] | {"model__n_estimators": 10})
     preds = [r.prediction for r in forest.transform(test).collect()]
     assert all(lo <= p <= hi for p in preds)
     imp = models.feature_importance(forest)
     assert imp and all(imp[i][2] >= imp[i + 1][2] for i in range(len(imp) - 1))
     assert sum(x[2] for x in imp) <= 1 + 1e-9
-    boost = models.model_pipeline(models.gradient_boosting(n_stages=30)).fit(train)
+    boost = models.fit_model(models.BOOSTING, train, params=models.SETTINGS[models.BOOSTING] | {"model__n_estimators": 30})
     r2 = models.holdout_metrics(boost.transform(test)).first().r2_log
     assert r2 > 0.5
     assert models.feature_importance(training.fit_ridge(train)) == []
 
 
+@pytest.mark.parametrize("name", [models.FOREST, models.BOOSTING])
+def test_every_point_of_a_tree_grid_is_scored(rows, monkeypatch, name):
+    small = {k: v[:2] for k, v in models.GRIDS[name].items()} | {"model__n_estimators": (2, 4)}
+    monkeypatch.setitem(models.GRIDS, name, small)
+    train, test = training.split_sides(rows)
+    found = models.grid_search(name, train)
+    points = models.parameter_grid(name)
+    assert len(found.cv_mse) == len(points) == 2 ** len(small) and found.best_params == points[found.best_index]
+    assert found.cv_mse[found.best_index] == min(found.cv_mse)
+    # One point by itself: trees grown with its own settings only.
+    i = len(points) - 2
+    alone = models.tree_fold_errors(models.grow_trees(name, points[i], train, list(range(5))), train)
+    assert np.mean(alone) == pytest.approx(found.cv_mse[i])
+    assert found.model.transform(test).filter("prediction IS NULL").isEmpty()
+
+
+def test_saved_trees_predict_the_same(spark, rows, tmp_path):
+    train, test = training.split_sides(rows)
+    for name in (models.FOREST, models.BOOSTING):
+        model = models.fit_model(name, train, params=models.SETTINGS[name] | {"model__n_estimators": 3})
+        model_io.save_model(model, f"{tmp_path}/{name}")
+        again = model_io.load_model(spark, f"{tmp_path}/{name}")
+        assert again.transform(test).exceptAll(model.transform(test)).isEmpty()
+
+
 def test_best_model_tie_goes_to_earlier(spark):
     comp = spark.createDataFrame([("Gradient Boosting", 0.9), ("Random Forest", 0.9), ("Ridge Regression", None)],
                                  "model_name string, test_r2 double")
