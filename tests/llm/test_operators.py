@@ -352,6 +352,30 @@ def test_toxicity_on_held_out_rows(spark, sf01, docs, empty):
     assert toxicity.drop_toxic(empty, marks).count() == 0
 
 
+def test_copies_of_toxic_examples_are_found(spark):
+    # Made-up words: toxic examples have no word in common, and one text was labelled sixty times.
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=8))
+    common = [word() for _ in range(150)]
+    def text(rare: int) -> str:
+        return " ".join(rng.choices(common, k=60) + [word() for _ in range(rare)])
+    shared = text(5)
+    rows = [(i, text(12) if i < 60 else shared if i < 120 else text(6)) for i in range(420)]
+    labels = spark.createDataFrame([(i, int(i < 120)) for i in range(420)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    score = lambda text: model.score(text.encode())[0]
+    assert min(score(t) for _, t in rows[:120]) > 0.5
+    assert max(score(t) for _, t in rows[120:]) < 0.5
+    assert max(score(text(6)) for _ in range(100)) < 0.5
+
+
+def test_toxic_rows_are_caught_on_held_out_rows(spark, sf01):
+    labels = spark.read.parquet(f"{sf01}/labels.parquet")
+    scored = toxicity.toxicity_scores(spark, sf01).join(labels, "doc_id").where("held_out")
+    by_label = {r.toxic: r.share for r in scored.groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
+    assert by_label[1] >= 0.6 and by_label[0] <= 0.05
+
+
 def test_pipeline_runs_all_stages(spark, sf001):
     import corpus_pipeline
 
