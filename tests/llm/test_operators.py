@@ -7,6 +7,7 @@ import io
 import itertools
 import math
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -352,6 +353,28 @@ def test_toxicity_on_held_out_rows(spark, sf01, docs, empty):
     assert toxicity.drop_toxic(empty, marks).count() == 0
 
 
+def test_notices_go_and_stories_stay(spark):
+    # Made-up hosts: one has its notice inside the article, the other has four notices and no article element.
+    notice = "".join(f"<p>Read notice {k} of this site</p>" for k in range(4))
+    rows = [(i, "http://one.example/a", f"<article><h1>Day {i}</h1><p>Story {i} begins</p><p>Please be kind</p><p>Story {i} ends</p></article>") for i in range(30)]
+    rows += [(100 + i, "http://two.example/a", f"<body>{notice}<p>Only story {i} is here</p></body>") for i in range(30)]
+    found = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Day {i}\nStory {i} begins\nStory {i} ends" for i in range(30))
+    assert all(found[100 + i] == f"Only story {i} is here" for i in range(30))
+
+
+@pytest.mark.parametrize("piece", ["a <b ", "a <b \"", "a <!b ", "<a '>", "<script>", "<!--", "</p", "<p title=\""])
+def test_broken_pages_are_read_once(piece):
+    start = time.monotonic()
+    html_text.page_blocks(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - start < 5
+
+
+def test_tags_with_quotes_and_scripts():
+    page = "<p title='a > b'>One</p><script>if (a < b) '</p>'</script><p>Two <b>and</b> three</p><!-- <p>no</p> --> <i class=x>end"
+    assert [b[2] for b in html_text.page_blocks(page)] == ["One", "Two and three", "end"]
+
+
 def test_copies_of_toxic_examples_are_found(spark):
     # Made-up words: toxic examples have no word in common, and one text was labelled sixty times.
     rng = random.Random(9)
