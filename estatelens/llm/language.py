@@ -23,11 +23,11 @@ from estatelens.llm.common import in_fold, read_table
 LENGTHS = (2, 3, 4)
 BUCKET_BITS = 16
 DIMENSIONS = 16
-EPOCHS = 12
+EPOCHS = 10
 RATE = 20.0
 BATCH = 64
 #: Labelled texts that the model learns from, about so many of each language.
-TEXTS_PER_LANGUAGE = 1500
+TEXTS_PER_LANGUAGE = 500
 #: Share of right answers that trusted predictions must reach on texts kept out of the learning.
 PRECISION = 0.99
 #: Code points that are hashed at a time; a long text is worked through in such pieces.
@@ -131,7 +131,8 @@ def _descend(examples: list, labels: np.ndarray, n_languages: int, seed: int) ->
         bucket = np.concatenate([examples[i][0] for i in chosen])
         share = np.concatenate([examples[i][1] for i in chosen]).astype(float)
         seen = np.maximum(sizes.astype(float) ** -rng.random(len(chosen)), 8 / sizes)
-        share *= rng.random(len(share)) < seen[of]
+        kept = rng.random(len(share)) < seen[of]
+        of, bucket, share = of[kept], bucket[kept], share[kept]
         share /= np.maximum(np.bincount(of, share, len(chosen)), 1e-9)[of]
         hidden = np.stack([np.bincount(of, share * embeddings[bucket, d], len(chosen)) for d in range(DIMENSIONS)], 1)
         slope = _softmax(hidden @ weights + bias)
