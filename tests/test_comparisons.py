@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from estatelens import jobs
 from estatelens.operators import comparables, drift, ranks, versions
@@ -174,3 +175,16 @@ def test_model_rows_push_their_bounds_into_the_scan(spark, sf001, capsys):
         rows.explain("formatted")
         plan = capsys.readouterr().out
         assert "GreaterThan(price,100000.0)" in plan and "LessThan(area_sqft,50000.0)" in plan
+
+
+def test_new_files_make_a_new_model(spark, sf001, tmp_path):
+    folder = str(tmp_path / "tables")
+    listings = spark.read.parquet(f"{sf001}/raw_listings.parquet")
+    listings.write.parquet(f"{folder}/raw_listings.parquet")
+    before = jobs.ridge_regression(spark, folder).count()
+    # The same listings at places made up for the test.
+    moved = listings.withColumn("address", F.concat("address", F.lit(" II"))).withColumn("listing_id", F.col("listing_id") + 10**9)
+    moved.write.mode("append").parquet(f"{folder}/raw_listings.parquet")
+    terms = {r.term for r in jobs.ridge_regression(spark, folder).collect()}
+    names = jobs.feature_vector(spark, folder).first().feature_names
+    assert len(terms) > before and terms == {"intercept", *names}
