@@ -25,6 +25,7 @@ from estatelens.operators import (
     profiling,
     quality,
     reports,
+    ridge,
     scoring,
     versions,
 )
@@ -318,7 +319,7 @@ def ridge_model_path(spark: SparkSession, tables_dir: str) -> str:
             spark, models.RIDGE, models.format_params(models.SETTINGS[models.RIDGE]), m["r2_log"], m["rmse_aed"], m["mae_aed"],
             NUMERICAL_FEATURES, CATEGORICAL_FEATURES), f"{tmp}/model")
 
-    path = _published(spark, tables_dir, "ridge")
+    path = _published(spark, tables_dir, "ridge_equation")
     return f"{build_once(spark, path, fit_and_save, marker='model_meta/_SUCCESS')}/model"
 
 
@@ -330,7 +331,7 @@ def ridge_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ridge coefficients; the split used for fitting is written as a table."""
     model = ridge_model(spark, tables_dir)
     write_table(training_rows(spark, tables_dir).select("listing_id", "is_test"), f"{job_dir(spark, tables_dir, 'ridge')}/split")
-    return spark.createDataFrame(models.ridge_terms(model), "position INT, term STRING, coefficient DOUBLE")
+    return model.terms()
 
 
 def fitted_model(spark: SparkSession, tables_dir: str, name: str):
@@ -361,13 +362,12 @@ def gradient_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-fold log RMSE of the ridge model, preprocessing refitted in each fold."""
+    """Per-fold log RMSE of the ridge model, with scaling and categories of the other folds only."""
     train, _ = _sides(spark, tables_dir)
-    pipe = models.model_pipeline(models.RidgeRegression())
-    scores = models.cv_fold_metrics(pipe, train, features.N_FOLDS)
-    counts = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(counts.values())
-    rows = [("Ridge Regression", k, total - counts.get(k, 0), counts.get(k, 0), s) for k, s in enumerate(scores)]
+    totals = ridge.ridge_totals(train, features.N_FOLDS)
+    errors = totals.errors([models.SETTINGS[models.RIDGE]["model__alpha"]])[:, 0]
+    sizes = totals.fold_sizes
+    rows = [(models.RIDGE, k, sum(sizes) - n, n, float(e) ** 0.5 if n else None) for k, (n, e) in enumerate(zip(sizes, errors))]
     return spark.createDataFrame(rows, "model_name STRING, fold INT, n_fit BIGINT, n_held_out BIGINT, rmse_log DOUBLE")
 
 

@@ -1,31 +1,22 @@
 """Price regressors, cross-validation, tuning and diagnostics.
 
-Ridge is an MLlib ``Pipeline`` of the preprocessing stages and the
-regressor, so fitting it on a fold refits scaling and category slots on
-that fold's training rows only. Forests and boosted trees read category
-codes (:mod:`estatelens.operators.trees`), and the models of all folds grow
-together.
+Ridge models of all folds and penalties come from one reading of the training
+rows (:mod:`estatelens.operators.ridge`); scaling and category lists are those of
+each fold's own training rows. Forests and boosted trees read category codes
+(:mod:`estatelens.operators.trees`), and the models of all folds grow together.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 from itertools import product
-from multiprocessing.pool import ThreadPool
 
 import numpy as np
-from pyspark import keyword_only
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.operators.features import feature_layout, feature_names, preprocessing_stages
+from estatelens.operators.features import feature_names
+from estatelens.operators.ridge import RidgeModel, ridge_totals
 from estatelens.operators.trees import TreeModels, TreeSetting, grow_boosted, grow_forests
 from estatelens.schema import LABEL, MODEL_ORDER
 
@@ -46,54 +37,6 @@ SETTINGS = {
 }
 
 
-class RidgeRegression(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol,
-                      DefaultParamsReadable, DefaultParamsWritable):
-    """L2-penalised least squares: minimise SSE + alpha * sum(w^2), intercept free.
-
-    MLlib scales its penalty by the label's deviation and the row count, so
-    each fit first measures them on its own training rows and sets
-    ``regParam = alpha * sd(label) / n``; the result is the stock
-    ``LinearRegressionModel``. Up to 4,096 features use the exact normal
-    equations, wider inputs L-BFGS.
-    """
-
-    alpha = Param(Params._dummy(), "alpha", "L2 penalty on the coefficients", TypeConverters.toFloat)
-
-    @keyword_only
-    def __init__(self, *, alpha: float = 1.0, featuresCol: str = "features", labelCol: str = LABEL,
-                 predictionCol: str = "prediction") -> None:
-        super().__init__()
-        self._setDefault(alpha=1.0, featuresCol="features", labelCol=LABEL, predictionCol="prediction")
-        self._set(**self._input_kwargs)
-
-    def setAlpha(self, value: float) -> "RidgeRegression":
-        return self._set(alpha=value)
-
-    def getAlpha(self) -> float:
-        return self.getOrDefault(self.alpha)
-
-    def _fit(self, dataset: DataFrame):
-        label = self.getLabelCol()
-        stats = dataset.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(F.col(label)).alias("sd")).first()
-        n, sd = int(stats["n"]), float(stats["sd"] or 0.0)
-        reg = self.getAlpha() * sd / n if n > 0 and sd > 0 else 0.0
-        lr = LinearRegression(
-            featuresCol=self.getFeaturesCol(), labelCol=label, predictionCol=self.getPredictionCol(),
-            regParam=reg, elasticNetParam=0.0, standardization=False, fitIntercept=True,
-            solver="auto", maxIter=1000, tol=1e-12,
-        )
-        return lr.fit(dataset)
-
-
-def model_pipeline(regressor, numeric: list[str] | None = None) -> Pipeline:
-    """Preprocessing stages followed by the regressor, fitted as one unit.
-
-    ``numeric`` overrides the scaled numeric features (for example without
-    the luxury flag).
-    """
-    return Pipeline(stages=[*preprocessing_stages(numeric), regressor])
-
-
 def grow_trees(name: str, params: dict, train: DataFrame, held_out: list[int | None], numeric: list[str] | None = None) -> TreeModels:
     """Grow a forest or boosted trees with the given parameters, one model for each fold to leave out (None: none)."""
     if name == FOREST:
@@ -109,7 +52,7 @@ def fit_model(name: str, train: DataFrame, numeric: list[str] | None = None, par
         raise ValueError(f"unknown model {name!r}")
     params = params or SETTINGS[name]
     if name == RIDGE:
-        return model_pipeline(RidgeRegression(alpha=params["model__alpha"]), numeric).fit(train)
+        return ridge_totals(train, 1, numeric).model(params["model__alpha"])
     return grow_trees(name, params, train, [None], numeric)
 
 
@@ -131,41 +74,6 @@ def holdout_metrics(predictions: DataFrame, label: str = LABEL, prediction: str
     )
 
 
-def cross_validate(pipeline: Pipeline, train: DataFrame, folds: int = 5, metric: str = "rmse",
-                   grid: list | None = None, parallelism: int = 1):
-    """K-fold cross-validation on the ``fold`` column of the training rows.
-
-    Preprocessing refits inside each fold. Returns the fitted
-    ``CrossValidatorModel``; ``avgMetrics`` and ``stdMetrics`` hold the
-    mean and population deviation of the per-fold metric for each grid
-    point.
-    """
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=grid or [{}],
-        evaluator=RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName=metric),
-        numFolds=folds, foldCol="fold", parallelism=parallelism, collectSubModels=False, seed=SEED,
-    )
-    return cv.fit(train)
-
-
-def cv_fold_metrics(pipeline: Pipeline, train: DataFrame, folds: int = 5, metric: str = "rmse",
-                    parallelism: int = 3) -> list[float]:
-    """Per-fold metric of one pipeline, each fold fitted on the other folds.
-
-    Folds are fitted from a small thread pool, so the scheduler can overlap
-    one fold's driver-side work with another's tasks.
-    """
-    evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName=metric)
-
-    def score(k: int) -> float:
-        model = pipeline.copy().fit(train.filter(F.col("fold") != k))
-        return float(evaluator.evaluate(model.transform(train.filter(F.col("fold") == k))))
-
-    with ThreadPool(max(1, min(parallelism, folds))) as pool:
-        return pool.map(score, range(folds))
-
-
 def tree_fold_errors(models: TreeModels, train: DataFrame, trees: int | None = None, depth: int | None = None) -> list[float]:
     """Per-fold mean squared log error, each row predicted by the model of its own ``fold``."""
     scored = models.transform(train, F.col("fold"), trees, depth)
@@ -179,7 +87,7 @@ class ModelResult:
 
     name: str
     cv_rmse_log: list[float]
-    model: PipelineModel | TreeModels
+    model: RidgeModel | TreeModels
     metrics: dict = field(default_factory=dict)
 
     @property
@@ -192,14 +100,16 @@ class ModelResult:
 
 
 def evaluate_model(name: str, train: DataFrame, test: DataFrame, folds: int = 5, numeric: list[str] | None = None,
-                   fitted: PipelineModel | TreeModels | None = None) -> ModelResult:
+                   fitted: RidgeModel | TreeModels | None = None) -> ModelResult:
     """Cross-validate on training rows, fit on all of them, score the test rows.
 
     ``fitted`` is a model already fitted on all the training rows with the
     same settings, to reuse instead of fitting again.
     """
     if name == RIDGE:
-        cv = cv_fold_metrics(model_pipeline(RidgeRegression(), numeric), train, folds) if folds > 1 else []
+        totals, alpha = ridge_totals(train, folds, numeric), SETTINGS[RIDGE]["model__alpha"]
+        cv = np.sqrt(totals.errors([alpha])[:, 0]).tolist() if folds > 1 else []
+        fitted = fitted if fitted is not None else totals.model(alpha)
     else:
         cv = np.sqrt(tree_fold_errors(grow_trees(name, SETTINGS[name], train, list(range(folds)), numeric), train)).tolist()
     model = fitted if fitted is not None else fit_model(name, train, numeric)
@@ -245,7 +155,7 @@ class GridResult:
     best_params: dict
     best_index: int
     cv_mse: list[float]
-    model: PipelineModel | TreeModels
+    model: RidgeModel | TreeModels
 
     @property
     def best_cv_rmse(self) -> float:
@@ -276,7 +186,7 @@ def _tree_grid_errors(name: str, points: list[dict], train: DataFrame, folds: in
 
 
 def grid_search(name: str, train: DataFrame, folds: int = 5, grid_points: list[int] | None = None,
-                parallelism: int = 2, numeric: list[str] | None = None) -> GridResult:
+                numeric: list[str] | None = None) -> GridResult:
     """Five-fold search of a model's grid by lowest mean log MSE, refit on all training rows.
 
     ``grid_points`` selects a subset of the grid by index (all by default).
@@ -285,12 +195,10 @@ def grid_search(name: str, train: DataFrame, folds: int = 5, grid_points: list[i
     if grid_points is not None:
         points = [points[i] for i in grid_points]
     if name == RIDGE:
-        ridge = RidgeRegression()
-        tuned = cross_validate(model_pipeline(ridge, numeric), train, folds, metric="mse",
-                               grid=[{ridge.alpha: p["model__alpha"]} for p in points], parallelism=parallelism)
-        errors = list(tuned.avgMetrics)
+        totals, alphas = ridge_totals(train, folds, numeric), [p["model__alpha"] for p in points]
+        errors = np.nanmean(totals.errors(alphas), axis=0).tolist()
         best = int(np.argmin(errors))
-        return GridResult(name, points[best], best, errors, tuned.bestModel)
+        return GridResult(name, points[best], best, errors, totals.model(alphas[best]))
     errors = _tree_grid_errors(name, points, train, folds, numeric)
     best = int(np.argmin(errors))
     return GridResult(name, points[best], best, errors, fit_model(name, train, numeric, points[best]))
@@ -313,18 +221,10 @@ def residuals(predictions: DataFrame, label: str = LABEL, prediction: str = "pre
     return scored.crossJoin(F.broadcast(top))
 
 
-def feature_importance(model: PipelineModel | TreeModels, top: int = 20) -> list[tuple[int, str, float]]:
+def feature_importance(model: RidgeModel | TreeModels, top: int = 20) -> list[tuple[int, str, float]]:
     """Top encoded features by their share of the error that splits on them removed; none for a linear model."""
     if not isinstance(model, TreeModels):
         return []
     named = model.importances().join(feature_names(model.slots, model.numeric), "position")
     rows = named.orderBy(F.desc("importance"), "position").limit(top).collect()
     return [(rank + 1, r["feature"], r["importance"]) for rank, r in enumerate(rows)]
-
-
-def ridge_terms(model: PipelineModel) -> list[tuple[int, str, float]]:
-    """Intercept (position -1) and one coefficient per encoded feature."""
-    lr = model.stages[-1]
-    names = feature_layout(model).names
-    coef = lr.coefficients.toArray()
-    return [(-1, "intercept", float(lr.intercept))] + [(i, n, float(c)) for i, (n, c) in enumerate(zip(names, coef))]

@@ -1,18 +1,19 @@
 """Pricing whole tables of requests (or listings) with a saved model.
 
-Scoring is a narrow transformation: the saved pipeline is applied row by
-row inside each partition, so it needs no shuffle and scales with the
-number of requests. The one registry row that supplies the error band is
+The saved model adds its terms to each row and looks up the address's in its
+table of coefficients, a join that Spark broadcasts while the table is small.
+The one registry row that supplies the error band is
 a fixed-size lookup turned into literals.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions.numeric import request_bedroom_bucket, safe_ratio
+from estatelens.operators.ridge import RidgeModel
+from estatelens.operators.trees import TreeModels
 from estatelens.schema import CATEGORICAL_FEATURES, FORM_AREA_SQFT, FORM_BATHROOMS, FORM_BEDROOMS, NUMERICAL_FEATURES
 
 FEATURES = NUMERICAL_FEATURES + CATEGORICAL_FEATURES
@@ -44,7 +45,7 @@ def request_features(requests: DataFrame, key: str = "request_id", keep: tuple[s
     )
 
 
-def predict_log_price(features: DataFrame, model: PipelineModel) -> DataFrame:
+def predict_log_price(features: DataFrame, model: RidgeModel | TreeModels) -> DataFrame:
     """Apply the saved pipeline; ``predicted_log_price`` is NULL when any input is missing."""
     complete = F.lit(True)
     for c in FEATURES:
@@ -56,7 +57,7 @@ def predict_log_price(features: DataFrame, model: PipelineModel) -> DataFrame:
     ).drop("prediction")
 
 
-def predict_price(features: DataFrame, model: PipelineModel) -> DataFrame:
+def predict_price(features: DataFrame, model: RidgeModel | TreeModels) -> DataFrame:
     """Add the model's log output and the price in currency, exp(x) - 1 with no bias correction."""
     return predict_log_price(features, model).withColumn(
         "predicted_price_aed", F.expm1(F.col("predicted_log_price")))

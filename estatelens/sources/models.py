@@ -1,38 +1,56 @@
 """Saving and loading fitted price models and their metadata.
 
-A model is one folder: a ``PipelineModel`` (preprocessing and regressor
-together), or the tables of a forest or of boosted trees. Its metadata is a one-record JSON table in a folder next to it,
-``<model>_meta``.
+A model is one folder: the equation of a ridge model with its table of
+coefficients, or the tables of a forest or of boosted trees. Its metadata is a
+one-record JSON table in a folder next to it, ``<model>_meta``.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.functions.numeric import round_half_even
 from estatelens.operators.features import CategorySlots
+from estatelens.operators.ridge import NumericTerm, RidgeModel
 from estatelens.operators.trees import TreeModels
 from estatelens.schema import METADATA_SCHEMA
 from estatelens.workspace import path_exists
 
 
-def save_model(model: PipelineModel | TreeModels, path: str) -> None:
+def save_model(model: RidgeModel | TreeModels, path: str) -> None:
     """Save the fitted unit, replacing any model already in the folder."""
     if isinstance(model, TreeModels):
         _save_trees(model, path)
     else:
-        model.write().overwrite().save(path)
+        _save_ridge(model, path)
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel | TreeModels | None:
+def load_model(spark: SparkSession, path: str) -> RidgeModel | TreeModels | None:
     """Load a saved model; a folder without one gives None rather than an error."""
     if path_exists(spark, f"{path}/ensemble"):
         return _load_trees(spark, path)
-    if not path_exists(spark, f"{path}/metadata"):
-        return None
-    return PipelineModel.load(path)
+    if path_exists(spark, f"{path}/equation"):
+        return _load_ridge(spark, path)
+    return None
+
+
+EQUATION = ("categorical array<string>, intercept double, wide string, "
+            "numeric array<struct<feature: string, mean: double, deviation: double, coefficient: double>>, "
+            "narrow map<string, map<string, double>>")
+
+
+def _save_ridge(model: RidgeModel, path: str) -> None:
+    model.effects.write.mode("overwrite").parquet(f"{path}/effects")
+    numeric = [(t.feature, t.mean, t.deviation, t.coefficient) for t in model.numeric]
+    row = (model.categorical, model.intercept, model.wide, numeric, model.narrow)
+    model.effects.sparkSession.createDataFrame([row], EQUATION).coalesce(1).write.mode("overwrite").parquet(f"{path}/equation")
+
+
+def _load_ridge(spark: SparkSession, path: str) -> RidgeModel:
+    row = spark.read.schema(EQUATION).parquet(f"{path}/equation").first()
+    return RidgeModel(row["categorical"], row["intercept"], [NumericTerm(*t) for t in row["numeric"]], row["narrow"], row["wide"],
+                      spark.read.schema("category string, coefficient double").parquet(f"{path}/effects"))
 
 
 def _save_trees(model: TreeModels, path: str) -> None:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from estatelens.operators.ridge import RidgeModel
 from estatelens.operators.scoring import (
     predict_price,
     request_features,
     with_implied_price_per_sqft,
     with_price_band,
 )
+from estatelens.operators.trees import TreeModels
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -30,7 +31,7 @@ SCORED_COLUMNS = ["request_id", "requested_at", "bedroom_bucket", "is_luxury", "
                   "predicted_price_aed", "low_aed", "high_aed", "price_per_sqft"]
 
 
-def streaming_price_scoring(spark: SparkSession, source_dir: str, model: PipelineModel, model_id: int | None,
+def streaming_price_scoring(spark: SparkSession, source_dir: str, model: RidgeModel | TreeModels, model_id: int | None,
                             mae: float | None, table_path: str, checkpoint: str,
                             files_per_batch: int | None = None, until_caught_up: bool = True) -> StreamingQuery:
     """Score request files as they land and append each scored request once.

@@ -73,13 +73,13 @@ def test_category_slots_by_code_point(spark):
 def test_ridge_matches_closed_form(spark, rows, alpha):
     train = rows.filter(~F.col("is_test"))
     model = training.fit_ridge(train, alpha)
-    encoded = model.transform(train).select("features", "log_price").collect()
+    encoded = features.preprocessing_pipeline().fit(train).transform(train).select("features", "log_price").collect()
     X, y = np.array([r.features.toArray() for r in encoded]), np.array([r.log_price for r in encoded])
     xm, ym = X.mean(axis=0), y.mean()
     Xc, yc = X - xm, y - ym
     w = np.linalg.solve(Xc.T @ Xc + alpha * np.eye(X.shape[1]), Xc.T @ yc)
     b = ym - xm @ w
-    terms = models.ridge_terms(model)
+    terms = [tuple(r) for r in model.terms().orderBy("position").collect()]
     assert terms[0][1] == "intercept" and abs(terms[0][2] - b) < 1e-6
     np.testing.assert_allclose([t[2] for t in terms[1:]], w, atol=1e-6)
 
