@@ -97,3 +97,15 @@ def test_seeded_sample_is_exact_and_repeatable(spark):
     for r in set(a):
         assert a.count(r) <= pool[r]
     assert profiling.seeded_sample(df, 10_000, 42).count() == len(rows)
+
+
+def test_more_quantiles_take_no_more_scans(spark):
+    df = spark.createDataFrame([(float(i % 997) ** 2,) for i in range(20_000)], "x double")
+    scans = []
+    for qs in ([0.5], [0.01, 0.2, 0.5, 0.8, 0.99]):
+        group = f"quantiles-{len(qs)}"
+        spark.sparkContext.setJobGroup(group, "")
+        quantiles.exact_quantiles(df, "x", qs)
+        scans.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert scans[0] == scans[1]
