@@ -19,9 +19,11 @@ from estatelens.operators import (
     approx,
     comparables,
     drift,
+    durations,
     features,
     filters,
     models,
+    premiums,
     profiling,
     quality,
     reports,
@@ -30,6 +32,7 @@ from estatelens.operators import (
     versions,
 )
 from estatelens.plans import profile as profile_plan
+from estatelens.plans import releases as release_plan
 from estatelens.plans import reports as report_plan
 from estatelens.plans import sources as sources_plan
 from estatelens.plans import scoring as scoring_plan
@@ -426,6 +429,23 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(models.feature_importance(model), "rank INT, feature STRING, importance DOUBLE")
 
 
+def permutation_importance(spark: SparkSession, tables_dir: str, name: str = models.RIDGE, repeats: int = 5) -> DataFrame:
+    """How much the model's test R2 rests on each feature."""
+    _, test = _sides(spark, tables_dir)
+    return models.permutation_importance(fitted_model(spark, tables_dir, name), test, repeats)
+
+
+def releases_path(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the monthly releases of the delivered files, replayed on first use; later sessions find it too."""
+    return build_once(spark, _published(spark, tables_dir, "releases"),
+                      lambda tmp: release_plan.release_monthly(spark, _clean_table(spark, tables_dir), tmp), marker="releases/_SUCCESS")
+
+
+def monthly_model_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's candidate model against the one in service, and which were released."""
+    return read_table(spark, f"{releases_path(spark, tables_dir)}/releases")
+
+
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of the fitted ridge unit before saving and after reloading it."""
     train, test = _sides(spark, tables_dir)
@@ -658,3 +678,15 @@ def realised_price_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame
     return scoring_plan.evaluate_on_sales(
         spark, read_source_table(spark, tables_dir, "sold_prices"), clean(spark, tables_dir),
         ridge_model_path(spark, tables_dir), job_dir(spark, tables_dir, "realised_prices"))
+
+
+def time_to_sale_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How quickly homes sell in each location, counting those still unsold."""
+    return durations.time_to_sale(filters.for_sale_listings(_current(spark, tables_dir)),
+                                  read_source_table(spark, tables_dir, "sold_prices"), clean(spark, tables_dir))
+
+
+def like_for_like_premiums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What location, type, furnishing, size class and month do to the price per sqft of otherwise equal homes."""
+    return premiums.like_for_like_premiums(
+        training.prepare_model_rows(clean(spark, tables_dir), keep=("scraped_at",)).rows)

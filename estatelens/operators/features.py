@@ -94,9 +94,9 @@ COMPLETE_COLUMNS = ["listing_id", "area_sqft", "bedrooms", "bathrooms", "is_luxu
                     "property_type", "furnished", "bedroom_bucket", "log_price"]
 
 
-def complete_cases(featured: DataFrame) -> DataFrame:
-    """The eight features and the label, keeping rows with no missing value."""
-    return featured.select(COMPLETE_COLUMNS).na.drop(subset=COMPLETE_COLUMNS[1:])
+def complete_cases(featured: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The eight features and the label (and columns to ``keep``), without rows that miss one of the nine."""
+    return featured.select(*COMPLETE_COLUMNS, *keep).na.drop(subset=COMPLETE_COLUMNS[1:])
 
 
 def split_flag(seed: int = SPLIT_SEED, test_share: float = TEST_SHARE, key: Column | None = None) -> Column:

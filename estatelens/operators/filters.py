@@ -65,11 +65,13 @@ def modelling_dataset(
     max_price: float = MAX_PRICE,
     min_area: float = MIN_AREA,
     max_area: float = MAX_AREA,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """For-sale listings in plausible price and size ranges with a known bedroom count.
 
     Raises ValueError naming any standard column the clean table lacks
-    (purpose is optional: without it every row counts as for sale).
+    (purpose is optional: without it every row counts as for sale). Columns to
+    ``keep`` come after the standard ones.
     """
     missing = [c for c in MODELLING_COLUMNS if c not in clean.columns]
     if missing:
@@ -77,7 +79,7 @@ def modelling_dataset(
     cond = in_modelling_range(min_price, max_price, min_area, max_area)
     if "purpose" in clean.columns:
         cond = cond & is_for_sale()
-    return clean.filter(cond).select(MODELLING_COLUMNS)
+    return clean.filter(cond).select(*MODELLING_COLUMNS, *keep)
 
 
 CLEAN_SQL = f"WITH clean AS ({CLEAN_LISTINGS_SQL})"

@@ -12,13 +12,14 @@ from dataclasses import dataclass, field
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.operators.features import feature_names
+from estatelens.operators.ranks import numbered
 from estatelens.operators.ridge import RidgeModel, ridge_totals
 from estatelens.operators.trees import TreeModels, TreeSetting, grow_boosted, grow_forests
-from estatelens.schema import LABEL, MODEL_ORDER
+from estatelens.schema import CATEGORICAL_FEATURES, LABEL, MODEL_ORDER, NUMERICAL_FEATURES
 
 SEED = 42
 RIDGE, FOREST, BOOSTING = MODEL_ORDER
@@ -58,6 +59,11 @@ def fit_model(name: str, train: DataFrame, numeric: list[str] | None = None, par
 
 # -- evaluation ------------------------------------------------------------------
 
+def r2(y: Column, p: Column) -> Column:
+    """Share of the label's variance that predictions explain; NULL when the labels are constant."""
+    return F.lit(1.0) - F.try_divide(F.sum((y - p) * (y - p)), F.var_pop(y) * F.count(F.lit(1)))
+
+
 def holdout_metrics(predictions: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
     """Test RMSE and MAE in currency (after exp(x) - 1) and R2 in log space.
 
@@ -70,7 +76,7 @@ def holdout_metrics(predictions: DataFrame, label: str = LABEL, prediction: str
         F.count(F.lit(1)).alias("n_test"),
         F.sqrt(F.avg(err * err)).alias("rmse_aed"),
         F.avg(F.abs(err)).alias("mae_aed"),
-        (F.lit(1.0) - F.try_divide(F.sum((y - p) * (y - p)), F.var_pop(y) * F.count(F.lit(1)))).alias("r2_log"),
+        r2(y, p).alias("r2_log"),
     )
 
 
@@ -228,3 +234,34 @@ def feature_importance(model: RidgeModel | TreeModels, top: int = 20) -> list[tu
     named = model.importances().join(feature_names(model.slots, model.numeric), "position")
     rows = named.orderBy(F.desc("importance"), "position").limit(top).collect()
     return [(rank + 1, r["feature"], r["importance"]) for rank, r in enumerate(rows)]
+
+
+def permutation_importance(model: RidgeModel | TreeModels, test: DataFrame, repeats: int = 5, seed: int = SEED) -> DataFrame:
+    """How much test R2 a model loses when one feature's values are dealt out anew among the test rows.
+
+    Works for every model. Each repeat numbers the rows in a random order; row i
+    then takes the values of the i-th row of that order, one feature at a time.
+    Random orders are hashes of the rows, so the same rows and seed give the same result.
+    """
+    features = [*NUMERICAL_FEATURES, *CATEGORICAL_FEATURES]
+    rows = test.select("listing_id", *features, LABEL)
+
+    def shuffled(repeat: int) -> DataFrame:
+        return numbered(rows.withColumn("_order", F.xxhash64(F.lit(seed), F.lit(repeat), *rows.columns)), "_order")
+
+    own = shuffled(0).drop("_order")
+    variants = []
+    for repeat in range(1, repeats + 1):
+        dealt = shuffled(repeat).select("number", F.struct(*features).alias("dealt"))
+        options = [F.struct(F.lit(f).alias("feature"), *[(F.col("dealt")[c] if c == f else F.col(c)).alias(c) for c in features])
+                   for f in features]
+        variants.append(own.join(dealt, "number").select(F.lit(repeat).alias("repeat"), LABEL, F.inline(F.array(*options))))
+    every = variants[0]
+    for more in variants[1:]:
+        every = every.unionByName(more)
+
+    base = model.transform(rows).agg(r2(F.col(LABEL), F.col("prediction"))).first()[0]
+    lost = F.lit(base).cast("double") - F.col("r2")
+    scores = model.transform(every).groupBy("feature", "repeat").agg(r2(F.col(LABEL), F.col("prediction")).alias("r2"))
+    return scores.groupBy("feature").agg(
+        F.lit(base).cast("double").alias("base_r2"), F.avg(lost).alias("importance_mean"), F.stddev_pop(lost).alias("importance_std"))

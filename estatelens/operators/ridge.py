@@ -119,7 +119,7 @@ class RidgeTotals:
 
         def coefficients(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                effects = _effects(_sums(batch, folds, width).sum(axis=1), w, alpha)
+                effects = _effects(category_sums(batch, folds, width).sum(axis=1), w, alpha)
                 yield pa.RecordBatch.from_arrays([batch.column("category"), pa.array(effects)], ["category", "coefficient"])
 
         effects = stored(self.by_category.mapInArrow(coefficients, "category string, coefficient double"))
@@ -149,9 +149,13 @@ class RidgeTotals:
                 out[i] = (full @ self.products[k] @ full + added[i]) / self.products[k][0, 0]
         return out.reshape(folds, len(alphas))
 
-    def _solve(self, cases: list[tuple[int | None, float]]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each fold to leave out (None: none) and penalty: the weights of the columns, and the numbers' mean and deviation."""
-        width, p = self.products.shape[1], len(self.numeric)
+    def remaining_equations(self) -> np.ndarray:
+        """The normal equations without a penalty, after elimination: products of all columns, the label last."""
+        return self.products.sum(axis=0) - self._eliminated([(None, 0.0)])[0]
+
+    def _eliminated(self, cases: list[tuple[int | None, float]]) -> np.ndarray:
+        """What elimination of the wide feature takes from the products, for each fold to leave out and penalty."""
+        width = self.products.shape[1]
 
         def eliminated(sums: np.ndarray) -> np.ndarray:
             everything = sums.sum(axis=1)
@@ -161,9 +165,13 @@ class RidgeTotals:
                 found[i] = ((fitted / (fitted[:, :1] + alpha)).T @ fitted).ravel()
             return found
 
-        wide = self._total(eliminated, len(cases), width * width).reshape(-1, width, width)
+        return self._total(eliminated, len(cases), width * width).reshape(-1, width, width)
+
+    def _solve(self, cases: list[tuple[int | None, float]]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each fold to leave out (None: none) and penalty: the weights of the columns, and the numbers' mean and deviation."""
+        width, p = self.products.shape[1], len(self.numeric)
         solved = []
-        for (k, alpha), taken in zip(cases, wide):
+        for (k, alpha), taken in zip(cases, self._eliminated(cases)):
             products = self.products.sum(axis=0) - (0 if k is None else self.products[k])
             n = products[0, 0]
             if n < 0.5:
@@ -188,7 +196,7 @@ class RidgeTotals:
         def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((rows, columns))
             for batch in batches:
-                total += of_categories(_sums(batch, folds, width))
+                total += of_categories(category_sums(batch, folds, width))
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["at", "value"])
 
         parts = self.by_category.mapInArrow(partial, "at long, value double")
@@ -198,7 +206,7 @@ class RidgeTotals:
         return total.reshape(rows, columns)
 
 
-def _sums(batch: pa.RecordBatch, folds: int, width: int) -> np.ndarray:
+def category_sums(batch: pa.RecordBatch, folds: int, width: int) -> np.ndarray:
     """The sums of a batch of categories as an array of category, fold and column."""
     lists = batch.column("sums")
     parts = lists.flatten()

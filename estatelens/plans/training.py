@@ -44,7 +44,8 @@ class ModelRows:
     luxury_threshold: float | None
 
 
-def prepare_model_rows(clean: DataFrame, seed: int = fe.SPLIT_SEED, leak_free: bool = False) -> ModelRows:
+def prepare_model_rows(clean: DataFrame, seed: int = fe.SPLIT_SEED, leak_free: bool = False,
+                       keep: tuple[str, ...] = ()) -> ModelRows:
     """Modelling dataset -> trim -> bucket and luxury flag -> complete cases -> split.
 
     Nothing stands between the filters and the scan, so the price and area
@@ -52,7 +53,7 @@ def prepare_model_rows(clean: DataFrame, seed: int = fe.SPLIT_SEED, leak_free: b
     (it is derived from the price) and the trim bounds are fitted on the
     training side of the split only.
     """
-    modelling = modelling_dataset(clean)
+    modelling = modelling_dataset(clean, keep=keep)
     if leak_free:
         fit_side = modelling.filter(~fe.split_flag(seed))
         bounds = fe.price_per_sqft_bounds(fit_side)
@@ -66,7 +67,7 @@ def prepare_model_rows(clean: DataFrame, seed: int = fe.SPLIT_SEED, leak_free: b
     else:
         thr = fe.luxury_threshold(trimmed)
         featured = fe.with_luxury_flag(bucketed, thr)
-    complete = fe.complete_cases(featured)
+    complete = fe.complete_cases(featured, keep)
     return ModelRows(fe.train_test_split(complete, seed), bounds, thr)
 
 
