@@ -116,18 +116,19 @@ class TextEncoder:
 
     A byte-level tokenizer starts a new token at a space before a visible
     character, so the pieces between such spaces are encoded once and
-    remembered. Texts with other runs of white space, and other tokenizers,
-    are encoded whole. Special tokens' strings in a text are ordinary text.
+    remembered. Texts with other runs of white space or with the string of a
+    special token, and texts of other tokenizers, are encoded whole. A special
+    token's string gets the special id, as the library does by default.
     """
 
     MAX_PIECES = 600_000
-    _ODD = re.compile(r" \s| \Z|\x00")
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         told = json.loads(tokenizer_json)
+        special = [re.escape(t["content"]) for t in told.get("added_tokens") or []]
+        self.odd = re.compile("|".join([r" \s| \Z|\x00", *special]))
         before = told.get("pre_tokenizer") or {}
         self.by_piece = not told.get("normalizer") and before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
         self.line = self.tokenizer.encode("\n", add_special_tokens=False).ids
@@ -156,7 +157,7 @@ class TextEncoder:
             return self._whole(texts)
         if len(self.known) > self.MAX_PIECES:
             self.known = {"": b""}
-        split = [None if self._ODD.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
+        split = [None if self.odd.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
         new = set().union(*(p for p in split if p)).difference(self.known)
         if new:
             self._learn(list(new))

@@ -107,7 +107,6 @@ def test_token_files_come_back_exactly(docs, empty, tmp_path):
     files = token_files.write_token_files(docs, f"file://{tmp_path}/a", path)
     got = token_files.read_token_files(files).orderBy("start").collect()
     encoder = token_files.Tokenizer.from_file(path)
-    encoder.encode_special_tokens = True
     ids = {(r.doc_id, tuple([*encoder.encode(r.text or "", add_special_tokens=False).ids, 0])) for r in docs.collect()}
     want = Counter((i, len(t), zlib.crc32(np.array(t, "<u4").tobytes())) for i, t in ids)
     assert {(r.doc_id, r.n_tokens, r.ids_crc32) for r in got} == set(want) and len(got) == docs.count()
@@ -117,6 +116,20 @@ def test_token_files_come_back_exactly(docs, empty, tmp_path):
     assert token_files.read_token_files(token_files.write_token_files(empty, f"file://{tmp_path}/b", path)).count() == 0
 
 
+def test_texts_get_the_ids_of_the_library():
+    import os
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = token_files.Tokenizer.from_file(path)
+    special = "<|endoftext|>"
+    texts = ["", special, f"a {special} b", f"a{special}{special}\nb", f" {special}", "<|endof text|>", "a  b ", "plain words, twice: plain words"]
+    encoder = token_files.TextEncoder(library.to_str())
+    for _ in range(2):  # the second time from memory
+        got = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)]
+        assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert got[1] == [library.token_to_id(special)]
+
+
 def test_a_token_file_reads_one_document_and_finds_damage(monkeypatch):
     monkeypatch.setattr(token_files, "FRAME_BYTES", 64)
     stream = io.BytesIO()
