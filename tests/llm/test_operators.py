@@ -423,3 +423,25 @@ def test_kept_text_hash(spark, sf001):
     row = substrings.passage_removals(spark, sf001).where("n_removed = 0 and n_words > 0").first()
     text = spark.read.parquet(f"{sf001}/documents.parquet").where(F.col("doc_id") == row.doc_id).first().text
     assert row.kept_sha256 == hashlib.sha256(b" ".join(_words(text))).hexdigest() and row.n_words == len(_words(text))
+
+
+def test_toxicity_search_equals_brute_force_and_is_quick():
+    rng = np.random.default_rng(3)
+    n, k = 20_000, 20
+    vectors = [[x for t in sorted(rng.choice(40, 6, replace=False).tolist()) for x in (t, int(rng.integers(1, 4)))] for _ in range(n)]
+    sizes = rng.integers(1, 4, n).astype(float)
+    terms = {b"w%d" % i: i for i in range(40)}
+    index = toxicity.NearestExamples(terms, rng.uniform(1, 5, 40), vectors, sizes, np.minimum(sizes, 1), list(range(n)))
+    dense = np.zeros((n, 40))
+    for i, v in enumerate(vectors):
+        dense[i, v[::2]] = index.weigh(v)[1]
+
+    started = time.process_time()
+    found = [index.nearest(v, k) for v in vectors[:200]]
+    assert time.process_time() - started < 1.0
+    for v, near in zip(vectors[:20], found):
+        terms, weights = index.weigh(v)
+        scores = dense[:, terms] @ weights
+        order = np.argsort(-scores, kind="stable")
+        least = scores[order[np.searchsorted(np.cumsum(sizes[order]), k)]]
+        assert {index.ids[row] for _, row in near} == set(np.flatnonzero(scores > least - 1e-9).tolist())
