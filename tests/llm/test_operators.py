@@ -445,3 +445,16 @@ def test_toxicity_search_equals_brute_force_and_is_quick():
         order = np.argsort(-scores, kind="stable")
         least = scores[order[np.searchsorted(np.cumsum(sizes[order]), k)]]
         assert {index.ids[row] for _, row in near} == set(np.flatnonzero(scores > least - 1e-9).tolist())
+
+
+def test_only_toxic_examples_are_searched_for_missed_ones(spark, sf01, monkeypatch):
+    plans = []
+    own_words = toxicity._own_words
+
+    def seen(missed, counts):
+        plans.append(missed._jdf.queryExecution().optimizedPlan().toString())
+        return own_words(missed, counts)
+
+    monkeypatch.setattr(toxicity, "_own_words", seen)
+    toxicity.fit_toxicity(spark.read.parquet(f"{sf01}/documents.parquet"), spark.read.parquet(f"{sf01}/labels.parquet"))
+    assert len(plans) == 1 and "ArrowEvalPython" in plans[0] and "Join" not in plans[0]
