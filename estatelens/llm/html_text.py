@@ -218,8 +218,9 @@ def unimportant(blocks: DataFrame) -> DataFrame:
     low entropy, and 0 in furniture.
     """
     pages = blocks.groupBy("host").agg(F.countDistinct("story").alias("pages"))
-    contents = blocks.groupBy("host", "style", "content").agg(
-        F.countDistinct("story").alias("n"), F.avg("presentation").alias("presentation"))
+    # Nodes and notices both need the contents, so they are counted once.
+    contents = saved(blocks.groupBy("host", "style", "content").agg(
+        F.countDistinct("story").alias("n"), F.avg("presentation").alias("presentation")))
     nodes = contents.groupBy("host", "style").agg(
         F.sum("n").alias("total"),
         F.sum(F.col("n") * F.log("n")).alias("spread"),

@@ -315,6 +315,13 @@ def test_contents_outweigh_names(spark):
     assert {(r.url, r.page_id): r.text for r in found} == {(f"http://{h}/", i): want.get(h, story).format(i) for h in pages for i in range(30)}
 
 
+def test_contents_of_a_site_are_counted_once(spark):
+    blocks = spark.createDataFrame([("a", 1, 1.0, 2, 3)], "host string, style long, presentation double, content long, story long")
+    low = html_text.unimportant(blocks)
+    # Only the number of pages is still taken from the blocks.
+    assert low._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
 def test_nearest_vectors(spark, sf01):
     data = spark.read.parquet(f"{sf01}/embeddings.parquet")
     rows = [(r.vec_id, np.array(r.embedding, float)) for r in data.collect()]
