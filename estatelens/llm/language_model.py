@@ -4,9 +4,9 @@ The filter holds quantised counts of single tokens and token pairs: an n-gram
 of level j is entered once for each level 1 to j, and its count is read back by
 probing the levels in turn until one is missing. The filter consists of blocks,
 whose number grows with the n-grams, so that every n-gram of a corpus of any
-size is entered. A small filter is broadcast; the blocks of a larger one stay
-spread over the cluster, and the texts' n-grams are sent to them. Smoothed
-probabilities come from probes alone.
+size is entered. A small filter is broadcast. A larger one stays spread over the
+cluster: the texts' n-grams are sent to its parts once, packed, to be entered and
+looked up there. Smoothed probabilities come from probes alone.
 """
 
 from __future__ import annotations
@@ -16,7 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +33,15 @@ LEAST_BLOCKS = 8
 BROADCAST_BLOCKS = 512
 PROBES = 3
 MAX_LEVELS = 60
-#: Texts whose n-grams are looked up together in a filter that is not broadcast, as a power of two.
-LOOKED_UP = 6
+#: Estimated count of an n-gram by the levels at which it is found.
+LEVEL_COUNTS = np.r_[0.0, 1.0, 1.5 * 2.0 ** np.arange(1, MAX_LEVELS)]
+#: Bytes of text whose n-grams are sent together to a filter that is not broadcast.
+PACK_BYTES = 1 << 23
+#: A part of such a filter takes about as many n-grams as so many packs of texts have.
+PART_PACKS = 2
+#: Last bits of a hash that such a filter does without: the rest tells n-grams apart far better than its probes do.
+UNSENT_BITS = np.uint64(20)
+FOUND = "n_tokens bigint, score double, n_known bigint, logs double, rare array<bigint>"
 #: Share of the pair model in a probability; the single-token model has the rest.
 PAIR_SHARE = 0.3
 #: The most frequent tokens, whose counts are broadcast; the others' are joined.
@@ -86,6 +96,15 @@ def _places(hashes: np.ndarray, level: int, probe: int) -> np.ndarray:
     return (_mix(hashes + np.uint64(salt)) & np.uint64(BLOCK_BITS - 1)).astype(np.int64)
 
 
+def _fill(bits: np.ndarray, starts: np.ndarray, hashes: np.ndarray, levels: np.ndarray) -> None:
+    """Enter n-grams once for each of their levels; their blocks start at ``starts``."""
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        rows = np.flatnonzero(levels >= level)
+        for probe in range(PROBES):
+            at = _places(hashes[rows], level, probe)
+            np.bitwise_or.at(bits, starts[rows] + (at >> 3), (1 << (at & 7)).astype(np.uint8))
+
+
 def _enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fill the blocks that a task's n-grams (``block``, ``hash``, ``level``, sorted by block) belong to."""
     current, bits = None, np.zeros(0, np.uint8)
@@ -96,18 +115,15 @@ def _enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if current is not None:
                     yield pa.record_batch([pa.array([current]), pa.array([bits.tobytes()])], ["block", "bits"])
                 current, bits = name, np.zeros(BLOCK_BITS // 8, np.uint8)
-            own, top = hashes[names == name], levels[names == name]
-            for level in range(1, int(top.max()) + 1):
-                for probe in range(PROBES):
-                    at = _places(own[top >= level], level, probe)
-                    np.bitwise_or.at(bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
+            own = np.flatnonzero(names == name)
+            _fill(bits, np.zeros(len(own), np.int64), hashes[own], levels[own])
     if current is not None:
         yield pa.record_batch([pa.array([current]), pa.array([bits.tobytes()])], ["block", "bits"])
 
 
 def _probe(bits: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Estimated counts of n-grams by repeated membership probes, 0 if not entered; their blocks start at ``starts``."""
-    out = np.zeros(len(hashes))
+    """Levels of n-grams by repeated membership probes, 0 if not entered; their blocks start at ``starts``."""
+    out = np.zeros(len(hashes), np.uint8)
     rows = np.arange(len(hashes))
     for level in range(1, MAX_LEVELS + 1):
         for probe in range(PROBES):
@@ -115,7 +131,7 @@ def _probe(bits: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> np.ndarr
             rows = rows[(bits[starts[rows] + (at >> 3)] >> (at & 7).astype(np.uint8)) & 1 == 1]
         if not len(rows):
             break
-        out[rows] = 1.0 if level == 1 else 1.5 * 2.0 ** (level - 1)
+        out[rows] = level
     return out
 
 
@@ -152,19 +168,18 @@ class CountFilter(CountModel):
     power: int
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
-        return _probe(self.bits, (hashes >> np.uint64(64 - self.power)).astype(np.int64) * (BLOCK_BITS // 8), hashes)
+        return LEVEL_COUNTS[_probe(self.bits, (hashes >> np.uint64(64 - self.power)).astype(np.int64) * (BLOCK_BITS // 8), hashes)]
 
 
 @dataclass
 class FoundCounts(CountModel):
-    """Counts that were looked up before, by sorted hash."""
+    """Counts that were looked up before, by the sorted first bits of the hashes."""
 
     hashes: np.ndarray
     found: np.ndarray
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(hashes))
+        hashes = hashes >> UNSENT_BITS
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.found[at], 0.0)
 
@@ -190,75 +205,109 @@ def _whole_filter(blocks: DataFrame, power: int, tokens: int, distinct: int) ->
     return CountFilter(tokens, distinct, bits.ravel(), power)
 
 
-def _spread_scores(texts: DataFrame, blocks: DataFrame, power: int, tokens: int, distinct: int) -> DataFrame:
-    """``row`` and ``score`` of texts (``row``, binary ``text``), with the filter's blocks left where they are.
+def _exact_counts(tokens: np.ndarray, sizes: np.ndarray, logs: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> pa.StructArray:
+    """Per text (``FOUND``): tokens, the sum of the model's ``logs``, and the exact sums over frequent tokens, with the other tokens' hashes."""
+    names, counts = frequent
+    starts, signed = np.r_[0, np.cumsum(sizes)[:-1]], tokens.view(np.int64)
+    at = np.minimum(np.searchsorted(names, signed), max(0, len(names) - 1))
+    found = names[at] == signed if len(names) else np.zeros(len(tokens), bool)
+    exact = np.where(found, np.log10(counts[at] + 0.5), 0.0) if len(names) else np.zeros(len(tokens))
+    known = np.add.reduceat(found.astype(np.int64), starts)
+    rare = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes - known)].astype(np.int32)), pa.array(signed[~found]))
+    columns = [pa.array(sizes), pa.array(np.add.reduceat(logs, starts)), pa.array(known), pa.array(np.add.reduceat(exact, starts)), rare]
+    return pa.StructArray.from_arrays(columns, ["n_tokens", "score", "n_known", "logs", "rare"])
 
-    Some texts at a time send each of their n-grams once to its block, and get
-    the counts back.
-    """
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = batch.column(0).to_numpy()
-            for group in np.unique(groups).tolist():
-                for hashes, _ in _tokens(batch.column(1).filter(pa.array(groups == group))):
-                    wanted = np.unique(np.r_[np.uint64(END), hashes, _pairs(hashes)])
-                    names = (wanted >> np.uint64(64 - power)).astype(np.int64)
-                    yield pa.record_batch([pa.array(names), pa.array(np.full(len(wanted), group)), pa.array(wanted.view(np.int64))], ["block", "group", "hash"])
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, bits = None, np.zeros(0, np.uint8)
-        for batch in batches:
-            names, groups, hashes = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2, 3))
-            for name in np.unique(names).tolist():
-                own = np.flatnonzero(names == name)
-                if batch.column(1)[int(own[0])].is_valid:
-                    current, bits = name, np.frombuffer(batch.column(1)[int(own[0])].as_py(), np.uint8)
-                    own = own[1:]
-                if name != current or not len(own):
-                    continue
-                wanted = hashes[own].astype(np.int64)
-                n = _probe(bits, np.zeros(len(own), np.int64), wanted.view(np.uint64))
-                yield pa.record_batch([pa.array(groups[own][n > 0].astype(np.int64)), pa.array(wanted[n > 0]), pa.array(n[n > 0])], ["group", "hash", "n"])
-
-    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
-        hashes = found["hash"].to_numpy().view(np.uint64)
-        order = np.argsort(hashes)
-        model = FoundCounts(tokens, distinct, hashes[order], found["n"].to_numpy()[order])
-        sums = [np.add.reduceat(model.log_probabilities(t), np.r_[0, np.cumsum(sizes)[:-1]]) for t, sizes in _tokens(texts["text"])]
-        return pa.table({"row": texts["row"], "score": np.concatenate(sums) if sums else np.zeros(0)})
-
-    texts = texts.withColumn("group", F.shiftright("row", LOOKED_UP))
-    asked = texts.select("group", "text").mapInArrow(ask, "block long, group long, hash long")
-    # A block comes before the n-grams that are sent to it. Its own row names no n-gram.
-    meeting = blocks.select("block", "bits", F.lit(-1).cast("long").alias("group"), F.lit(0).cast("long").alias("hash"))
-    meeting = meeting.unionByName(asked.withColumn("bits", F.lit(None).cast("binary"))).repartition("block").sortWithinPartitions("block", "group")
-    found = meeting.mapInArrow(answer, "group long, hash long, n double")
-    return texts.groupBy("group").cogroup(found.groupBy("group")).applyInArrow(score, "row long, score double")
-
-
-def _scorer(spark: SparkSession, model: CountFilter | None, frequent: pa.Table) -> Column:
-    """Per text: tokens, the model's log10 probability (0 without a model), and the exact sums over frequent tokens, with the other tokens' hashes."""
-    order = np.argsort(frequent["hash"].to_numpy())
-    shared = spark.sparkContext.broadcast((model, frequent["hash"].to_numpy()[order], frequent["n"].to_numpy()[order]))
+def _scores(texts: DataFrame, model: CountFilter, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """``doc`` and ``found`` of texts (``doc``, ``training``, binary ``text``) by a filter that is broadcast."""
+    shared = texts.sparkSession.sparkContext.broadcast((model, frequent))
 
     def score(texts: pa.Array) -> pa.Array:
-        model, names, counts = shared.value
-        parts = []
-        for tokens, sizes in _tokens(texts):
-            starts = np.r_[0, np.cumsum(sizes)[:-1]]
-            logs = model.log_probabilities(tokens) if model else np.zeros(len(tokens))
-            signed = tokens.view(np.int64)
-            at = np.minimum(np.searchsorted(names, signed), max(0, len(names) - 1))
-            found = names[at] == signed if len(names) else np.zeros(len(tokens), bool)
-            exact = np.where(found, np.log10(counts[at] + 0.5), 0.0) if len(names) else np.zeros(len(tokens))
-            known = np.add.reduceat(found.astype(np.int64), starts)
-            rare = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes - known)].astype(np.int32)), pa.array(signed[~found]))
-            columns = [pa.array(sizes), pa.array(np.add.reduceat(logs, starts)), pa.array(known), pa.array(np.add.reduceat(exact, starts)), rare]
-            parts.append(pa.StructArray.from_arrays(columns, ["n_tokens", "score", "n_known", "logs", "rare"]))
-        return pa.concat_arrays(parts)
-
-    return F.arrow_udf(score, "n_tokens bigint, score double, n_known bigint, logs double, rare array<bigint>")
+        model, frequent = shared.value
+        return pa.concat_arrays([_exact_counts(tokens, sizes, model.log_probabilities(tokens), frequent) for tokens, sizes in _tokens(texts)])
+
+    return texts.select("doc", F.arrow_udf(score, FOUND)("text").alias("found"))
+
+
+def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Numbered, compressed packs of about ``PACK_BYTES`` of text, with the other columns."""
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PACK_BYTES, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(batch.slice(start, end - start))
+            yield pa.record_batch([pa.array([number]), pa.array([out.getvalue().to_pybytes()])], ["pack", "texts"])
+            number += 1
+
+
+def _unpacked(pack: pa.Scalar) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of a pack, their token hashes, the number of tokens of each, and the first bits of all n-grams to look up for them."""
+    rows = pa.ipc.open_stream(pack.as_buffer()).read_all()
+    tokens, sizes = (np.concatenate(parts) for parts in zip(*_tokens(rows["text"]), strict=True))
+    return rows, tokens, sizes, np.r_[np.uint64(END), tokens, _pairs(tokens)] >> UNSENT_BITS
+
+
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers as one zstandard frame for each of their bytes: the high bytes of small numbers take next to nothing."""
+    pack = zstandard.ZstdCompressor(level=1)
+    return b"".join(pack.compress(plane.tobytes()) for plane in numbers.view(np.uint8).reshape(-1, numbers.itemsize).T)
+
+
+def _unsqueezed(data: pa.Scalar, dtype: type) -> np.ndarray:
+    planes = zstandard.ZstdDecompressor().stream_reader(data.as_buffer(), read_across_frames=True).read()
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype)[:, 0]
+
+
+def _spread_scores(texts: DataFrame, tokens: int, distinct: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """As ``_scores``, by a filter that is never in one place.
+
+    Each pack of texts sends its distinct n-grams, with their counts in training
+    texts, to the part of the filter that their first bits name. There they are
+    entered, and every pack gets the levels of its own n-grams back, in order.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    packs = saved(texts.mapInArrow(_packs, "pack long, texts binary"))
+    power = max(1, (packs.count() // PART_PACKS).bit_length())
+    bits_left = 64 - int(UNSENT_BITS) - power
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, pack in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                rows, _, sizes, ngrams = _unpacked(pack)
+                learned = np.repeat(rows["training"].to_numpy().astype(float), sizes)
+                hashes, which = np.unique(ngrams, return_inverse=True)
+                n = np.bincount(which, np.r_[0.0, learned, learned]).astype(np.uint32)
+                parts, starts = np.unique(hashes >> np.uint64(bits_left), return_index=True)
+                steps = [_squeezed(np.diff(own, prepend=np.uint64(0))) for own in np.split(hashes, starts[1:])]
+                counts = [_squeezed(own) for own in np.split(n, starts[1:])]
+                yield pa.record_batch([pa.array(parts.astype(np.int64)), pa.array([number] * len(parts)), pa.array(steps), pa.array(counts)],
+                                      ["part", "pack", "steps", "n"])
+
+    def look_up(sent: pa.Table) -> pa.Table:
+        own = [np.cumsum(_unsqueezed(steps, np.uint64), dtype=np.uint64) for steps in sent["steps"]]
+        hashes, which = np.unique(np.concatenate(own), return_inverse=True)
+        n = np.bincount(which, np.concatenate([_unsqueezed(n, np.uint32) for n in sent["n"]]))
+        levels = np.where(n > 0, np.minimum(np.floor(np.log2(np.maximum(n, 1)) + 1e-9) + 1, MAX_LEVELS), 0).astype(np.int64)
+        blocks = max(0, LEAST_BLOCKS - power, (-(-int(levels.sum()) // BLOCK_ENTRIES) - 1).bit_length())
+        starts = (hashes >> np.uint64(bits_left - blocks)).astype(np.int64) % (1 << blocks) * (BLOCK_BITS // 8)
+        bits = np.zeros((BLOCK_BITS // 8) << blocks, np.uint8)
+        _fill(bits, starts, hashes, levels)
+        found = np.split(_probe(bits, starts, hashes)[which], np.cumsum([len(x) for x in own])[:-1])
+        return pa.table({"part": sent["part"], "pack": sent["pack"], "levels": pa.array([_squeezed(x) for x in found])})
+
+    def score(packs: pa.Table, found: pa.Table) -> pa.Table:
+        rows, hashes, sizes, ngrams = _unpacked(packs["texts"][0])
+        levels = np.concatenate([_unsqueezed(x, np.uint8) for x in found.sort_by("part")["levels"]])
+        logs = FoundCounts(tokens, distinct, np.unique(ngrams), LEVEL_COUNTS[levels]).log_probabilities(hashes)
+        return pa.table({"doc": rows["doc"], "found": _exact_counts(hashes, sizes, logs, shared.value)})
+
+    sent = packs.mapInArrow(send, "part long, pack long, steps binary, n binary")
+    found = sent.groupBy("part").applyInArrow(look_up, "part long, pack long, levels binary")
+    schema = texts.select("doc", F.lit(None).cast(f"struct<{FOUND}>").alias("found")).schema
+    return packs.groupBy("pack").cogroup(found.groupBy("pack")).applyInArrow(score, schema)
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -269,19 +318,19 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     mark. ``base_score`` is the exact single-token model. Without training
     rows all tokens are unknown.
     """
-    spark = docs.sparkSession
     texts = docs.where(training).select(F.col("text").cast("binary").alias("text"))
     singles = saved(ngram_counts(texts, pairs=False))
     tokens, distinct = singles.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    blocks, power = fit_filter(texts, singles)
-    spread = 1 << power > BROADCAST_BLOCKS
-    model = None if spread else _whole_filter(blocks, power, tokens, distinct)
-    frequent = singles.orderBy(F.desc("n"), "hash").limit(FREQUENT).toArrow()
-    found = _scorer(spark, model, frequent)(F.col("text").cast("binary"))
+    frequent = singles.orderBy(F.desc("n"), "hash").limit(FREQUENT).toArrow().sort_by("hash")
+    frequent = frequent["hash"].to_numpy(), frequent["n"].to_numpy()
     doc = F.struct(*(c for c in docs.columns if c != "text")).alias("doc")
-    rows = docs.select(doc, "text", F.monotonically_increasing_id().alias("row"))
-    rows = saved(rows) if spread else rows
-    scored = saved(rows.select("doc", found.alias("found"), "row"))
+    rows = docs.select(doc, F.coalesce(training, F.lit(False)).alias("training"), F.col("text").cast("binary").alias("text"))
+    # A corpus has at most as many token pairs as tokens.
+    if tokens > BROADCAST_BLOCKS * BLOCK_ENTRIES:
+        scored = _spread_scores(rows, tokens, distinct, frequent)
+    else:
+        scored = _scores(rows, _whole_filter(*fit_filter(texts, singles), tokens, distinct), frequent)
+    scored = saved(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("found.rare").alias("hash")).join(singles, "hash", "left")
     sums = rare.groupBy("row").agg(
         F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs")
@@ -289,9 +338,6 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     total = float(np.log10(tokens + 0.5 * (distinct + 1)))
     zero = F.lit(0)
     scored = scored.select("doc", "row", *(f"found.{c}" for c in ("n_tokens", "score", "n_known", "logs")))
-    if spread:
-        scores = _spread_scores(rows.select("row", F.col("text").cast("binary").alias("text")), blocks, power, tokens, distinct)
-        scored = scored.drop("score").join(scores, "row")
     return scored.join(sums, "row", "left").select(
         "doc",
         "n_tokens",

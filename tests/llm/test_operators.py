@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -273,6 +274,24 @@ def test_every_ngram_is_entered_and_found_in_a_filter_of_any_size(spark, docs, m
     assert len(spread) == docs.count() and {r.doc.row: r.score for r in spread} == pytest.approx(whole)
 
 
+def test_a_spread_filter_gets_each_ngram_once_in_few_bytes(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(500)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string").coalesce(1)
+    whole = {r.doc.row: r.score for r in language_model.score_texts(docs, F.col("row") % 5 > 0).collect()}
+    sent = []
+    squeeze = language_model._squeezed
+    for numbers in (np.sort(np.array([rng.getrandbits(44) for _ in range(200_000)], np.uint64)), np.ones(200_000, np.uint32)):
+        steps = np.diff(numbers, prepend=numbers.dtype.type(0)) if numbers.itemsize == 8 else numbers
+        sent.append(len(squeeze(steps)))
+        assert (language_model._unsqueezed(pa.scalar(squeeze(steps)), numbers.dtype) == steps).all()
+    assert sum(sent) < 4 * 200_000
+    monkeypatch.setattr(language_model, "BROADCAST_BLOCKS", 0)
+    monkeypatch.setattr(language_model, "PACK_BYTES", 1 << 18)
+    spread = {r.doc.row: r.score for r in language_model.score_texts(docs, F.col("row") % 5 > 0).collect()}
+    assert spread == pytest.approx(whole, rel=1e-3)
+
+
 def test_language_model_beats_single_tokens_on_held_out_texts(spark, sf01):
     held = language_model.language_model_scores(spark, sf01).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert held[0] > held[1]
