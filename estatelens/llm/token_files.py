@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import struct
 import uuid
 import zlib
@@ -121,48 +120,65 @@ class TextEncoder:
     token's string gets the special id, as the library does by default.
     """
 
-    MAX_PIECES = 600_000
+    #: With so many pieces remembered, those not met again until there are as many others are forgotten.
+    MAX_PIECES = 500_000
+    #: Pieces encoded as one text; the library takes longer for each piece of a long text.
+    JOINED = 256
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         told = json.loads(tokenizer_json)
-        special = [re.escape(t["content"]) for t in told.get("added_tokens") or []]
-        self.odd = re.compile("|".join([r" \s| \Z|\x00", *special]))
+        #: Texts with one of these are encoded whole.
+        self.odd = ["\0", "  ", " \n", *(t["content"] for t in told.get("added_tokens") or [])]
         before = told.get("pre_tokenizer") or {}
         self.by_piece = not told.get("normalizer") and before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
         self.line = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self.known: dict[str, bytes] = {"": b""}
+        #: Ids of pieces; None for a space with no visible character after it, whose text is encoded whole.
+        self.known: dict[str, bytes | None] = {"": b""}
+        self.older: dict[str, bytes | None] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, many at a time with line ends between them."""
-        plain = [p for p in pieces if len(p.split()) == 1 and not p[-1].isspace() and not p[:2].isspace() and p[0] != "\n"]
-        rest = set(pieces).difference(plain)
-        for at in range(0, len(plain), 4096):
-            part = plain[at : at + 4096]
-            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(part)], add_special_tokens=False)[0].ids, self.dtype)
+        """Encode new pieces, some hundred at a time with line ends between them."""
+        plain, rest = [], []
+        for p in pieces:
+            if p[0] == " " and (len(p) == 1 or p[1].isspace()):
+                self.known[p] = None
+            elif len(p.split()) == 1 and not p[-1].isspace() and (p[0] == " " or not p[0].isspace()):
+                plain.append(p)
+            else:
+                rest.append(p)
+        size = np.dtype(self.dtype).itemsize
+        parts = [plain[at : at + self.JOINED] for at in range(0, len(plain), self.JOINED)]
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(["\n".join(p) for p in parts], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, self.dtype)
             ends = np.flatnonzero(ids == self.line[0])
             if len(self.line) == 1 and len(ends) == len(part) - 1:
-                self.known.update(zip(part, (x[i > 0 :].tobytes() for i, x in enumerate(np.split(ids, ends))), strict=True))
+                packed, stops = ids.tobytes(), [*(ends * size).tolist(), len(ids) * size]
+                starts = [0, *(stop + size for stop in stops[:-1])]
+                self.known.update(zip(part, map(packed.__getitem__, map(slice, starts, stops)), strict=True))
             else:
-                rest.update(part)
-        odd = list(rest)
-        self.known.update(zip(odd, self._whole(odd), strict=True))
+                rest.extend(part)
+        self.known.update(zip(rest, self._whole(rest), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece:
             return self._whole(texts)
         if len(self.known) > self.MAX_PIECES:
-            self.known = {"": b""}
-        split = [None if self.odd.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
+            self.older, self.known = self.known, {"": b""}
+        split = [None if t.endswith(" ") or any(o in t for o in self.odd) else t.replace(" ", "\0 ").split("\0") for t in texts]
         new = set().union(*(p for p in split if p)).difference(self.known)
-        if new:
-            self._learn(list(new))
-        known = self.known.__getitem__
-        return [self._whole([t])[0] if p is None else b"".join(map(known, p)) for t, p in zip(texts, split, strict=True)]
+        self.known.update((p, self.older[p]) for p in new if p in self.older)
+        self._learn([p for p in new if p not in self.older])
+        return [self._joined(p) or self._whole([t])[0] for t, p in zip(texts, split, strict=True)]
+
+    def _joined(self, pieces: list[str] | None) -> bytes | None:
+        """The ids of a text's pieces; None if it has to be encoded whole."""
+        found = [None] if pieces is None else list(map(self.known.__getitem__, pieces))
+        return None if None in found else b"".join(found)
 
 
 @lru_cache(maxsize=1)

@@ -131,6 +131,32 @@ def test_texts_get_the_ids_of_the_library():
     assert got[1] == [library.token_to_id(special)]
 
 
+def test_new_pieces_reach_the_tokenizer_in_short_texts():
+    import os
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, lengths = token_files.Tokenizer.from_file(path), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            lengths.extend(len(t.split()) for t in texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder = token_files.TextEncoder(library.to_str())
+    encoder.tokenizer = Counting()
+    texts = [" ".join(f"w{i}x" for i in range(3000)), "tab \tafter a space", "a\t b", "no-break \u00a0space", " ", "end\n", "\n\nstart"]
+    got = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)]
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert max(lengths) <= 256
+
+    # Pieces that are met again stay known when the memory is full.
+    encoder.MAX_PIECES = 10
+    lengths.clear()
+    for _ in range(3):
+        assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts[:1])] == got[:1]
+    assert not lengths
+
+
 def test_a_token_file_reads_one_document_and_finds_damage(monkeypatch):
     monkeypatch.setattr(token_files, "FRAME_BYTES", 64)
     stream = io.BytesIO()
