@@ -50,6 +50,17 @@ def _plain_tree(x, n_numeric, weight, total, depth=None):
     return lambda row: parts[int(row[j] > at if j < n_numeric else row[j] == at)](row)
 
 
+def test_deep_trees_count_few_rows_anew(monkeypatch):
+    # Each split takes one category out, so the tree has nearly as many levels as rows.
+    n, counted = 500, []
+    split = trees._CellTable.split
+    monkeypatch.setattr(trees._CellTable, "split", lambda self, listed, rows, moving: counted.append(len(moving)) or split(self, listed, rows, moving))
+    x, label = np.arange(n, dtype=float)[:, None], np.floor(1.02 ** np.arange(n) * 64)
+    grown = trees.grow_tree(x, 0, np.ones(n), label)
+    assert trees.tree_values(grown, x, 0)[0].tolist() == label.tolist()
+    assert len(counted) > 100 and sum(counted) <= n * np.log2(n)
+
+
 @pytest.mark.parametrize("depth", [None, 3])
 def test_a_tree_equals_the_plain_builder(depth):
     rng = np.random.default_rng(1)
