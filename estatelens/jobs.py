@@ -652,8 +652,8 @@ def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- comparisons of requests, sales and sources ---------------------------------------------
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return versions.latest_versions(clean(spark, tables_dir))
+def _current(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return versions.latest_versions(clean(spark, tables_dir), list(columns) or versions.VALUE_COLUMNS)
 
 
 def comparable_price_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -682,7 +682,7 @@ def realised_price_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def time_to_sale_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How quickly homes sell in each location, counting those still unsold."""
-    return durations.time_to_sale(filters.for_sale_listings(_current(spark, tables_dir)),
+    return durations.time_to_sale(filters.for_sale_listings(_current(spark, tables_dir, "location", "purpose")),
                                   read_source_table(spark, tables_dir, "sold_prices"), clean(spark, tables_dir))
 
 

@@ -24,12 +24,14 @@ def time_to_sale(offers: DataFrame, sales: DataFrame, scrapes: DataFrame) -> Dat
     end = scrapes.agg(F.max("scraped_at")).first()[0], sold.agg(F.max("sold_at")).first()[0]
     end = max((t for t in end if t is not None), default=None)
     started = offers.select("listing_id", "location", "first_scraped_at")
+    # One join, so that the offers are made and sent to their listings only once.
     first_sale = (
-        started.join(sold, "listing_id").filter(F.col("sold_at") >= F.col("first_scraped_at"))
-        .groupBy("listing_id").agg(F.min("sold_at").alias("sold_at"))
+        started.join(sold.withColumnRenamed("listing_id", "sold_id"),
+                     (F.col("listing_id") == F.col("sold_id")) & (F.col("sold_at") >= F.col("first_scraped_at")), "left")
+        .groupBy("listing_id", "location", "first_scraped_at").agg(F.min("sold_at").alias("sold_at"))
     )
     until = F.coalesce("sold_at", F.lit(end).cast("timestamp"))
-    lasted = started.join(first_sale, "listing_id", "left").select(
+    lasted = first_sale.select(
         "location", F.col("sold_at").isNotNull().cast("long").alias("sold"),
         (F.unix_micros(until) - F.unix_micros("first_scraped_at")).cast("double").alias("duration"))
     counts = lasted.groupBy("location", "duration").agg(F.count(F.lit(1)).alias("n"), F.sum("sold").alias("sold"))

@@ -145,22 +145,21 @@ class ListingVersionStore:
         return True
 
 
-def latest_versions(clean: DataFrame) -> DataFrame:
-    """The current-listings table computed in one pass over all rows (no batches).
+def latest_versions(clean: DataFrame, columns: list[str] = VALUE_COLUMNS) -> DataFrame:
+    """The current-listings table computed in one pass over all rows (no batches), with the given value columns.
 
-    Exact copies are collapsed by a first aggregation on (listing_id,
-    scraped_at); its partial step runs before the shuffle, so a listing
-    scraped very often is spread over many tasks before the per-listing
-    aggregation.
+    Each task keeps only its latest version of a listing before rows are sent
+    to the per-listing aggregation, so a listing scraped very often, or delivered
+    in many copies, does not gather in one task. Rows travel once, or twice
+    where ``version_count`` is read.
     """
-    versions = clean.groupBy("listing_id", "scraped_at").agg(*[F.first(c).alias(c) for c in VALUE_COLUMNS])
-    return versions.groupBy("listing_id").agg(
-        F.max(F.struct("scraped_at", *VALUE_COLUMNS)).alias("latest"),
+    return clean.groupBy("listing_id").agg(
+        F.max(F.struct("scraped_at", *columns)).alias("latest"),
         F.min("scraped_at").alias("first_scraped_at"),
-        F.count(F.lit(1)).alias("version_count"),
+        F.count_distinct(F.struct("scraped_at")).alias("version_count"),
     ).select(
         "listing_id", F.col("latest.scraped_at").alias("scraped_at"), "first_scraped_at", "version_count",
-        *[F.col(f"latest.{c}").alias(c) for c in VALUE_COLUMNS],
+        *[F.col(f"latest.{c}").alias(c) for c in columns],
     )
 
 

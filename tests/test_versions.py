@@ -75,3 +75,11 @@ def test_price_changes_follow_scrape_order(spark):
     r = rows[0]
     assert (r.version_count, r.first_price, r.latest_price, r.price_change) == (2, 100.0, 80.0, -20.0)
     assert abs(r.change_share + 0.2) < 1e-12
+
+
+def test_latest_versions_are_sent_to_their_listing_once(spark):
+    seen = spark.createDataFrame([(1, dt.datetime(2024, 1, d), f"place {d}") for d in (1, 2, 2)], "listing_id long, scraped_at timestamp, location string")
+    latest = versions.latest_versions(seen, ["location"])
+    assert [tuple(r) for r in latest.select("location", "version_count").collect()] == [("place 2", 2)]
+    plan = latest.drop("version_count")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
