@@ -657,7 +657,9 @@ def _current(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
 
 
 def comparable_price_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return comparables.comparable_price_estimate(_requests(spark, tables_dir), _current(spark, tables_dir))
+    return comparables.comparable_price_estimate(
+        _requests(spark, tables_dir),
+        _current(spark, tables_dir, "price", "area_sqft", "bedrooms", "location", "property_type", "purpose"))
 
 
 def rental_yield_report(spark: SparkSession, tables_dir: str) -> DataFrame:
