@@ -663,7 +663,7 @@ def comparable_price_estimate(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def rental_yield_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return comparables.rental_yields(_current(spark, tables_dir))
+    return comparables.rental_yields(_current(spark, tables_dir, "price", "area_sqft", "location", "property_type", "purpose"))
 
 
 def feed_overlap_report(spark: SparkSession, tables_dir: str, area_tolerance: float = 10.0) -> DataFrame:
