@@ -668,7 +668,8 @@ def rental_yield_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_overlap_report(spark: SparkSession, tables_dir: str, area_tolerance: float = 10.0) -> DataFrame:
     feed = ingest_feed_with_header_map(spark, tables_dir)
-    return comparables.feed_overlap(feed, _current(spark, tables_dir), area_tolerance)
+    return comparables.feed_overlap(
+        feed, _current(spark, tables_dir, "area_sqft", "bedrooms", "location", "property_type"), area_tolerance)
 
 
 def request_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
